@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 # A finite decimal number as text: optional sign, digits with an optional
 # point (or a point and digits), optional exponent.  No spaces, no words.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Printable ASCII: the characters a JSON string may carry unescaped
 # (apart from the double quote and the backslash).
-_PLAIN_ASCII = r"^[\x20-\x7e]*$"
+_PLAIN_ASCII = r"^[\x20-\x7e]*\z"
 
 
 def _col(c) -> Column:
@@ -72,7 +72,7 @@ def json_string(text) -> Column:
             lambda ch: F.when(ch == F.lit("\\"), F.lit("\\\\"))
             .when(ch == F.lit('"'), F.lit('\\"'))
             .when(ch.rlike(_PLAIN_ASCII), ch)
-            .otherwise(F.regexp_replace(F.lower(F.hex(F.encode(ch, "UTF-16BE"))), "(.{4})", r"\\\\u$1")),
+            .otherwise(F.regexp_replace(F.lower(F.hex(F.encode(ch, "UTF-16BE"))), "(.{4})", r"\\u$1")),
         ),
         "",
     )

@@ -37,7 +37,9 @@ def stream_predecessors(sdf: DataFrame, key: Sequence[str], order: Sequence[str]
 
     ``key`` names a sequence, ``order`` orders it (and must rise from one
     micro-batch to the next within a key).  Rows whose order values are not
-    beyond the last seen are copies or replays and are dropped.
+    beyond the last seen are copies or replays and are dropped.  A topic
+    partition always arrives in offset order; a node's sequence does too as
+    long as the node sends on one partition, as producers keyed by node do.
     """
     key, order, carry = list(key), list(order), list(carry)
     fields = {f.name: f for f in sdf.schema.fields}
