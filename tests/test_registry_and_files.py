@@ -38,7 +38,10 @@ def test_position_in_force_takes_latest_start(spark):
         ],
         NODE_DDL,
     )
-    ts = lambda d, h=12: dt.datetime(2026, 3, d, h)
+
+    def ts(d, h=12):
+        return dt.datetime(2026, 3, d, h)
+
     reads = spark.createDataFrame(
         [("A", ts(4)), ("A", ts(5, 0)), ("A", ts(7)), ("B", ts(2)), ("B", ts(5)), ("B", ts(6, 0)), ("C", ts(1)),
          ("C", ts(2)), ("C", ts(3, 0)), ("Z", ts(2)), ("A", ts(7))],
