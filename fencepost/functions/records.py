@@ -44,6 +44,8 @@ def _col(c) -> Column:
 
 
 PARTS = "_parts"
+LAT = "_lat"
+LON = "_lon"
 
 
 def _unquoted(value: Column) -> Column:
@@ -58,19 +60,25 @@ def split_fields(value: Column) -> Column:
 
 
 def parsed(messages: DataFrame, value: str = "value") -> DataFrame:
-    """Messages with ``_parts``, the value's fields, split exactly once per row.
+    """Messages with ``_parts`` (the value's fields) and ``_lat``, ``_lon`` (the parsed coordinates).
 
-    The split comes out of a one-row generator, so Catalyst cannot copy it
-    into each predicate and projection that reads a field (which would split
-    the same text a dozen times per row).
+    Each comes out of a one-row generator, so it is computed exactly once per
+    row: Catalyst cannot copy a generator's output into each predicate and
+    projection that reads it, which would split the same text and parse the
+    same numbers a dozen times per row.
     """
-    return messages.select("*", F.inline(F.array(F.struct(split_fields(F.col(value)).alias(PARTS)))))
+    split = messages.select("*", F.inline(F.array(F.struct(split_fields(F.col(value)).alias(PARTS)))))
+    coords = F.struct(decimal_or_null(F.get(F.col(PARTS), 4)).alias(LAT), decimal_or_null(F.get(F.col(PARTS), 5)).alias(LON))
+    return split.select("*", F.inline(F.array(coords)))
 
 
-def status_of(value: Column, parts: Column) -> Column:
-    """``ok`` for a well-formed message, else the first rule it breaks."""
-    lat = decimal_or_null(F.get(parts, 4))
-    lon = decimal_or_null(F.get(parts, 5))
+def status_of(value: Column, parts: Column, lat: Column | None = None, lon: Column | None = None) -> Column:
+    """``ok`` for a well-formed message, else the first rule it breaks.
+
+    ``lat`` and ``lon`` are the parsed coordinates when already at hand.
+    """
+    lat = decimal_or_null(F.get(parts, 4)) if lat is None else lat
+    lon = decimal_or_null(F.get(parts, 5)) if lon is None else lon
     return (
         F.when(value.isNull() | (value == ""), F.lit(NULL_OR_EMPTY))
         .when(F.size(parts) < 9, F.lit(TOO_FEW_FIELDS))
@@ -90,19 +98,27 @@ def _text_cell(c: Column) -> Column:
     return F.when(c.isNull() | (c == "") | (c == "nan"), F.lit(None).cast("string")).otherwise(c)
 
 
-def fields_of(parts: Column) -> list[Column]:
+def fields_of(parts: Column, lat: Column | None = None, lon: Column | None = None) -> list[Column]:
     """The nine record fields from split message fields (meaningful for well-formed ones)."""
+    coords = {"lat": lat, "lon": lon}
     out = []
     for i, name in enumerate(NODE_FIELDS):
         cell = F.get(parts, i)
-        out.append((decimal_or_null(cell) if name in ("lat", "lon") else _text_cell(cell)).alias(name))
+        if name in coords:
+            out.append((decimal_or_null(cell) if coords[name] is None else coords[name]).alias(name))
+        else:
+            out.append(_text_cell(cell).alias(name))
     return out
 
 
+def _status(value: str) -> Column:
+    return status_of(F.col(value), F.col(PARTS), F.col(LAT), F.col(LON))
+
+
 def with_status(messages: DataFrame, value: str = "value") -> DataFrame:
     """Messages with a ``status`` column: ``ok`` or the malformed reason."""
     p = parsed(messages, value)
-    return p.select(*messages.columns, status_of(F.col(value), F.col(PARTS)).alias("status"))
+    return p.select(*messages.columns, _status(value).alias("status"))
 
 
 def decode(messages: DataFrame, keep: list[str] | None = None, value: str = "value") -> DataFrame:
@@ -114,15 +130,15 @@ def decode(messages: DataFrame, keep: list[str] | None = None, value: str = "val
     """
     keep = list(keep or [])
     p = parsed(messages, value)
-    ok = p.where(status_of(F.col(value), F.col(PARTS)) == OK)
-    return ok.select(*[F.col(c) for c in keep], *fields_of(F.col(PARTS)))
+    ok = p.where(_status(value) == OK)
+    return ok.select(*[F.col(c) for c in keep], *fields_of(F.col(PARTS), F.col(LAT), F.col(LON)))
 
 
 def quarantine(messages: DataFrame, keep: list[str] | None = None, value: str = "value") -> DataFrame:
     """Malformed messages, unchanged, with the first rule each breaks as ``reason``."""
     keep = list(keep or [])
     p = parsed(messages, value)
-    status = status_of(F.col(value), F.col(PARTS))
+    status = _status(value)
     return p.where(status != OK).select(*[F.col(c) for c in keep], F.col(value), status.alias("reason"))
 
 

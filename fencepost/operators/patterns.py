@@ -34,6 +34,17 @@ SEQUENCES = {"partition": BY_PARTITION, "node": BY_NODE}
 Condition = Callable[[Callable[[str], Column]], Column]
 
 
+def distinct_messages(df: DataFrame) -> DataFrame:
+    """Rows of ``df`` with stored copies of one message counted once.
+
+    Copies of a message (equal topic, partition, offset) are identical in
+    every column, so a plain ``distinct`` removes them.  Hashing on the
+    message key first lets that aggregate hash whole rows without a sort, and
+    leaves the rows partitioned by the message key for a join on it.
+    """
+    return df.repartition(*[F.col(c) for c in MESSAGE_KEY]).distinct()
+
+
 def _sequence(by: str) -> tuple[list[str], list[str]]:
     try:
         return SEQUENCES[by]
@@ -55,11 +66,11 @@ def with_predecessors(
 ) -> DataFrame:
     """Events with ``prev1`` .. ``prevk``: structs of ``carry`` fields of the k events before.
 
-    Stored copies of one message (equal topic, partition, offset) count once.
+    Stored copies of one message (identical rows) count once.
     """
     key, order = _sequence(by)
     return predecessors(
-        sequence_input(events, by), key, order, list(carry), k=k, bucket_width=bucket_width, dedupe=MESSAGE_KEY
+        sequence_input(events, by), key, order, list(carry), k=k, bucket_width=bucket_width, drop_copies=True
     )
 
 
@@ -88,7 +99,7 @@ def follows_another(events: DataFrame, condition: Column, by: str) -> DataFrame:
     the one-row-per-sequence table of first events, both on the message key,
     so the two share one hash partitioning.
     """
-    hits = sequence_input(events, by).where(condition).dropDuplicates(MESSAGE_KEY)
+    hits = distinct_messages(sequence_input(events, by).where(condition))
     return hits.join(first_events(events, by), on=MESSAGE_KEY, how="left_anti")
 
 

@@ -58,7 +58,7 @@ def predecessors(
     carry: list[str],
     k: int = 1,
     bucket_width: int | None = None,
-    dedupe: list[str] | None = None,
+    drop_copies: bool = False,
     prefix: str = "prev",
 ) -> DataFrame:
     """Attach to each row the ``k`` rows directly before it in its sequence.
@@ -67,19 +67,18 @@ def predecessors(
     (unique within a key; the last order column must be integral, such as an
     offset).  Adds ``{prefix}1`` .. ``{prefix}k``, each a struct of the
     ``carry`` columns of that predecessor, or null when the sequence has fewer
-    earlier rows.  ``dedupe`` names columns whose equal values mark stored
-    copies of one row; copies are dropped in the same shuffle that buckets the
-    rows, so removing them costs no extra exchange.
+    earlier rows.  With ``drop_copies``, rows identical in every column are
+    stored copies of one row and count once; they are dropped right after the
+    shuffle that buckets the rows, so removing them costs no extra exchange.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     base_cols = df.columns
     b, bkey = _bucketed(df, key, order, bucket_width)
     b = b.repartition(*[F.col(c) for c in bkey])
-    if dedupe:
-        # Bucket columns are functions of the dedupe columns; listing them lets
-        # the aggregate reuse the bucket partitioning instead of shuffling again.
-        b = b.dropDuplicates(list(dict.fromkeys([*dedupe, *bkey])))
+    if drop_copies:
+        # Grouping on whole rows is satisfied by the bucket partitioning: no second shuffle.
+        b = b.distinct()
     item = F.struct(*[F.col(c) for c in carry])
     w = Window.partitionBy(*bkey).orderBy(*order)
     w_all = Window.partitionBy(*bkey)
@@ -108,7 +107,7 @@ def running_max(
     out: str,
     inclusive: bool = True,
     bucket_width: int | None = None,
-    dedupe: list[str] | None = None,
+    drop_copies: bool = False,
 ) -> DataFrame:
     """Add ``out``: the greatest ``value`` over the rows up to each row of its sequence.
 
@@ -119,8 +118,8 @@ def running_max(
     base_cols = df.columns
     b, bkey = _bucketed(df.withColumn("_rv", value), key, order, bucket_width)
     b = b.repartition(*[F.col(c) for c in bkey])
-    if dedupe:
-        b = b.dropDuplicates(list(dict.fromkeys([*dedupe, *bkey])))
+    if drop_copies:
+        b = b.distinct()
     frame_end = Window.currentRow if inclusive else -1
     w = Window.partitionBy(*bkey).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
     local = b.withColumn("_local", F.max("_rv").over(w))
@@ -138,7 +137,7 @@ def running_position(
     order: list[str],
     out: str = "position",
     bucket_width: int | None = None,
-    dedupe: list[str] | None = None,
+    drop_copies: bool = False,
 ) -> DataFrame:
     """Add ``out``: each row's 1-based position in its sequence, with no gaps or ties.
 
@@ -149,8 +148,8 @@ def running_position(
     base_cols = df.columns
     b, bkey = _bucketed(df, key, order, bucket_width)
     b = b.repartition(*[F.col(c) for c in bkey])
-    if dedupe:
-        b = b.dropDuplicates(list(dict.fromkeys([*dedupe, *bkey])))
+    if drop_copies:
+        b = b.distinct()
     w = Window.partitionBy(*bkey).orderBy(*order)
     local = b.withColumn("_local", F.row_number().over(w))
     counts = b.groupBy(*bkey).agg(F.count(F.lit(1)).alias("_bn"))

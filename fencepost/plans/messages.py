@@ -23,6 +23,7 @@ from fencepost.functions.geometry import (
 from fencepost.functions.records import NODE_FIELDS, quarantine, render_line, with_status
 from fencepost.operators.patterns import (
     MESSAGE_KEY,
+    distinct_messages,
     first_events,
     follows_another,
     footprint_hits,
@@ -41,7 +42,7 @@ TOP_SHARE = 0.01
 
 
 def _distinct_events(spark: SparkSession, tables: str) -> DataFrame:
-    return decoded_events(spark, tables).dropDuplicates(MESSAGE_KEY)
+    return distinct_messages(decoded_events(spark, tables))
 
 
 def _seconds_between(later, earlier):
@@ -59,7 +60,7 @@ def decode_node_messages(spark: SparkSession, tables: str) -> DataFrame:
 
 def malformed_messages(spark: SparkSession, tables: str) -> DataFrame:
     """Every malformed message, unchanged, with the first validation rule it breaks."""
-    msgs = node_messages(spark, tables).dropDuplicates(MESSAGE_KEY)
+    msgs = distinct_messages(node_messages(spark, tables))
     return quarantine(msgs, keep=["partition", "offset", "msg_ts"])
 
 
@@ -72,7 +73,7 @@ def quarantine_malformed_messages(spark: SparkSession, tables: str, out: str | N
 
 def message_validation_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Number of distinct messages per validation outcome (ok or the malformed reason)."""
-    msgs = node_messages(spark, tables).select(*MESSAGE_KEY, "value").dropDuplicates(MESSAGE_KEY)
+    msgs = distinct_messages(node_messages(spark, tables).select(*MESSAGE_KEY, "value"))
     return with_status(msgs).groupBy("status").agg(F.count(F.lit(1)).alias("messages"))
 
 
@@ -99,7 +100,7 @@ def circle_footprints(spark: SparkSession, tables: str, diameter_m: float = FOOT
 def fence_filter(spark: SparkSession, tables: str, fence: Fence = LIVE_FENCE) -> DataFrame:
     """Decoded events whose point lies inside the fence; no sequence condition."""
     ev = decoded_events(spark, tables).where(inside_fence(fence))
-    return ev.dropDuplicates(MESSAGE_KEY).select("partition", "offset", "node_id", "lat", "lon")
+    return distinct_messages(ev.select(*MESSAGE_KEY, "node_id", "lat", "lon")).select("partition", "offset", "node_id", "lat", "lon")
 
 
 def geofence_next(events: DataFrame, fence: Fence = LIVE_FENCE, by: str = "partition") -> DataFrame:
@@ -168,7 +169,7 @@ def multi_fence_next(spark: SparkSession, tables: str) -> DataFrame:
     """The live pattern against every fence: (fence, event) for events after another, inside it."""
     events = decoded_events(spark, tables)
     hits = events_in_fences(events.select(*MESSAGE_KEY, "node_id", "lat", "lon"), geofences(spark, tables))
-    hits = hits.dropDuplicates(["fence_id", *MESSAGE_KEY])
+    hits = distinct_messages(hits)
     after = hits.join(first_events(events, "partition"), on=MESSAGE_KEY, how="left_anti")
     return after.select("fence_id", "partition", "offset", "node_id")
 
@@ -331,7 +332,7 @@ def reporting_gaps_per_node(spark: SparkSession, tables: str, gap_seconds: int =
 def running_message_count(spark: SparkSession, tables: str) -> DataFrame:
     """Every message numbered by its position in topic order (partition, then offset)."""
     msgs = node_messages(spark, tables).select(*MESSAGE_KEY)
-    numbered = running_position(msgs, [], ["partition", "offset"], "received", dedupe=MESSAGE_KEY)
+    numbered = running_position(msgs, [], ["partition", "offset"], "received", drop_copies=True)
     return numbered.select("partition", "offset", "received")
 
 
@@ -340,14 +341,14 @@ def first_messages_by_offset(spark: SparkSession, tables: str, n: int = FIRST_N)
 
     Planned as a top-n: every task keeps only its first n rows before the merge.
     """
-    msgs = node_messages(spark, tables).dropDuplicates(MESSAGE_KEY)
+    msgs = distinct_messages(node_messages(spark, tables))
     return msgs.orderBy("partition", "offset").limit(n).select("partition", "offset", "msg_ts", "value")
 
 
 def late_messages_report(spark: SparkSession, tables: str) -> DataFrame:
     """Messages whose msg_ts is earlier than that of a message at a lower offset, and by how much."""
     msgs = node_messages(spark, tables).select(*MESSAGE_KEY, "msg_ts")
-    high = running_max(msgs, ["topic", "partition"], ["offset"], F.col("msg_ts"), "high", inclusive=False, dedupe=MESSAGE_KEY)
+    high = running_max(msgs, ["topic", "partition"], ["offset"], F.col("msg_ts"), "high", inclusive=False, drop_copies=True)
     return high.where(F.col("msg_ts") < F.col("high")).select(
         "partition", "offset", "msg_ts", _seconds_between(F.col("high"), F.col("msg_ts")).alias("lateness_s")
     )
@@ -356,7 +357,7 @@ def late_messages_report(spark: SparkSession, tables: str) -> DataFrame:
 def offset_gaps_per_partition(spark: SparkSession, tables: str) -> DataFrame:
     """Ranges of missing offsets between consecutive stored messages of each partition."""
     msgs = node_messages(spark, tables).select(*MESSAGE_KEY)
-    seq = predecessors(msgs, ["topic", "partition"], ["offset"], ["offset"], dedupe=MESSAGE_KEY)
+    seq = predecessors(msgs, ["topic", "partition"], ["offset"], ["offset"], drop_copies=True)
     missing = F.col("offset") - F.col("prev1.offset") - 1
     return seq.where(missing > 0).select(
         "partition",
@@ -373,7 +374,7 @@ def messages_per_node_hourly(spark: SparkSession, tables: str) -> DataFrame:
     """Decoded messages per node and UTC hour of producer time."""
     ev = decoded_events(spark, tables).where(F.col("node_id").isNotNull()).select(*MESSAGE_KEY, "node_id", "msg_ts")
     return (
-        ev.dropDuplicates(MESSAGE_KEY)
+        distinct_messages(ev)
         .groupBy("node_id", F.date_trunc("hour", "msg_ts").alias("hour"))
         .agg(F.count(F.lit(1)).alias("messages"))
     )
@@ -386,7 +387,7 @@ def approx_top_nodes(spark: SparkSession, tables: str, min_share: float = TOP_SH
     costs one small shuffle, and only the message key travels to remove copies.
     """
     ev = decoded_events(spark, tables).where(F.col("node_id").isNotNull()).select(*MESSAGE_KEY, "node_id")
-    per_node = ev.dropDuplicates(MESSAGE_KEY).groupBy("node_id").agg(F.count(F.lit(1)).alias("n"))
+    per_node = distinct_messages(ev).groupBy("node_id").agg(F.count(F.lit(1)).alias("n"))
     # The total is a scalar subquery over the small per-node table.
     total = per_node.select(F.sum("n")).scalar()
     return per_node.select("node_id", (F.col("n") / total).alias("share_estimate")).where(

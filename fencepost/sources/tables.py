@@ -25,9 +25,21 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Spread an input with fewer splits than the cluster has cores before per-row parsing.
+
+    A single large file that cannot be split (one Parquet row group, one gzip
+    stream) would otherwise be parsed by one task; a round-robin exchange of
+    the raw rows lets every core parse.  A big input already has many splits
+    and passes through untouched.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def node_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The captured node topic: topic, partition, offset, msg_ts, value."""
-    return table(spark, folder, "node_messages").select(*MESSAGE_COLUMNS)
+    return spread_for_parsing(table(spark, folder, "node_messages").select(*MESSAGE_COLUMNS))
 
 
 def decoded_events(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,9 +36,10 @@ def test_predecessors_match_brute_force(spark, rows, k, width):
     first_copy = {}
     for r in rows:
         first_copy.setdefault((r[0], r[1]), r)
-    rows = list(first_copy.values()) + [r for r in rows if (r[0], r[1]) in first_copy]
+    # Stored copies are identical rows: repeat the first row of each (key, position).
+    rows = [first_copy[(r[0], r[1])] for r in rows]
     df = _frame(spark, rows)
-    out = predecessors(df, ["k"], ["pos"], ["pos", "v"], k=k, bucket_width=width, dedupe=["k", "pos"])
+    out = predecessors(df, ["k"], ["pos"], ["pos", "v"], k=k, bucket_width=width, drop_copies=True)
     got = {}
     for r in out.collect():
         got[(r.k, r.pos)] = tuple(None if r[f"prev{j}"] is None else r[f"prev{j}"].pos for j in range(1, k + 1))
@@ -71,7 +72,11 @@ def test_running_max_matches_brute_force(spark, rows, width, inclusive):
 @settings(max_examples=20, deadline=None, suppress_health_check=list(HealthCheck))
 @given(rows=ROWS, width=st.sampled_from([1, 3, 1000]))
 def test_running_position_over_all_keys(spark, rows, width):
-    out = running_position(_frame(spark, rows), [], ["k", "pos"], "n", bucket_width=width, dedupe=["k", "pos"])
+    first = {}
+    for r in rows:
+        first.setdefault((r[0], r[1]), r)
+    rows = [first[(r[0], r[1])] for r in rows]
+    out = running_position(_frame(spark, rows), [], ["k", "pos"], "n", bucket_width=width, drop_copies=True)
     got = sorted((r.n, r.k, r.pos) for r in out.collect())
     distinct = sorted({(k, p) for k, p, _ in rows})
     assert got == [(i + 1, k, p) for i, (k, p) in enumerate(distinct)]
