@@ -121,16 +121,25 @@ def with_status(messages: DataFrame, value: str = "value") -> DataFrame:
     return p.select(*messages.columns, _status(value).alias("status"))
 
 
-def decode(messages: DataFrame, keep: list[str] | None = None, value: str = "value") -> DataFrame:
-    """Well-formed messages as node records; malformed ones are left out.
+def decode(messages: DataFrame, keep: list[str] | None = None, value: str = "value", on_error: str = "drop") -> DataFrame:
+    """Well-formed messages as node records.
 
     ``keep`` lists message columns carried in front of the nine fields
     (for instance partition, offset, msg_ts).  Projection and filter only: no
     shuffle, and malformed rows are gone before any neighbour is looked up.
+    ``on_error="drop"`` leaves malformed messages out (``quarantine`` lists
+    them); ``on_error="fail"`` stops the job at the first one.
     """
+    if on_error not in ("drop", "fail"):
+        raise ValueError("on_error must be 'drop' or 'fail'")
     keep = list(keep or [])
     p = parsed(messages, value)
-    ok = p.where(_status(value) == OK)
+    status = _status(value)
+    keep_row = status == OK
+    if on_error == "fail":
+        problem = F.concat(F.lit("malformed node message ("), status, F.lit("): "), F.coalesce(F.col(value), F.lit("null")))
+        keep_row = F.when(keep_row, F.lit(True)).otherwise(F.raise_error(problem))
+    ok = p.where(keep_row)
     return ok.select(*[F.col(c) for c in keep], *fields_of(F.col(PARTS), F.col(LAT), F.col(LON)))
 
 
@@ -161,3 +170,22 @@ def render_line(prefix: str = "") -> Column:
 def encode_value(prefix: str = "") -> Column:
     """A record as a node-topic message value: the rendered line as a JSON string."""
     return json_string(render_line(prefix))
+
+
+def message_value(cells: list[Column]) -> Column:
+    """Cell texts as a message value: joined by commas, missing as nan, JSON-quoted."""
+    return json_string(F.concat_ws(",", *[F.coalesce(c, F.lit("nan")) for c in cells]))
+
+
+def encode_messages(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """A table as messages: one ``value`` per row from ``columns`` (all columns by default).
+
+    Doubles print as the shortest text that reads back as the same number;
+    other cells as Spark casts them to text.
+    """
+    types = dict(df.dtypes)
+    cells = [
+        shortest_double_text(c) if types[c] in ("double", "float") else F.col(c).cast("string")
+        for c in (columns or df.columns)
+    ]
+    return df.select(message_value(cells).alias("value"))

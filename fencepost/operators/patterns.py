@@ -114,7 +114,8 @@ def pattern_next(
 
     Each stage name becomes a struct column holding the ``fields`` of the
     event at that position; the last stage is the event that completes the
-    match.  Adjacency is computed before any condition filters rows.
+    match.  ``fields`` must include every field the conditions read.
+    Adjacency is computed before any condition filters rows.
     """
     if len(stages) < 2:
         raise ValueError("a pattern needs at least two stages")

@@ -8,8 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fencepost.functions.records import NODE_FIELDS, encode_value
-from fencepost.functions.text import json_string, text_or_nan
+from fencepost.functions.records import NODE_FIELDS, encode_value, message_value
 from fencepost.operators.sequence import running_position
 from fencepost.sources.files import (
     READING_SCHEMA,
@@ -84,16 +83,12 @@ def publish_node_registry(
     return _file_counts(rows.select("file"), "file")
 
 
-def reading_message_value(schema_fields: list[str]) -> F.Column:
-    """A reading row as a message value: cells as text joined by commas, missing as nan, JSON-quoted."""
-    return json_string(F.concat_ws(",", *[text_or_nan(c) for c in schema_fields]))
-
-
 def replay_reading_archives(
     spark: SparkSession, folder: str, target: str, fmt: str = "parquet", **options
 ) -> DataFrame:
     """Publish every reading of the gzipped JSON archives as a message; count rows per archive file."""
     rows = with_input_file(read_json_archives(spark, folder), folder)
     fields = [f.name for f in READING_SCHEMA.fields]
-    write_topic(rows.select(*message_frame(reading_message_value(fields)), "input_file"), target, fmt, **options)
+    cells = [F.col(c).cast("string") for c in fields]
+    write_topic(rows.select(*message_frame(message_value(cells)), "input_file"), target, fmt, **options)
     return _file_counts(rows.select(F.col("input_file").alias("source_file")), "source_file")

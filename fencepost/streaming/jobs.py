@@ -8,7 +8,7 @@ The pattern conditions are the same Column expressions as in batch.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +16,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fencepost.functions.geometry import FOOTPRINT_DIAMETER_M, LIVE_FENCE, Fence, circle, inside_fence, intersects
 from fencepost.functions.records import decode, quarantine, render_line
-from fencepost.operators.patterns import SEQUENCES, sequence_input
+from fencepost.operators.patterns import SEQUENCES, Condition, sequence_input
 from fencepost.operators.sequence import running_position
 from fencepost.sources.files import READING_SCHEMA, TIMESTAMP_FORMAT
 from fencepost.sources.topic import follow_topic, topic_sink
-from fencepost.streaming.state import PREV, stream_distinct_messages, stream_predecessors
+from fencepost.streaming.state import PREV, prev_col, stream_distinct_messages, stream_predecessors
 
 EVENT_KEEP = ["topic", "partition", "offset", "msg_ts"]
 
@@ -46,6 +46,56 @@ def geofence_next_stream(events: DataFrame, fence: Fence = LIVE_FENCE, by: str =
     return seq.where(F.col("has_prev") & inside_fence(fence))
 
 
+def stream_pattern_next(
+    events: DataFrame, stages: Sequence[tuple[str, Condition]], by: str, fields: Sequence[str]
+) -> DataFrame:
+    """Matches of ``begin(s1).next(s2)...next(sL)`` on a stream: one row per match.
+
+    The streaming form of ``pattern_next``: each stage name becomes a struct
+    of ``fields`` (which must include every field the conditions read) of the
+    event at that position; the state of a sequence is its last L - 1 events,
+    so a match may span micro-batches.
+    """
+    if len(stages) < 2:
+        raise ValueError("a pattern needs at least two stages")
+    L = len(stages)
+    key, order = SEQUENCES[by]
+    fields = list(dict.fromkeys(["topic", "partition", "offset", *fields]))
+    seq = stream_predecessors(sequence_input(events, by), key, order, fields, k=L - 1)
+
+    def accessor(pos: int):
+        back = L - 1 - pos
+        return (lambda name: F.col(name)) if back == 0 else (lambda name: F.col(prev_col(back, name)))
+
+    cond = F.col("n_prev") >= L - 1
+    for pos, (_, condition) in enumerate(stages):
+        cond = cond & F.coalesce(condition(accessor(pos)), F.lit(False))
+    out = []
+    for pos, (name, _) in enumerate(stages):
+        back = L - 1 - pos
+        src = [F.col(f) if back == 0 else F.col(prev_col(back, f)) for f in fields]
+        out.append(F.struct(*[c.alias(f) for c, f in zip(src, fields)]).alias(name))
+    return seq.where(cond).select(*out)
+
+
+def footprint_hits_stream(
+    events: DataFrame, k: int, by: str = "partition", diameter_m: float = FOOTPRINT_DIAMETER_M
+) -> DataFrame:
+    """Streamed events with ``hits``: how many of the k events before them their footprint intersects.
+
+    Null ``hits`` while the sequence has fewer than k earlier events.
+    """
+    key, order = SEQUENCES[by]
+    seq = stream_predecessors(sequence_input(events, by), key, order, ["offset", "lat", "lon"], k=k)
+    me = circle("lat", "lon", diameter_m)
+    total = None
+    for j in range(1, k + 1):
+        other = circle(F.col(prev_col(j, "lat")), F.col(prev_col(j, "lon")), diameter_m)
+        t = F.coalesce(intersects(me, other), F.lit(False)).cast("int")
+        total = t if total is None else total + t
+    return seq.withColumn("hits", F.when(F.col("n_prev") >= k, total).cast("int"))
+
+
 def footprint_prev_stream(events: DataFrame, by: str = "partition", diameter_m: float = FOOTPRINT_DIAMETER_M) -> DataFrame:
     """Streamed events whose footprint intersects that of the event before them; adds prev_offset."""
     key, order = SEQUENCES[by]

@@ -17,61 +17,88 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 PREV = "prev_"
 
 
-def _py(v):
-    # State holds plain Python values.
-    if v is None or (isinstance(v, float) and pd.isna(v)):
-        return None
-    return v.item() if hasattr(v, "item") else v
+def prev_col(j: int, c: str) -> str:
+    """Name of the column holding field ``c`` of the j-th event back (1 = directly before)."""
+    return f"{PREV}{c}" if j == 1 else f"prev{j}_{c}"
 
 
-def stream_predecessors(sdf: DataFrame, key: Sequence[str], order: Sequence[str], carry: Sequence[str]) -> DataFrame:
-    """Streamed rows with ``has_prev`` and ``prev_<c>`` for each ``carry`` column.
+def stream_predecessors(
+    sdf: DataFrame, key: Sequence[str], order: Sequence[str], carry: Sequence[str], k: int = 1
+) -> DataFrame:
+    """Streamed rows with the ``carry`` fields of the ``k`` events before them in their sequence.
 
+    Adds ``n_prev`` (how many earlier events exist, at most k), ``has_prev``,
+    and for j in 1..k the columns ``prev_<c>`` (j = 1) or ``prev<j>_<c>``.
     ``key`` names a sequence, ``order`` orders it (and must rise from one
     micro-batch to the next within a key).  Rows whose order values are not
     beyond the last seen are copies or replays and are dropped.  A topic
     partition always arrives in offset order; a node's sequence does too as
     long as the node sends on one partition, as producers keyed by node do.
+    State per key is the last k events.
     """
+    if k < 1:
+        raise ValueError("k must be at least 1")
     key, order, carry = list(key), list(order), list(carry)
     fields = {f.name: f for f in sdf.schema.fields}
     kept = list(dict.fromkeys([*order, *carry]))
-    state_schema = StructType([StructField(c, fields[c].dataType) for c in kept])
+    state_schema = StructType(
+        [StructField(f"h{j}_{c}", fields[c].dataType) for j in range(1, k + 1) for c in kept]
+    )
     out_schema = StructType(
-        [*sdf.schema.fields, StructField("has_prev", BooleanType())]
-        + [StructField(PREV + c, fields[c].dataType) for c in carry]
+        [*sdf.schema.fields, StructField("n_prev", IntegerType()), StructField("has_prev", BooleanType())]
+        + [StructField(prev_col(j, c), fields[c].dataType) for j in range(1, k + 1) for c in carry]
     )
     columns = [f.name for f in sdf.schema.fields]
+    state_names = state_schema.fieldNames()
+    prev_names = [(j, c, prev_col(j, c)) for j in range(1, k + 1) for c in carry]
 
+    # The function below is shipped to Python workers by value; it reads only
+    # the local names above and pandas / numpy, so workers need no package import.
     def step(_key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        def plain(v):
+            # State holds plain Python values.
+            if v is None or (isinstance(v, float) and pd.isna(v)):
+                return None
+            return v.item() if hasattr(v, "item") else v
+
         pdf = pd.concat(list(chunks), ignore_index=True)
         pdf = pdf.sort_values(order, kind="stable").drop_duplicates(subset=order, keep="first")
-        last = dict(zip(kept, state.get)) if state.exists else None
-        if last is not None:
-            seen = tuple(last[c] for c in order)
+        saved = dict(zip(state_names, state.get)) if state.exists else {}
+        # Earlier events, oldest first: h_k .. h_1 (h_1 is the last event seen).
+        history = [
+            {c: saved[f"h{j}_{c}"] for c in kept}
+            for j in range(k, 0, -1)
+            if saved.get(f"h{j}_{order[0]}") is not None
+        ]
+        if history:
+            seen = tuple(history[-1][c] for c in order)
             newer = [tuple(r) > seen for r in pdf[order].itertuples(index=False, name=None)]
             pdf = pdf[newer]
         if pdf.empty:
             return
         pdf = pdf.reset_index(drop=True)
-        has_prev = pd.Series(True, index=pdf.index)
-        has_prev.iloc[0] = last is not None
+        h = len(history)
+        comb = pd.concat([pd.DataFrame(history, columns=kept), pdf[kept]], ignore_index=True) if h else pdf[kept]
         out = pdf[columns].copy()
-        out["has_prev"] = has_prev
-        for c in carry:
-            prev = pdf[c].astype(object).shift(1)
-            prev.iloc[0] = last[c] if last is not None else None
-            out[PREV + c] = prev
-        tail = pdf.iloc[-1]
-        state.update(tuple(_py(tail[c]) for c in kept))
+        out["n_prev"] = np.minimum(np.arange(h, h + len(pdf)), k).astype("int32")
+        out["has_prev"] = out["n_prev"] > 0
+        for j, c, name in prev_names:
+            out[name] = comb[c].astype(object).shift(j).iloc[h:].to_numpy()
+        tail = comb.tail(k).to_dict("records")[::-1]
+        new_state = []
+        for j in range(1, k + 1):
+            row = tail[j - 1] if j <= len(tail) else {}
+            new_state.extend(plain(row.get(c)) for c in kept)
+        state.update(tuple(new_state))
         yield out
 
     return sdf.groupBy(*key).applyInPandasWithState(
@@ -86,4 +113,4 @@ def stream_distinct_messages(sdf: DataFrame) -> DataFrame:
     per message, because each partition arrives in offset order.
     """
     seq = stream_predecessors(sdf, ["topic", "partition"], ["offset"], [])
-    return seq.drop("has_prev")
+    return seq.drop("n_prev", "has_prev")

@@ -108,3 +108,52 @@ def test_copy_lands_every_message_once(spark, scratch):
     expect = df.dropDuplicates(["topic", "partition", "offset"]).select("topic", "partition", "offset", "value").collect()
     ok, msg = same_rows(got, expect)
     assert ok, msg
+
+
+@pytest.mark.parametrize("k,n", [(3, 1), (3, 2), (3, 3), (2, 1)])
+def test_footprint_k_predecessors_stream_equals_batch(spark, scratch, k, n):
+    from fencepost.operators.patterns import footprint_hits
+    from fencepost.streaming.jobs import footprint_hits_stream
+
+    rows = _made_up_topic(seed=17)
+    topic = os.path.join(scratch, "topic")
+    df, written = _write_parts(spark, rows, os.path.join(scratch, "staging"), 4)
+    os.makedirs(topic)
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    for path in written:
+        os.rename(path, os.path.join(topic, os.path.basename(path)))
+        hits = footprint_hits_stream(decoded_stream(follow_topic(spark, f"{topic}/*/*.parquet")), k)
+        run_until_caught_up(topic_sink(hits.where(F.col("hits") >= n).select("partition", "offset", "hits"), out, ck))
+    events = decode(df, keep=["topic", "partition", "offset", "msg_ts"])
+    batch = footprint_hits(events, k, "partition", 20000.0).where(F.col("hits") >= n).select("partition", "offset", "hits")
+    ok, msg = same_rows(spark.read.parquet(out).collect(), batch.collect())
+    assert ok, msg
+
+
+def test_stream_pattern_next_equals_batch(spark, scratch):
+    from fencepost.functions.geometry import LIVE_FENCE, inside_fence
+    from fencepost.operators.patterns import pattern_next
+    from fencepost.streaming.jobs import stream_pattern_next
+
+    stages = [
+        ("a", lambda e: ~inside_fence(LIVE_FENCE, e("lat"), e("lon"))),
+        ("b", lambda e: F.lit(True)),
+        ("c", lambda e: inside_fence(LIVE_FENCE, e("lat"), e("lon"))),
+    ]
+    rows = _made_up_topic(seed=23)
+    topic = os.path.join(scratch, "topic")
+    df, written = _write_parts(spark, rows, os.path.join(scratch, "staging"), 3)
+    os.makedirs(topic)
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    for path in written:
+        os.rename(path, os.path.join(topic, os.path.basename(path)))
+        m = stream_pattern_next(
+            decoded_stream(follow_topic(spark, f"{topic}/*/*.parquet")), stages, "partition", ["node_id", "lat", "lon"]
+        )
+        run_until_caught_up(topic_sink(m.select(F.col("a.offset").alias("a"), F.col("b.offset").alias("b"), F.col("c.offset").alias("c"), "c.partition"), out, ck))
+    events = decode(df, keep=["topic", "partition", "offset", "msg_ts"])
+    batch = pattern_next(events, stages, "partition", ["node_id", "lat", "lon"]).select(
+        F.col("a.offset").alias("a"), F.col("b.offset").alias("b"), F.col("c.offset").alias("c"), "c.partition"
+    )
+    ok, msg = same_rows(spark.read.parquet(out).collect(), batch.collect())
+    assert ok, msg
