@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fencepost.functions.geometry import LIVE_FENCE, inside_fence
-from fencepost.functions.records import NODE_FIELDS, encode_value
+from fencepost.functions.records import encode_value
 from fencepost.operators.components import connected_components
 from fencepost.operators.registry import (
     last_events_by_node,
@@ -24,6 +24,7 @@ NEIGHBOUR_DIAMETER_M = 500.0
 
 
 def current_registry(spark: SparkSession, tables: str) -> DataFrame:
+    """One current registration per node (the latest start), not written anywhere."""
     return latest_registrations(sensor_nodes(spark, tables))
 
 
@@ -101,7 +102,3 @@ def encode_registry_messages(spark: SparkSession, tables: str) -> DataFrame:
     """Each registry row as a node-topic message value (comma-joined cells as a JSON string)."""
     nodes = sensor_nodes(spark, tables)
     return nodes.select("node_id", "start_timestamp", encode_value().alias("value"))
-
-
-def registry_columns() -> list[str]:
-    return list(NODE_FIELDS)
