@@ -177,15 +177,12 @@ def message_value(cells: list[Column]) -> Column:
     return json_string(F.concat_ws(",", *[F.coalesce(c, F.lit("nan")) for c in cells]))
 
 
-def encode_messages(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """A table as messages: one ``value`` per row from ``columns`` (all columns by default).
-
-    Doubles print as the shortest text that reads back as the same number;
-    other cells as Spark casts them to text.
-    """
+def cell_texts(df: DataFrame, columns: list[str]) -> list[Column]:
+    """Cells of ``columns`` as text: doubles in shortest round-trip form, the rest as Spark casts them."""
     types = dict(df.dtypes)
-    cells = [
-        shortest_double_text(c) if types[c] in ("double", "float") else F.col(c).cast("string")
-        for c in (columns or df.columns)
-    ]
-    return df.select(message_value(cells).alias("value"))
+    return [shortest_double_text(c) if types[c] in ("double", "float") else F.col(c).cast("string") for c in columns]
+
+
+def encode_messages(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """A table as messages: one ``value`` per row from ``columns`` (all columns by default)."""
+    return df.select(message_value(cell_texts(df, list(columns or df.columns))).alias("value"))

@@ -18,7 +18,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fencepost.functions.geometry import circle, intersects
+from fencepost.functions.geometry import circle, intersects, point
 from fencepost.operators.sequence import predecessors
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
@@ -74,6 +74,20 @@ def with_predecessors(
     )
 
 
+def filter_events(events: DataFrame, predicate: Callable[[Callable[[str], Column]], Column]) -> DataFrame:
+    """Events that satisfy a stage condition on their own fields (null counts as false)."""
+    return events.where(F.coalesce(predicate(lambda name: F.col(name)), F.lit(False)))
+
+
+def filter_geofence(events: DataFrame, fence: Column, geom: Column | None = None) -> DataFrame:
+    """Events whose geometry intersects the constant geometry ``fence``, boundary included.
+
+    ``geom`` defaults to each event's point; pass a footprint to test circles.
+    """
+    g = point("lat", "lon") if geom is None else geom
+    return events.where(F.coalesce(intersects(g, fence), F.lit(False)))
+
+
 def first_events(events: DataFrame, by: str) -> DataFrame:
     """The message key of the first event of every sequence (one row per sequence).
 

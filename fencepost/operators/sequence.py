@@ -157,3 +157,12 @@ def running_position(
     before = counts.select(*bkey, F.coalesce(F.sum("_bn").over(wb), F.lit(0)).alias("_before"))
     joined = local.join(before, on=bkey, how="left")
     return joined.select(*base_cols, (F.col("_local") + F.col("_before")).cast("bigint").alias(out))
+
+
+def head_rows(df: DataFrame, order: list[str], n: int) -> DataFrame:
+    """The first ``n`` rows in ``order`` (nulls first): a prefix, not a sample.
+
+    Planned as a top-n sort: each task keeps only its own first n rows, and
+    only those meet in the final merge.
+    """
+    return df.orderBy(*[F.col(c).asc_nulls_first() for c in order]).limit(n)

@@ -54,9 +54,14 @@ def extract_first_rows(
     return extract, extract.count()
 
 
-def _file_counts(df: DataFrame, name: str) -> DataFrame:
-    # One row per input file, plus the total with a null file.
-    return df.rollup(name).agg(F.count(F.lit(1)).alias("records"))
+def count_records(df: DataFrame, file_column: str = "file") -> DataFrame:
+    """Rows per input file plus a total row with a null file (a rollup, one partial aggregate).
+
+    Without ``file_column`` in ``df``, the file each row was read from is used.
+    """
+    if file_column not in df.columns:
+        df = df.withColumn(file_column, F.col("_metadata.file_name"))
+    return df.rollup(file_column).agg(F.count(F.lit(1)).alias("records"))
 
 
 def publish_node_registry(
@@ -80,7 +85,7 @@ def publish_node_registry(
         *message_frame(encode_value(), headers={"seq": F.col("seq")}), "seq", "file"
     )
     write_topic(messages, target, fmt, **options)
-    return _file_counts(rows.select("file"), "file")
+    return count_records(rows.select("file"), "file")
 
 
 def replay_reading_archives(
@@ -91,4 +96,4 @@ def replay_reading_archives(
     fields = [f.name for f in READING_SCHEMA.fields]
     cells = [F.col(c).cast("string") for c in fields]
     write_topic(rows.select(*message_frame(message_value(cells)), "input_file"), target, fmt, **options)
-    return _file_counts(rows.select(F.col("input_file").alias("source_file")), "source_file")
+    return count_records(rows.select(F.col("input_file").alias("source_file")), "source_file")

@@ -40,8 +40,11 @@ def topic_capture(tables: str) -> str:
 
 def _pattern_table(spark: SparkSession, tables: str, name: str, pattern, columns: list) -> DataFrame:
     work = work_path(spark, name)
-    matched = pattern(decoded_stream(follow_topic(spark, topic_capture(tables))))
-    run_until_caught_up(topic_sink(matched.select(*columns), f"{work}/out", f"{work}/checkpoint"))
+    # Started twice: the second start resumes from the checkpoint, state included,
+    # and must add nothing.
+    for _ in range(2):
+        matched = pattern(decoded_stream(follow_topic(spark, topic_capture(tables))))
+        run_until_caught_up(topic_sink(matched.select(*columns), f"{work}/out", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/out")
 
 
@@ -68,9 +71,10 @@ def stream_footprint_intersect_prev(spark: SparkSession, tables: str) -> DataFra
 
 def _lines(spark: SparkSession, tables: str, name: str, pattern) -> DataFrame:
     work = work_path(spark, name)
-    run_until_caught_up(
-        pattern_lines_job(spark, topic_capture(tables), f"{work}/sink_topic", f"{work}/checkpoint", pattern)
-    )
+    for _ in range(2):
+        run_until_caught_up(
+            pattern_lines_job(spark, topic_capture(tables), f"{work}/sink_topic", f"{work}/checkpoint", pattern)
+        )
     return spark.read.parquet(f"{work}/sink_topic").select("partition", "offset", "line")
 
 

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
+from fencepost.functions.records import cell_texts, message_value
+from fencepost.operators.sequence import running_position
+
 CAPTURE_SCHEMA = StructType(
     [
         StructField("partition", IntegerType()),
@@ -86,6 +89,20 @@ def message_frame(value: Column, key: Column | None = None, headers: dict[str, C
     return cols
 
 
+def publish_table(
+    df: DataFrame, target: str, order_by: list[str], fmt: str = "parquet", columns: list[str] | None = None, **options
+) -> None:
+    """Publish every row of a table as one message, in ``order_by`` order.
+
+    The value is the row encoded as a message (cells joined by commas, missing
+    as nan, JSON-quoted).  Parallel writers do not keep order, so each message
+    carries ``seq``, its 1-based position, as a header (and column).
+    """
+    numbered = running_position(df, [], list(order_by), "seq")
+    value = message_value(cell_texts(numbered, list(columns or df.columns)))
+    write_topic(numbered.select(*message_frame(value, headers={"seq": F.col("seq")}), "seq"), target, fmt, **options)
+
+
 def write_topic(df: DataFrame, target: str, fmt: str = "parquet", **options) -> None:
     """Write message rows (``value`` and optional key, headers, extra columns) to a topic.
 
