@@ -166,3 +166,23 @@ def head_rows(df: DataFrame, order: list[str], n: int) -> DataFrame:
     only those meet in the final merge.
     """
     return df.orderBy(*[F.col(c).asc_nulls_first() for c in order]).limit(n)
+
+
+def first_distinct_rows(df: DataFrame, order: list[str], n: int) -> DataFrame:
+    """The first ``n`` distinct rows in ``order``, where copies are identical rows.
+
+    Copies sit next to each other in the order, so if the first ``m`` rows
+    hold at least ``n`` distinct ones, those are the first ``n`` distinct
+    rows.  A top-m sort (each task keeps m rows; no shuffle of the input) is
+    tried with m = 2n and widened only when copies crowd the prefix.  One
+    small count per try decides; the data never passes through the driver.
+    """
+    m = max(2 * n, 1)
+    while True:
+        top = head_rows(df, order, m)
+        stats = top.agg(
+            F.count(F.lit(1)).alias("rows"), F.count_distinct(F.struct(*[F.col(c) for c in df.columns])).alias("distinct")
+        ).first()
+        if stats["distinct"] >= n or stats["rows"] < m:
+            return head_rows(top.distinct(), order, n)
+        m *= 4

@@ -30,7 +30,7 @@ from fencepost.operators.patterns import (
     pattern_next,
     with_predecessors,
 )
-from fencepost.operators.sequence import predecessors, running_max, running_position
+from fencepost.operators.sequence import first_distinct_rows, predecessors, running_max, running_position
 from fencepost.operators.spatial import events_in_fences
 from fencepost.session import work_path
 from fencepost.sources.tables import decoded_events, geofences, node_messages
@@ -339,10 +339,11 @@ def running_message_count(spark: SparkSession, tables: str) -> DataFrame:
 def first_messages_by_offset(spark: SparkSession, tables: str, n: int = FIRST_N) -> DataFrame:
     """The first ``n`` messages in topic order -- a prefix, not a sample; malformed ones count.
 
-    Planned as a top-n: every task keeps only its first n rows before the merge.
+    A top-n sort over the topic (every task keeps only its first rows); stored
+    copies are dropped among those rows, never by shuffling the whole topic.
     """
-    msgs = distinct_messages(node_messages(spark, tables))
-    return msgs.orderBy("partition", "offset").limit(n).select("partition", "offset", "msg_ts", "value")
+    msgs = node_messages(spark, tables)
+    return first_distinct_rows(msgs, ["partition", "offset", "topic"], n).select("partition", "offset", "msg_ts", "value")
 
 
 def late_messages_report(spark: SparkSession, tables: str) -> DataFrame:

@@ -80,3 +80,17 @@ def test_running_position_over_all_keys(spark, rows, width):
     got = sorted((r.n, r.k, r.pos) for r in out.collect())
     distinct = sorted({(k, p) for k, p, _ in rows})
     assert got == [(i + 1, k, p) for i, (k, p) in enumerate(distinct)]
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=ROWS, n=st.integers(1, 12))
+def test_first_distinct_rows(spark, rows, n):
+    from fencepost.operators.sequence import first_distinct_rows
+
+    first = {}
+    for r in rows:
+        first.setdefault((r[0], r[1]), r)
+    # Stored copies are identical rows; some keys are stored many times over.
+    rows = [first[(r[0], r[1])] for r in rows for _ in range(3 if r[2] > 2 else 1)]
+    got = [tuple(r) for r in first_distinct_rows(_frame(spark, rows), ["k", "pos"], n).collect()]
+    assert got == sorted(first.values())[:n]
