@@ -146,3 +146,16 @@ def inside_circle(lat, lon, c_lat, c_lon, diameter_m) -> Column:
     dlat = (_col(lat) - _col(c_lat)) / s_lat
     dlon = (_col(lon) - _col(c_lon)) / s_lon
     return F.coalesce((dlat * dlat + dlon * dlon) <= F.lit(1.0), F.lit(False))
+
+
+# Mean Earth radius in kilometres, for great-circle distances.
+EARTH_RADIUS_KM = 6371.0088
+
+
+def great_circle_km(lat1, lon1, lat2, lon2) -> Column:
+    """Great-circle (haversine) distance in kilometres between two points in degrees."""
+    p1, p2 = F.radians(_col(lat1)), F.radians(_col(lat2))
+    dp = p2 - p1
+    dl = F.radians(_col(lon2)) - F.radians(_col(lon1))
+    a = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.least(F.lit(1.0), a)))

@@ -16,6 +16,7 @@ from fencepost.functions.geometry import (
     LIVE_FENCE,
     Fence,
     circle,
+    great_circle_km,
     inside_fence,
     intersects,
     point,
@@ -37,6 +38,8 @@ from fencepost.sources.tables import decoded_events, geofences, node_messages
 
 EVENT_COLUMNS = ["partition", "offset", *NODE_FIELDS]
 GAP_SECONDS = 3600
+# Fastest credible ground speed of a node, km/h; faster moves are glitches.
+MAX_SPEED_KMH = 150.0
 FIRST_N = 1000
 TOP_SHARE = 0.01
 
@@ -317,6 +320,28 @@ def node_dwell_in_fence(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def node_position_jumps(spark: SparkSession, tables: str, max_speed_kmh: float = MAX_SPEED_KMH) -> DataFrame:
+    """Consecutive events of a node whose positions are farther apart than the node can travel.
+
+    Per node sequence, each event is compared with the one before: the
+    great-circle distance over the producer-time gap gives a speed.  A move
+    with no time between the messages (or a late timestamp) counts as too fast.
+    Stationary repeats never appear.  Flags coordinate glitches of moving nodes.
+    """
+    seq = with_predecessors(decoded_events(spark, tables), "node", ["offset", "msg_ts", "lat", "lon"])
+    km = great_circle_km(F.col("prev1.lat"), F.col("prev1.lon"), F.col("lat"), F.col("lon"))
+    seconds = _seconds_between(F.col("msg_ts"), F.col("prev1.msg_ts"))
+    too_fast = (km > 0) & ((seconds <= 0) | (km / (seconds / 3600.0) > max_speed_kmh))
+    return seq.where(F.col("prev1").isNotNull() & too_fast).select(
+        "node_id",
+        "partition",
+        F.col("prev1.offset").alias("prev_offset"),
+        "offset",
+        km.alias("distance_km"),
+        seconds.alias("gap_s"),
+    )
+
+
 def reporting_gaps_per_node(spark: SparkSession, tables: str, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     """Silences longer than ``gap_seconds`` between consecutive decoded messages of a node."""
     seq = with_predecessors(decoded_events(spark, tables), "node", ["offset", "msg_ts"])

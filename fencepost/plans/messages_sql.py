@@ -325,3 +325,22 @@ WITH {DECODED_EVENTS_CTE}
 SELECT node_id, date_trunc('hour', timezone('UTC', msg_ts)) AS hour, count(*) AS messages
 FROM events WHERE node_id IS NOT NULL GROUP BY ALL
 """
+
+NODE_POSITION_JUMPS_SQL = f"""
+WITH {DECODED_EVENTS_CTE},
+seq AS (
+  SELECT *, lag("offset") OVER w AS prev_offset, lag(msg_ts) OVER w AS prev_ts,
+         lag(lat) OVER w AS p_lat, lag(lon) OVER w AS p_lon, row_number() OVER w AS rn
+  FROM events WHERE node_id IS NOT NULL WINDOW w AS (PARTITION BY node_id ORDER BY "partition", "offset")
+),
+moves AS (
+  SELECT *,
+    2 * 6371.0088e0 * asin(sqrt(least(1e0,
+      pow(sin((radians(lat) - radians(p_lat)) / 2), 2)
+      + cos(radians(p_lat)) * cos(radians(lat)) * pow(sin((radians(lon) - radians(p_lon)) / 2), 2)))) AS distance_km,
+    (epoch_us(msg_ts) - epoch_us(prev_ts)) / 1e6 AS gap_s
+  FROM seq WHERE rn > 1
+)
+SELECT node_id, "partition", prev_offset, "offset", distance_km, gap_s FROM moves
+WHERE distance_km > 0 AND (gap_s <= 0 OR distance_km / (gap_s / 3600e0) > 150e0)
+"""

@@ -18,6 +18,7 @@ from fencepost.streaming.jobs import (
     decode_with_quarantine_jobs,
     decoded_stream,
     echo_job,
+    footprint_hits_stream,
     footprint_prev_stream,
     geofence_next_stream,
     hourly_counts,
@@ -69,6 +70,15 @@ def stream_footprint_intersect_prev(spark: SparkSession, tables: str) -> DataFra
     )
 
 
+def stream_footprint_intersect_any_2_of_3(spark: SparkSession, tables: str) -> DataFrame:
+    """On the stream: events whose footprint intersects at least two of the three events before them."""
+    return _pattern_table(
+        spark, tables, "stream_footprint_intersect_any_2_of_3",
+        lambda ev: footprint_hits_stream(ev, 3).where(F.col("hits") >= 2),
+        ["partition", "offset", "node_id", "lat", "lon", "hits"],
+    )
+
+
 def _lines(spark: SparkSession, tables: str, name: str, pattern) -> DataFrame:
     work = work_path(spark, name)
     for _ in range(2):
