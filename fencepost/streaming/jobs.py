@@ -267,38 +267,46 @@ def numbered_messages_job(
 
     Within a micro-batch messages are numbered in (partition, offset) order,
     after the total of all earlier batches.  Each batch is written under its
-    batch id, so a replay rewrites the same numbers.  With ``echo`` each
-    value and the running count are also printed to the console.
+    batch id, with its closing total in a one-row side table, so a replay
+    rewrites the same numbers and finding the earlier total reads one row
+    per batch, not the messages.  With ``echo`` each value and the running
+    count are also printed to the console.
     """
     messages = stream_distinct_messages(follow_topic(spark, source, fmt_in, "earliest", **(source_options or {})))
+    totals = f"{table}/_totals"
 
     def number(batch: DataFrame, batch_id: int) -> None:
         spark_ = batch.sparkSession
-        before = _received_before(spark_, table, batch_id)
+        before = _total_before(spark_, totals, batch_id)
         numbered = running_position(batch.select("partition", "offset", "value"), [], ["partition", "offset"], "received")
         numbered = numbered.withColumn("received", F.col("received") + F.lit(before))
         numbered.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+        written = spark_.read.parquet(f"{table}/batch={batch_id}")
+        closing = written.agg(F.coalesce(F.max("received"), F.lit(before)).alias("total"))
+        closing.write.mode("overwrite").parquet(f"{totals}/batch={batch_id}")
         if echo:
-            for row in spark_.read.parquet(f"{table}/batch={batch_id}").orderBy("received").toLocalIterator():
+            for row in written.orderBy("received").toLocalIterator():
                 print(row["value"])
                 print(f"received {row['received']}")
 
     return messages.writeStream.foreachBatch(number).option("checkpointLocation", checkpoint)
 
 
-def _received_before(spark: SparkSession, table: str, batch_id: int) -> int:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(table)
+def _batch_folders(spark: SparkSession, folder: str, before: int) -> list[str]:
+    # Sub-folders batch=N of ``folder`` with N below ``before``.
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(jvm_path):
-        return 0
-    earlier = [
-        f"{table}/{s.getPath().getName()}"
-        for s in fs.listStatus(jvm_path)
-        if s.getPath().getName().startswith("batch=") and int(s.getPath().getName().split("=", 1)[1]) < batch_id
-    ]
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(jvm_path)]
+    return [f"{folder}/{n}" for n in names if n.startswith("batch=") and int(n.split("=", 1)[1]) < before]
+
+
+def _total_before(spark: SparkSession, totals: str, batch_id: int) -> int:
+    earlier = _batch_folders(spark, totals, batch_id)
     if not earlier:
         return 0
-    return spark.read.parquet(*earlier).agg(F.max("received")).first()[0] or 0
+    return spark.read.parquet(*earlier).agg(F.max("total")).first()[0] or 0
 
 
 def running_count_job(
