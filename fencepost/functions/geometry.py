@@ -87,6 +87,23 @@ def intersects(p: Column, q: Column) -> Column:
     return F.when(p.isNotNull() & q.isNotNull(), (t_lat + t_lon) <= F.lit(1.0))
 
 
+def circles_intersect(lat1, lon1, lat2, lon2, diameter_m: float) -> Column:
+    """True when circles of ``diameter_m`` metres at two points touch or overlap.
+
+    The same test as ``intersects`` on two ``circle`` footprints, written on
+    the coordinates directly so the plan evaluates plain arithmetic instead of
+    building and taking apart structs.  Null when a coordinate is null.
+    """
+    half = F.lit(diameter_m / 2.0)
+    s_lat = half / F.lit(METRES_PER_DEGREE_LAT)
+    per_lon = F.lit(EQUATOR_METRES) / F.lit(360.0)
+    s_lon1 = half / (per_lon * F.cos(F.radians(_col(lat1))))
+    s_lon2 = half / (per_lon * F.cos(F.radians(_col(lat2))))
+    t_lat = (_col(lat1) - _col(lat2)) / (s_lat + s_lat)
+    t_lon = (_col(lon1) - _col(lon2)) / (s_lon1 + s_lon2)
+    return (t_lat * t_lat + t_lon * t_lon) <= F.lit(1.0)
+
+
 @dataclass(frozen=True)
 class Fence:
     """A constant elliptical fence: centre and semi-axes in degrees."""

@@ -18,7 +18,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fencepost.functions.geometry import circle, intersects, point
+from fencepost.functions.geometry import circles_intersect, intersects, point
 from fencepost.operators.sequence import predecessors
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
@@ -172,9 +172,10 @@ def footprint_hits(
     """
     fields = list(dict.fromkeys(["offset", "lat", "lon", *carry]))
     seq = with_predecessors(events, by, fields, k=k, bucket_width=bucket_width)
-    me = circle("lat", "lon", diameter_m)
     tests = [
-        F.coalesce(intersects(me, circle(F.col(f"prev{j}.lat"), F.col(f"prev{j}.lon"), diameter_m)), F.lit(False)).cast("int")
+        F.coalesce(
+            circles_intersect("lat", "lon", F.col(f"prev{j}.lat"), F.col(f"prev{j}.lon"), diameter_m), F.lit(False)
+        ).cast("int")
         for j in range(1, k + 1)
     ]
     total = tests[0]

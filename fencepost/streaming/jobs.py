@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from fencepost.functions.geometry import FOOTPRINT_DIAMETER_M, LIVE_FENCE, Fence, circle, inside_fence, intersects
+from fencepost.functions.geometry import FOOTPRINT_DIAMETER_M, LIVE_FENCE, Fence, circles_intersect, inside_fence
 from fencepost.functions.records import decode, quarantine, render_line
 from fencepost.operators.patterns import SEQUENCES, Condition, sequence_input
 from fencepost.operators.sequence import running_position
@@ -87,11 +87,10 @@ def footprint_hits_stream(
     """
     key, order = SEQUENCES[by]
     seq = stream_predecessors(sequence_input(events, by), key, order, ["offset", "lat", "lon"], k=k)
-    me = circle("lat", "lon", diameter_m)
     total = None
     for j in range(1, k + 1):
-        other = circle(F.col(prev_col(j, "lat")), F.col(prev_col(j, "lon")), diameter_m)
-        t = F.coalesce(intersects(me, other), F.lit(False)).cast("int")
+        hit = circles_intersect("lat", "lon", F.col(prev_col(j, "lat")), F.col(prev_col(j, "lon")), diameter_m)
+        t = F.coalesce(hit, F.lit(False)).cast("int")
         total = t if total is None else total + t
     return seq.withColumn("hits", F.when(F.col("n_prev") >= k, total).cast("int"))
 
@@ -100,7 +99,7 @@ def footprint_prev_stream(events: DataFrame, by: str = "partition", diameter_m:
     """Streamed events whose footprint intersects that of the event before them; adds prev_offset."""
     key, order = SEQUENCES[by]
     seq = stream_predecessors(sequence_input(events, by), key, order, ["offset", "lat", "lon"])
-    hit = intersects(circle("lat", "lon", diameter_m), circle(F.col(PREV + "lat"), F.col(PREV + "lon"), diameter_m))
+    hit = circles_intersect("lat", "lon", F.col(PREV + "lat"), F.col(PREV + "lon"), diameter_m)
     return seq.where(F.col("has_prev") & F.coalesce(hit, F.lit(False))).withColumnRenamed(PREV + "offset", "prev_offset")
 
 
