@@ -288,6 +288,36 @@ def fence_exits_by_node(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def fence_transitions_hourly(spark: SparkSession, tables: str) -> DataFrame:
+    """Per fence of the fence table and UTC hour of msg_ts: node entries and exits.
+
+    Each decoded event gets the set of fences containing it (grid join, then
+    one small set per event); consecutive events of a node are compared, and
+    fences in the later set only are entries, in the earlier set only exits.
+    A node's first event is neither.
+    """
+    events = decoded_events(spark, tables).where(F.col("node_id").isNotNull())
+    located = events.select(*MESSAGE_KEY, "node_id", "msg_ts", "lat", "lon")
+    hits = events_in_fences(located, geofences(spark, tables))
+    sets = distinct_messages(hits.select(*MESSAGE_KEY, "fence_id")).groupBy(*MESSAGE_KEY).agg(
+        F.array_sort(F.collect_list("fence_id")).alias("fences")
+    )
+    with_sets = located.join(sets, MESSAGE_KEY, "left").withColumn(
+        "fences", F.coalesce("fences", F.array().cast("array<bigint>"))
+    )
+    seq = with_predecessors(with_sets.drop("lat", "lon"), "node", ["fences"])
+    moves = seq.where(F.col("prev1").isNotNull()).select(
+        F.date_trunc("hour", "msg_ts").alias("hour"),
+        F.array_except("fences", "prev1.fences").alias("entered"),
+        F.array_except("prev1.fences", "fences").alias("left"),
+    )
+    entries = moves.select("hour", F.explode("entered").alias("fence_id"), F.lit(1).alias("entries"), F.lit(0).alias("exits"))
+    exits = moves.select("hour", F.explode("left").alias("fence_id"), F.lit(0).alias("entries"), F.lit(1).alias("exits"))
+    return entries.unionByName(exits).groupBy("fence_id", "hour").agg(
+        F.sum("entries").cast("bigint").alias("entries"), F.sum("exits").cast("bigint").alias("exits")
+    )
+
+
 def node_dwell_in_fence(spark: SparkSession, tables: str) -> DataFrame:
     """Per node, each unbroken run of consecutive events inside the fence, first and last event."""
     seq = _node_inside(spark, tables)

@@ -344,3 +344,22 @@ moves AS (
 SELECT node_id, "partition", prev_offset, "offset", distance_km, gap_s FROM moves
 WHERE distance_km > 0 AND (gap_s <= 0 OR distance_km / (gap_s / 3600e0) > 150e0)
 """
+
+FENCE_TRANSITIONS_HOURLY_SQL = f"""
+WITH {DECODED_EVENTS_CTE}, {FENCE_TABLE_CTE},
+located AS (SELECT * FROM events WHERE node_id IS NOT NULL),
+per_fence AS (
+  SELECT f.fence_id, e.node_id, e."partition", e."offset", e.msg_ts,
+         coalesce(((e.lat - f.f_lat) / f.s_lat) ^ 2 + ((e.lon - f.f_lon) / f.s_lon) ^ 2 <= 1, false) AS inside
+  FROM located e, fences f
+),
+seq AS (
+  SELECT *, lag(inside) OVER (PARTITION BY fence_id, node_id ORDER BY "partition", "offset") AS was_inside
+  FROM per_fence
+)
+SELECT fence_id, date_trunc('hour', timezone('UTC', msg_ts)) AS hour,
+       count(*) FILTER (WHERE inside AND NOT was_inside) AS entries,
+       count(*) FILTER (WHERE was_inside AND NOT inside) AS exits
+FROM seq WHERE was_inside IS NOT NULL AND inside <> was_inside
+GROUP BY ALL
+"""

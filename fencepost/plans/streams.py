@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fencepost.functions.geometry import LIVE_FENCE, inside_fence
 from fencepost.functions.records import NODE_FIELDS
 from fencepost.session import work_path
 from fencepost.streaming.jobs import (
@@ -29,6 +30,7 @@ from fencepost.streaming.jobs import (
     pattern_lines_job,
     run_until_caught_up,
     running_count_job,
+    stream_pattern_next,
     watermarked_fence_counts_job,
 )
 from fencepost.sources.topic import follow_topic, topic_sink
@@ -79,6 +81,19 @@ def stream_footprint_intersect_any_2_of_3(spark: SparkSession, tables: str) -> D
     )
 
 
+def stream_geofence_match_pairs(spark: SparkSession, tables: str) -> DataFrame:
+    """The match table of the live pattern from the streaming general pattern: start and within event."""
+    stages = [("start", lambda e: F.lit(True)), ("within", lambda e: inside_fence(LIVE_FENCE, e("lat"), e("lon")))]
+    cols = ("offset", "node_id", "lat", "lon")
+    return _pattern_table(
+        spark, tables, "stream_geofence_match_pairs",
+        lambda ev: stream_pattern_next(ev, stages, "partition", ["node_id", "lat", "lon"]),
+        [F.col("within.partition").alias("partition")]
+        + [F.col(f"start.{c}").alias(f"start_{c}") for c in cols]
+        + [F.col(f"within.{c}").alias(f"within_{c}") for c in cols],
+    )
+
+
 def _lines(spark: SparkSession, tables: str, name: str, pattern) -> DataFrame:
     work = work_path(spark, name)
     for _ in range(2):

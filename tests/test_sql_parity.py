@@ -36,6 +36,8 @@ SEQUENCE_JOBS = {
     "running_message_count",
     "late_messages_report",
     "offset_gaps_per_partition",
+    "node_position_jumps",
+    "fence_transitions_hourly",
 }
 
 
