@@ -26,6 +26,7 @@ FENCE_DIAMETER_M = 20000.0
 # Footprint diameter given to every event by the footprint-overlap job.
 FOOTPRINT_DIAMETER_M = 20000.0
 
+# Spark type of a geometry column, for declared schemas.
 GEOM_DDL = "struct<lat:double,lon:double,semi_lat:double,semi_lon:double>"
 
 
@@ -153,18 +154,6 @@ def inside_fence(fence: Fence, lat="lat", lon="lon") -> Column:
     return F.coalesce(box & ((dlat * dlat + dlon * dlon) <= F.lit(1.0)), F.lit(False))
 
 
-def inside_circle(lat, lon, c_lat, c_lon, diameter_m) -> Column:
-    """True when point (lat, lon) lies in the circle of ``diameter_m`` metres at (c_lat, c_lon).
-
-    All arguments are columns, so one expression serves a whole table of fences.
-    """
-    s_lat = semi_lat_deg(diameter_m)
-    s_lon = semi_lon_deg(c_lat, diameter_m)
-    dlat = (_col(lat) - _col(c_lat)) / s_lat
-    dlon = (_col(lon) - _col(c_lon)) / s_lon
-    return F.coalesce((dlat * dlat + dlon * dlon) <= F.lit(1.0), F.lit(False))
-
-
 # Mean Earth radius in kilometres, for great-circle distances.
 EARTH_RADIUS_KM = 6371.0088
 

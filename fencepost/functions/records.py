@@ -26,7 +26,6 @@ NODE_FIELDS = [
     "start_timestamp",
     "end_timestamp",
 ]
-TEXT_FIELDS = [f for f in NODE_FIELDS if f not in ("lat", "lon")]
 
 NODE_SCHEMA = StructType(
     [StructField(f, DoubleType() if f in ("lat", "lon") else StringType()) for f in NODE_FIELDS]

@@ -18,7 +18,6 @@ from fencepost.functions.geometry import (
     circle,
     great_circle_km,
     inside_fence,
-    intersects,
     point,
 )
 from fencepost.functions.records import NODE_FIELDS, quarantine, render_line, with_status
