@@ -5,12 +5,13 @@ Each constant states one job's result directly over the ``node_messages`` and
 plans in ``messages.py``.
 """
 
+# Timestamps are naive UTC, as Spark returns them.
 # Decoded events: copies of one message count once; a value is malformed when
 # null or empty, when it has fewer than nine comma-separated fields after one
 # leading and one trailing quote come off, or when field 5 or 6 is not a
 # finite decimal number.  Empty and "nan" text cells become null.
 DECODED_EVENTS_CTE = r"""
-msgs AS (SELECT DISTINCT topic, "partition", "offset", msg_ts, value FROM node_messages),
+msgs AS (SELECT DISTINCT topic, "partition", "offset", timezone('UTC', msg_ts) AS msg_ts, value FROM node_messages),
 unq AS (
   SELECT *, CASE WHEN v1 LIKE '%"' THEN substr(v1, 1, length(v1) - 1) ELSE v1 END AS v2
   FROM (SELECT *, CASE WHEN value LIKE '"%' THEN substr(value, 2) ELSE value END AS v1 FROM msgs)
@@ -156,7 +157,7 @@ GROUP BY f.fence_id, f.fence_name
 
 FENCE_DAILY_NODE_COUNTS_SQL = f"""
 WITH {DECODED_EVENTS_CTE}, {FENCE_TABLE_CTE}
-SELECT fence_id, CAST(timezone('UTC', msg_ts) AS DATE) AS day, count(DISTINCT node_id) AS nodes, count(*) AS events
+SELECT fence_id, CAST(msg_ts AS DATE) AS day, count(DISTINCT node_id) AS nodes, count(*) AS events
 FROM events JOIN fences ON {_INSIDE}
 GROUP BY ALL
 """
@@ -298,12 +299,12 @@ SELECT "partition", "offset", row_number() OVER (ORDER BY "partition", "offset")
 """
 
 FIRST_MESSAGES_BY_OFFSET_SQL = """
-WITH msgs AS (SELECT DISTINCT topic, "partition", "offset", msg_ts, value FROM node_messages)
+WITH msgs AS (SELECT DISTINCT topic, "partition", "offset", timezone('UTC', msg_ts) AS msg_ts, value FROM node_messages)
 SELECT "partition", "offset", msg_ts, value FROM msgs ORDER BY "partition", "offset" LIMIT 1000
 """
 
 LATE_MESSAGES_REPORT_SQL = """
-WITH msgs AS (SELECT DISTINCT topic, "partition", "offset", msg_ts FROM node_messages),
+WITH msgs AS (SELECT DISTINCT topic, "partition", "offset", timezone('UTC', msg_ts) AS msg_ts FROM node_messages),
 hi AS (
   SELECT *, max(msg_ts) OVER (PARTITION BY topic, "partition" ORDER BY "offset"
                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high
@@ -322,7 +323,7 @@ FROM s WHERE "offset" - prev > 1
 
 MESSAGES_PER_NODE_HOURLY_SQL = f"""
 WITH {DECODED_EVENTS_CTE}
-SELECT node_id, date_trunc('hour', timezone('UTC', msg_ts)) AS hour, count(*) AS messages
+SELECT node_id, date_trunc('hour', msg_ts) AS hour, count(*) AS messages
 FROM events WHERE node_id IS NOT NULL GROUP BY ALL
 """
 
@@ -357,7 +358,7 @@ seq AS (
   SELECT *, lag(inside) OVER (PARTITION BY fence_id, node_id ORDER BY "partition", "offset") AS was_inside
   FROM per_fence
 )
-SELECT fence_id, date_trunc('hour', timezone('UTC', msg_ts)) AS hour,
+SELECT fence_id, date_trunc('hour', msg_ts) AS hour,
        count(*) FILTER (WHERE inside AND NOT was_inside) AS entries,
        count(*) FILTER (WHERE was_inside AND NOT inside) AS exits
 FROM seq WHERE was_inside IS NOT NULL AND inside <> was_inside

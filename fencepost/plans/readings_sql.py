@@ -1,4 +1,7 @@
-"""Reference SQL (DuckDB dialect) for the reading jobs, used by the tests."""
+"""Reference SQL (DuckDB dialect) for the reading jobs, used by the tests.
+
+Timestamps are naive UTC, as Spark returns them.
+"""
 
 # Registrations as time intervals; a reading takes the position of the
 # in-force registration with the latest start (each stored row kept).
@@ -9,12 +12,14 @@ regs AS (
          try_strptime(end_timestamp, '%Y/%m/%d %H:%M:%S') AS e
   FROM sensor_nodes
 ),
-numbered AS (SELECT *, row_number() OVER () AS rid FROM READINGS_SOURCE),
+numbered AS (
+  SELECT * REPLACE (timezone('UTC', reading_ts) AS reading_ts), row_number() OVER () AS rid FROM READINGS_SOURCE
+),
 matched AS (
   SELECT r.*, g.lat, g.lon, row_number() OVER (PARTITION BY r.rid ORDER BY g.s DESC) AS k
   FROM numbered r LEFT JOIN regs g
-    ON g.node_id = r.node_id AND g.s <= timezone('UTC', r.reading_ts)
-   AND (g.e IS NULL OR timezone('UTC', r.reading_ts) < g.e)
+    ON g.node_id = r.node_id AND g.s <= r.reading_ts
+   AND (g.e IS NULL OR r.reading_ts < g.e)
 ),
 located AS (
   SELECT reading_ts, node_id, subsystem, sensor, parameter, value_raw, value_hrf, source_file, lat, lon
@@ -56,7 +61,7 @@ FROM num JOIN fences ON {_INSIDE} WHERE v IS NOT NULL GROUP BY ALL
 
 FENCE_READING_COVERAGE_DAILY_SQL = f"""
 WITH {_DISTINCT_ROWS}, {_FENCES}
-SELECT fence_id, CAST(timezone('UTC', reading_ts) AS DATE) AS day, count(*) AS readings,
+SELECT fence_id, CAST(reading_ts AS DATE) AS day, count(*) AS readings,
        count(DISTINCT node_id) AS nodes
 FROM located JOIN fences ON {_INSIDE} GROUP BY ALL
 """
