@@ -151,7 +151,9 @@ def inside_fence(fence: Fence, lat="lat", lon="lon") -> Column:
     dlat = (la - F.lit(fence.lat)) / F.lit(fence.semi_lat)
     dlon = (lo - F.lit(fence.lon)) / F.lit(fence.semi_lon)
     box = la.between(fence.lat - pad_lat, fence.lat + pad_lat) & lo.between(fence.lon - pad_lon, fence.lon + pad_lon)
-    return F.coalesce(box & ((dlat * dlat + dlon * dlon) <= F.lit(1.0)), F.lit(False))
+    # A plain conjunction: never null (false AND null is false), and its range
+    # parts can be pushed to the scan, where a coalesce would hide them.
+    return la.isNotNull() & lo.isNotNull() & box & ((dlat * dlat + dlon * dlon) <= F.lit(1.0))
 
 
 # Mean Earth radius in kilometres, for great-circle distances.
