@@ -63,12 +63,17 @@ def with_predecessors(
     carry: Sequence[str],
     k: int = 1,
     bucket_width: int | None = None,
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """Events with ``prev1`` .. ``prevk``: structs of ``carry`` fields of the k events before.
 
-    Stored copies of one message (identical rows) count once.
+    Stored copies of one message (identical rows) count once.  ``keep`` names
+    the event columns needed afterwards (besides the message key and the
+    carried fields); only those travel through the shuffle.  ``None`` keeps all.
     """
     key, order = _sequence(by)
+    if keep is not None:
+        events = events.select(*dict.fromkeys([*MESSAGE_KEY, *key, *order, *carry, *keep]))
     return predecessors(
         sequence_input(events, by), key, order, list(carry), k=k, bucket_width=bucket_width, drop_copies=True
     )
@@ -135,7 +140,7 @@ def pattern_next(
         raise ValueError("a pattern needs at least two stages")
     L = len(stages)
     fields = list(dict.fromkeys(["topic", "partition", "offset", *fields]))
-    seq = with_predecessors(events, by, fields, k=L - 1, bucket_width=bucket_width)
+    seq = with_predecessors(events, by, fields, k=L - 1, bucket_width=bucket_width, keep=fields)
 
     def accessor(pos: int) -> Callable[[str], Column]:
         back = L - 1 - pos
@@ -164,14 +169,16 @@ def footprint_hits(
     diameter_m: float,
     carry: Sequence[str] = (),
     bucket_width: int | None = None,
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """Events with ``hits``: how many of the k events before them their footprint intersects.
 
     Null ``hits`` when the event has fewer than k predecessors.  The k tests
     are unrolled into one generated sum rather than a lambda over an array.
+    ``keep`` is as in ``with_predecessors``.
     """
     fields = list(dict.fromkeys(["offset", "lat", "lon", *carry]))
-    seq = with_predecessors(events, by, fields, k=k, bucket_width=bucket_width)
+    seq = with_predecessors(events, by, fields, k=k, bucket_width=bucket_width, keep=keep)
     tests = [
         F.coalesce(
             circles_intersect("lat", "lon", F.col(f"prev{j}.lat"), F.col(f"prev{j}.lon"), diameter_m), F.lit(False)

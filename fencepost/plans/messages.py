@@ -145,7 +145,7 @@ def geofence_match_pairs(spark: SparkSession, tables: str) -> DataFrame:
 
 def adjacent_event_pairs(spark: SparkSession, tables: str) -> DataFrame:
     """Every decoded event paired with the event directly before it in its partition."""
-    seq = with_predecessors(decoded_events(spark, tables), "partition", ["offset", "node_id"])
+    seq = with_predecessors(decoded_events(spark, tables), "partition", ["offset", "node_id"], keep=[])
     return seq.where(F.col("prev1").isNotNull()).select(
         "partition",
         F.col("prev1.offset").alias("prev_offset"),
@@ -157,7 +157,7 @@ def adjacent_event_pairs(spark: SparkSession, tables: str) -> DataFrame:
 
 def adjacent_event_pairs_by_node(spark: SparkSession, tables: str) -> DataFrame:
     """Every decoded event paired with the previous event of the same node."""
-    seq = with_predecessors(decoded_events(spark, tables), "node", ["partition", "offset"])
+    seq = with_predecessors(decoded_events(spark, tables), "node", ["partition", "offset"], keep=[])
     return seq.where(F.col("prev1").isNotNull()).select(
         "node_id",
         F.col("prev1.partition").alias("prev_partition"),
@@ -214,7 +214,7 @@ def footprint_intersect_prev(spark: SparkSession, tables: str) -> DataFrame:
 
 def footprint_intersect_prev_by_node(spark: SparkSession, tables: str) -> DataFrame:
     """Events whose 20 km footprint intersects that of the same node's previous event."""
-    hits = footprint_hits(decoded_events(spark, tables), 1, "node", FOOTPRINT_DIAMETER_M)
+    hits = footprint_hits(decoded_events(spark, tables), 1, "node", FOOTPRINT_DIAMETER_M, keep=[])
     return hits.where(F.col("hits") == 1).select(
         "partition", "offset", F.col("prev1.offset").alias("prev_offset"), "node_id", "lat", "lon"
     )
@@ -224,7 +224,7 @@ def footprint_intersect_any(spark: SparkSession, tables: str, k: int = 3, n: int
     """Events whose footprint intersects at least ``n`` of the ``k`` events before them."""
     if not 1 <= n <= k:
         raise ValueError("n must lie in 1..k")
-    hits = footprint_hits(decoded_events(spark, tables), k, "partition", FOOTPRINT_DIAMETER_M)
+    hits = footprint_hits(decoded_events(spark, tables), k, "partition", FOOTPRINT_DIAMETER_M, keep=["node_id"])
     return hits.where(F.col("hits") >= n).select("partition", "offset", "node_id", "lat", "lon", "hits")
 
 
@@ -250,7 +250,7 @@ def footprint_overlap_runs(spark: SparkSession, tables: str) -> DataFrame:
     event's chain is the latest start at or before it (a running maximum over
     the sequence), and chains of two or more events are reported.
     """
-    hits = footprint_hits(decoded_events(spark, tables), 1, "partition", FOOTPRINT_DIAMETER_M)
+    hits = footprint_hits(decoded_events(spark, tables), 1, "partition", FOOTPRINT_DIAMETER_M, keep=[])
     marked = hits.select(
         *MESSAGE_KEY, F.when(F.coalesce(F.col("hits"), F.lit(0)) == 0, F.col("offset")).alias("_start")
     )
@@ -268,7 +268,7 @@ def footprint_overlap_runs(spark: SparkSession, tables: str) -> DataFrame:
 
 def _node_inside(spark: SparkSession, tables: str) -> DataFrame:
     events = decoded_events(spark, tables).withColumn("inside", inside_fence(LIVE_FENCE))
-    return with_predecessors(events, "node", ["partition", "offset", "inside", "msg_ts"])
+    return with_predecessors(events, "node", ["partition", "offset", "inside", "msg_ts"], keep=[])
 
 
 def fence_entries_by_node(spark: SparkSession, tables: str) -> DataFrame:
@@ -304,7 +304,7 @@ def fence_transitions_hourly(spark: SparkSession, tables: str) -> DataFrame:
     with_sets = located.join(sets, MESSAGE_KEY, "left").withColumn(
         "fences", F.coalesce("fences", F.array().cast("array<bigint>"))
     )
-    seq = with_predecessors(with_sets.drop("lat", "lon"), "node", ["fences"])
+    seq = with_predecessors(with_sets, "node", ["fences"], keep=["msg_ts"])
     moves = seq.where(F.col("prev1").isNotNull()).select(
         F.date_trunc("hour", "msg_ts").alias("hour"),
         F.array_except("fences", "prev1.fences").alias("entered"),
@@ -357,7 +357,7 @@ def node_position_jumps(spark: SparkSession, tables: str, max_speed_kmh: float =
     with no time between the messages (or a late timestamp) counts as too fast.
     Stationary repeats never appear.  Flags coordinate glitches of moving nodes.
     """
-    seq = with_predecessors(decoded_events(spark, tables), "node", ["offset", "msg_ts", "lat", "lon"])
+    seq = with_predecessors(decoded_events(spark, tables), "node", ["offset", "msg_ts", "lat", "lon"], keep=[])
     km = great_circle_km(F.col("prev1.lat"), F.col("prev1.lon"), F.col("lat"), F.col("lon"))
     seconds = _seconds_between(F.col("msg_ts"), F.col("prev1.msg_ts"))
     too_fast = (km > 0) & ((seconds <= 0) | (km / (seconds / 3600.0) > max_speed_kmh))
@@ -373,7 +373,7 @@ def node_position_jumps(spark: SparkSession, tables: str, max_speed_kmh: float =
 
 def reporting_gaps_per_node(spark: SparkSession, tables: str, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     """Silences longer than ``gap_seconds`` between consecutive decoded messages of a node."""
-    seq = with_predecessors(decoded_events(spark, tables), "node", ["offset", "msg_ts"])
+    seq = with_predecessors(decoded_events(spark, tables), "node", ["offset", "msg_ts"], keep=[])
     gap = _seconds_between(F.col("msg_ts"), F.col("prev1.msg_ts"))
     return seq.where(F.col("prev1").isNotNull() & (gap > gap_seconds)).select(
         "node_id", F.col("prev1.offset").alias("prev_offset"), "offset", gap.alias("gap_s")
