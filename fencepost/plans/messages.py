@@ -178,7 +178,7 @@ def multi_fence_next(spark: SparkSession, tables: str) -> DataFrame:
 
 def fence_hits_per_fence(spark: SparkSession, tables: str) -> DataFrame:
     """Per fence: decoded events inside it and distinct nodes that sent them (fences without hits too)."""
-    events = _distinct_events(spark, tables).select("node_id", "lat", "lon")
+    events = distinct_messages(decoded_events(spark, tables).select(*MESSAGE_KEY, "node_id", "lat", "lon"))
     fences = geofences(spark, tables)
     hits = events_in_fences(events, fences)
     counts = hits.groupBy("fence_id").agg(
@@ -194,7 +194,7 @@ def fence_hits_per_fence(spark: SparkSession, tables: str) -> DataFrame:
 
 def fence_daily_node_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Per fence and UTC day of msg_ts: inside events and distinct nodes that sent them."""
-    events = _distinct_events(spark, tables).select("node_id", "lat", "lon", "msg_ts")
+    events = distinct_messages(decoded_events(spark, tables).select(*MESSAGE_KEY, "node_id", "lat", "lon", "msg_ts"))
     hits = events_in_fences(events, geofences(spark, tables))
     return hits.groupBy("fence_id", F.to_date("msg_ts").alias("day")).agg(
         F.countDistinct("node_id").alias("nodes"), F.count(F.lit(1)).alias("events")
