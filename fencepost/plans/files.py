@@ -8,14 +8,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fencepost.functions.records import NODE_FIELDS, encode_value, message_value
-from fencepost.operators.sequence import running_position
+from fencepost.functions.records import encode_value, message_value
 from fencepost.sources.files import (
     READING_SCHEMA,
     read_csv,
     read_csv_inferred,
     read_json_archives,
     read_registry_csv,
+    with_file_position,
     with_input_file,
     write_csv,
 )
@@ -74,18 +74,11 @@ def publish_node_registry(
     Within a file, the split's start and the row's place in its split give
     line order; the dense position comes from the bucketed running count.
     """
-    rows = read_registry_csv(spark, csv_path).select(
-        *NODE_FIELDS,
-        F.col("_metadata.file_name").alias("file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_row"),
-    )
-    numbered = running_position(rows, [], ["file", "_block", "_row"], "seq")
-    messages = numbered.select(
-        *message_frame(encode_value(), headers={"seq": F.col("seq")}), "seq", "file"
-    )
+    rows = read_registry_csv(spark, csv_path)
+    numbered = with_file_position(rows, "seq")
+    messages = numbered.select(*message_frame(encode_value(), headers={"seq": F.col("seq")}), "seq", "file")
     write_topic(messages, target, fmt, **options)
-    return count_records(rows.select("file"), "file")
+    return count_records(rows.select(F.col("_metadata.file_name").alias("file")), "file")
 
 
 def replay_reading_archives(

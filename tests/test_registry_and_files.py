@@ -200,3 +200,17 @@ def test_quantiles_are_values_with_the_right_rank(spark, small):
         for q, est in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
             ranks = [i + 1 for i, v in enumerate(vs) if v == est]
             assert ranks and any(abs(k - q * n) <= 0.01 * n + 1 for k in ranks)
+
+
+def test_file_position_follows_file_then_line_order(spark, scratch):
+    from fencepost.sources.files import read_csv, with_file_position
+
+    # Made-up rows in two files; positions must follow file name, then line.
+    folder = os.path.join(scratch, "csv")
+    os.makedirs(folder)
+    for name, start in (("b.csv", 100), ("a.csv", 0)):
+        with open(os.path.join(folder, name), "w") as out:
+            out.write("v\n" + "".join(f"{i}\n" for i in range(start, start + 7)))
+    df = read_csv(spark, folder, "v string")
+    got = sorted((r.seq, r.v) for r in with_file_position(df).collect())
+    assert [v for _, v in got] == [str(i) for i in range(7)] + [str(i) for i in range(100, 107)]
