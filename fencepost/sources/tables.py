@@ -33,8 +33,13 @@ def spread_for_parsing(df: DataFrame) -> DataFrame:
     the raw rows lets every core parse.  A big input already has many splits
     and passes through untouched.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without the RDD API (Spark Connect) leave the input as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def node_messages(spark: SparkSession, folder: str) -> DataFrame:

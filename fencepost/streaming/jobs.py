@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fencepost.functions.geometry import FOOTPRINT_DIAMETER_M, LIVE_FENCE, Fence, circles_intersect, inside_fence
@@ -233,21 +234,21 @@ def node_status_job(
     return status.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
 
 
-def _latest_version(spark: SparkSession, table: str, before: int) -> DataFrame | None:
-    # The newest version written by an earlier batch, if any.
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(table)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
+def _read_if_present(spark: SparkSession, folder: str) -> DataFrame | None:
+    # A folder of Parquet sub-folders written by earlier micro-batches, if any exist yet.
+    try:
+        return spark.read.parquet(folder)
+    except AnalysisException:
         return None
-    versions = [
-        int(s.getPath().getName().split("=", 1)[1])
-        for s in fs.listStatus(jvm_path)
-        if s.getPath().getName().startswith("version=")
-    ]
-    older = [v for v in versions if v < before]
-    if not older:
+
+
+def _latest_version(spark: SparkSession, table: str, before: int) -> DataFrame | None:
+    # The newest version written by an earlier batch, if any (partition discovery on version=N).
+    versions = _read_if_present(spark, table)
+    if versions is None:
         return None
-    return spark.read.parquet(f"{table}/version={max(older)}")
+    newest = versions.where(F.col("version") < before).agg(F.max("version")).first()[0]
+    return None if newest is None else spark.read.parquet(f"{table}/version={newest}")
 
 
 def latest_status(spark: SparkSession, table: str) -> DataFrame:
@@ -291,21 +292,12 @@ def numbered_messages_job(
     return messages.writeStream.foreachBatch(number).option("checkpointLocation", checkpoint)
 
 
-def _batch_folders(spark: SparkSession, folder: str, before: int) -> list[str]:
-    # Sub-folders batch=N of ``folder`` with N below ``before``.
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
-        return []
-    names = [s.getPath().getName() for s in fs.listStatus(jvm_path)]
-    return [f"{folder}/{n}" for n in names if n.startswith("batch=") and int(n.split("=", 1)[1]) < before]
-
-
 def _total_before(spark: SparkSession, totals: str, batch_id: int) -> int:
-    earlier = _batch_folders(spark, totals, batch_id)
-    if not earlier:
+    # Closing total of the batches before ``batch_id`` (one row per batch).
+    earlier = _read_if_present(spark, totals)
+    if earlier is None:
         return 0
-    return spark.read.parquet(*earlier).agg(F.max("total")).first()[0] or 0
+    return earlier.where(F.col("batch") < batch_id).agg(F.max("total")).first()[0] or 0
 
 
 def running_count_job(
