@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fencepost.functions.records import NODE_FIELDS
+from fencepost.operators.segments import position_segments
 from fencepost.operators.spatial import footprint_links
 
 REGISTRY_TIME_FORMAT = "yyyy/MM/dd HH:mm:ss"
@@ -27,49 +28,6 @@ def registry_time(text) -> F.Column:
     return F.try_to_timestamp(col, F.lit(REGISTRY_TIME_FORMAT))
 
 
-def position_segments(nodes: DataFrame) -> DataFrame:
-    """Disjoint time segments per node with the position of the registration in force.
-
-    A registration is in force from its start up to (not including) its end,
-    or forever without an end; when several are, the latest start wins.  The
-    winner can change only at a start or an end, so each node's starts and
-    ends cut time into segments, and each segment gets the winner at its
-    first instant.  Segments with no registration in force are left out.
-    Returns node_id, seg_start, seg_end (null: open), lat, lon.
-
-    Work stays within one node's registrations, a handful of rows per node.
-    """
-    regs = nodes.select(
-        "node_id",
-        registry_time("start_timestamp").alias("r_start"),
-        registry_time("end_timestamp").alias("r_end"),
-        "lat",
-        "lon",
-    ).where(F.col("r_start").isNotNull())
-    cuts = (
-        regs.select("node_id", F.col("r_start").alias("p"))
-        .unionByName(regs.where(F.col("r_end").isNotNull()).select("node_id", F.col("r_end").alias("p")))
-        .distinct()
-    )
-    w = Window.partitionBy("node_id").orderBy("p")
-    cuts = cuts.withColumn("p_next", F.lead("p").over(w))
-    in_force = (F.col("r_start") <= F.col("p")) & (F.col("r_end").isNull() | (F.col("p") < F.col("r_end")))
-    winner = F.max_by(F.struct("lat", "lon"), F.col("r_start"))
-    return (
-        cuts.join(regs, on="node_id", how="inner")
-        .where(in_force)
-        .groupBy("node_id", "p", "p_next")
-        .agg(winner.alias("_w"))
-        .select(
-            "node_id",
-            F.col("p").alias("seg_start"),
-            F.col("p_next").alias("seg_end"),
-            F.col("_w.lat").alias("lat"),
-            F.col("_w.lon").alias("lon"),
-        )
-    )
-
-
 def locate_readings(readings: DataFrame, nodes: DataFrame) -> DataFrame:
     """Readings with lat and lon of their node's registration in force at reading_ts.
 
@@ -79,7 +37,7 @@ def locate_readings(readings: DataFrame, nodes: DataFrame) -> DataFrame:
     small; otherwise it is a sort-merge join, where adaptive execution splits
     the partition of a node that sends a large share of all readings.
     """
-    seg = position_segments(nodes).select(
+    seg = position_segments(nodes, REGISTRY_TIME_FORMAT).select(
         F.col("node_id").alias("s_node"), "seg_start", "seg_end", F.col("lat").alias("s_lat"), F.col("lon").alias("s_lon")
     )
     cond = (
