@@ -28,26 +28,52 @@ def registry_time(text) -> F.Column:
     return F.try_to_timestamp(col, F.lit(REGISTRY_TIME_FORMAT))
 
 
-def locate_readings(readings: DataFrame, nodes: DataFrame) -> DataFrame:
+def hot_keys(df: DataFrame, key: str, parts: int) -> DataFrame:
+    """Keys holding more than 1/parts of the rows: at most ``parts`` of them.
+
+    One partial aggregate over the key column; the total is a scalar
+    subquery over the (small) per-key counts.
+    """
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.select(F.sum("_n")).scalar()
+    return counts.where(F.col("_n") * F.lit(parts) > total).select(key, F.lit(True).alias("_hot"))
+
+
+def locate_readings(readings: DataFrame, nodes: DataFrame, salts: int | None = None) -> DataFrame:
     """Readings with lat and lon of their node's registration in force at reading_ts.
 
     An equi-join on node_id with the segment range as a join condition; each
     reading falls in at most one segment, so rows are neither lost nor
-    repeated.  Spark broadcasts the segment table when its measured size is
-    small; otherwise it is a sort-merge join, where adaptive execution splits
-    the partition of a node that sends a large share of all readings.
+    repeated.  A node with more than 1/``salts`` of all readings would put
+    that share in one join task, so its readings are spread over ``salts``
+    salt values (a hash of the row, so copies stay together) and its
+    segments are repeated once per salt.  The hot-node list has at most
+    ``salts`` rows, so it is broadcast.  ``salts`` defaults to the session's
+    shuffle partition count.
     """
-    seg = position_segments(nodes, REGISTRY_TIME_FORMAT).select(
-        F.col("node_id").alias("s_node"), "seg_start", "seg_end", F.col("lat").alias("s_lat"), F.col("lon").alias("s_lon")
+    spark = readings.sparkSession
+    salts = salts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    hot = F.broadcast(hot_keys(readings.select("node_id"), "node_id", salts))
+    row_hash = F.xxhash64(*[F.col(c) for c in readings.columns])
+    r = readings.join(hot, "node_id", "left").withColumn(
+        "_salt", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)).cast("int")
+    )
+    seg = position_segments(nodes, REGISTRY_TIME_FORMAT).join(hot, "node_id", "left")
+    seg = seg.select(
+        F.col("node_id").alias("s_node"),
+        F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))).alias("s_salt"),
+        "seg_start",
+        "seg_end",
+        F.col("lat").alias("s_lat"),
+        F.col("lon").alias("s_lon"),
     )
     cond = (
         (F.col("node_id") == F.col("s_node"))
+        & (F.col("_salt") == F.col("s_salt"))
         & (F.col("seg_start") <= F.col("reading_ts"))
         & (F.col("seg_end").isNull() | (F.col("reading_ts") < F.col("seg_end")))
     )
-    return readings.join(seg, cond, "left").select(
-        *readings.columns, F.col("s_lat").alias("lat"), F.col("s_lon").alias("lon")
-    )
+    return r.join(seg, cond, "left").select(*readings.columns, F.col("s_lat").alias("lat"), F.col("s_lon").alias("lon"))
 
 
 def last_events_by_node(events: DataFrame) -> DataFrame:
