@@ -3,7 +3,10 @@
 Each function starts its query on ``node_messages`` read as a stream, runs
 it until the capture is consumed (``availableNow``), and returns the table
 the query wrote.  Work folders (sinks and checkpoints) are fresh folders
-below the session's checkpoint root.
+below the session's checkpoint root.  The pattern jobs also take keyword
+arguments ``source`` (another capture folder or glob), ``work`` (a work
+folder to resume in) and ``source_options`` (such as
+``{"maxFilesPerTrigger": "1"}``).
 """
 
 from __future__ import annotations
@@ -41,47 +44,53 @@ def topic_capture(tables: str) -> str:
     return f"{tables.rstrip('/')}/node_messages.parquet*"
 
 
-def _pattern_table(spark: SparkSession, tables: str, name: str, pattern, columns: list) -> DataFrame:
-    work = work_path(spark, name)
+def _pattern_table(
+    spark: SparkSession, tables: str, name: str, pattern, columns: list,
+    source: str | None = None, work: str | None = None, source_options: dict | None = None,
+) -> DataFrame:
+    work = work or work_path(spark, name)
     # Started twice: the second start resumes from the checkpoint, state included,
-    # and must add nothing.
+    # and adds only what arrived in between.
     for _ in range(2):
-        matched = pattern(decoded_stream(follow_topic(spark, topic_capture(tables))))
+        messages = follow_topic(spark, source or topic_capture(tables), **(source_options or {}))
+        matched = pattern(decoded_stream(messages))
         run_until_caught_up(topic_sink(matched.select(*columns), f"{work}/out", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/out")
 
 
-def stream_geofence_next(spark: SparkSession, tables: str) -> DataFrame:
+def stream_geofence_next(spark: SparkSession, tables: str, **where) -> DataFrame:
     """The live pattern on the stream: per partition, in-fence events after another event."""
-    return _pattern_table(spark, tables, "stream_geofence_next", geofence_next_stream, ["partition", "offset", *NODE_FIELDS])
+    return _pattern_table(
+        spark, tables, "stream_geofence_next", geofence_next_stream, ["partition", "offset", *NODE_FIELDS], **where
+    )
 
 
-def stream_geofence_next_by_node(spark: SparkSession, tables: str) -> DataFrame:
+def stream_geofence_next_by_node(spark: SparkSession, tables: str, **where) -> DataFrame:
     """The live pattern per node on the stream (state: each node's last event)."""
     return _pattern_table(
         spark, tables, "stream_geofence_next_by_node", lambda ev: geofence_next_stream(ev, by="node"),
-        ["partition", "offset", "node_id", "lat", "lon"],
+        ["partition", "offset", "node_id", "lat", "lon"], **where,
     )
 
 
-def stream_footprint_intersect_prev(spark: SparkSession, tables: str) -> DataFrame:
+def stream_footprint_intersect_prev(spark: SparkSession, tables: str, **where) -> DataFrame:
     """The footprint-overlap pattern on the stream, matching across micro-batches."""
     return _pattern_table(
         spark, tables, "stream_footprint_intersect_prev", footprint_prev_stream,
-        ["partition", "offset", "prev_offset", "node_id", "lat", "lon"],
+        ["partition", "offset", "prev_offset", "node_id", "lat", "lon"], **where,
     )
 
 
-def stream_footprint_intersect_any_2_of_3(spark: SparkSession, tables: str) -> DataFrame:
+def stream_footprint_intersect_any_2_of_3(spark: SparkSession, tables: str, **where) -> DataFrame:
     """On the stream: events whose footprint intersects at least two of the three events before them."""
     return _pattern_table(
         spark, tables, "stream_footprint_intersect_any_2_of_3",
         lambda ev: footprint_hits_stream(ev, 3).where(F.col("hits") >= 2),
-        ["partition", "offset", "node_id", "lat", "lon", "hits"],
+        ["partition", "offset", "node_id", "lat", "lon", "hits"], **where,
     )
 
 
-def stream_geofence_match_pairs(spark: SparkSession, tables: str) -> DataFrame:
+def stream_geofence_match_pairs(spark: SparkSession, tables: str, **where) -> DataFrame:
     """The match table of the live pattern from the streaming general pattern: start and within event."""
     stages = [("start", lambda e: F.lit(True)), ("within", lambda e: inside_fence(LIVE_FENCE, e("lat"), e("lon")))]
     cols = ("offset", "node_id", "lat", "lon")
@@ -90,27 +99,33 @@ def stream_geofence_match_pairs(spark: SparkSession, tables: str) -> DataFrame:
         lambda ev: stream_pattern_next(ev, stages, "partition", ["node_id", "lat", "lon"]),
         [F.col("within.partition").alias("partition")]
         + [F.col(f"start.{c}").alias(f"start_{c}") for c in cols]
-        + [F.col(f"within.{c}").alias(f"within_{c}") for c in cols],
+        + [F.col(f"within.{c}").alias(f"within_{c}") for c in cols], **where,
     )
 
 
-def _lines(spark: SparkSession, tables: str, name: str, pattern) -> DataFrame:
-    work = work_path(spark, name)
+def _lines(
+    spark: SparkSession, tables: str, name: str, pattern,
+    source: str | None = None, work: str | None = None, source_options: dict | None = None,
+) -> DataFrame:
+    work = work or work_path(spark, name)
     for _ in range(2):
         run_until_caught_up(
-            pattern_lines_job(spark, topic_capture(tables), f"{work}/sink_topic", f"{work}/checkpoint", pattern)
+            pattern_lines_job(
+                spark, source or topic_capture(tables), f"{work}/sink_topic", f"{work}/checkpoint", pattern,
+                source_options=source_options,
+            )
         )
     return spark.read.parquet(f"{work}/sink_topic").select("partition", "offset", "line")
 
 
-def geofence_next_topic_job(spark: SparkSession, tables: str) -> DataFrame:
+def geofence_next_topic_job(spark: SparkSession, tables: str, **where) -> DataFrame:
     """The live job end to end: node topic in, rendered match lines out to a sink topic."""
-    return _lines(spark, tables, "geofence_next_topic_job", geofence_next_stream)
+    return _lines(spark, tables, "geofence_next_topic_job", geofence_next_stream, **where)
 
 
-def footprint_overlap_topic_job(spark: SparkSession, tables: str) -> DataFrame:
+def footprint_overlap_topic_job(spark: SparkSession, tables: str, **where) -> DataFrame:
     """The footprint-overlap job end to end, topic to topic."""
-    return _lines(spark, tables, "footprint_overlap_topic_job", footprint_prev_stream)
+    return _lines(spark, tables, "footprint_overlap_topic_job", footprint_prev_stream, **where)
 
 
 def stream_decode_with_quarantine(spark: SparkSession, tables: str) -> DataFrame:
