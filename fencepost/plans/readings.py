@@ -29,8 +29,10 @@ def readings_located(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _distinct_located(spark: SparkSession, tables: str) -> DataFrame:
-    # Rows identical in every column count once; the position is a function of the row.
-    return locate_readings(sensor_readings(spark, tables).dropDuplicates(READING_COLUMNS), sensor_nodes(spark, tables))
+    # Rows identical in every column count once.  Identical rows get identical
+    # positions, so copies are dropped after locating, and the hot-node count
+    # reads the raw scan instead of a second run of the dedupe shuffle.
+    return locate_readings(sensor_readings(spark, tables), sensor_nodes(spark, tables)).distinct()
 
 
 def readings_in_fence(spark: SparkSession, tables: str) -> DataFrame:
