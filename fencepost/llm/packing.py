@@ -34,7 +34,7 @@ from fencepost.llm.token_counts import byte_letters
 from fencepost.sources.tables import table
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED = 500_000
+REMEMBERED = 100_000
 #: Parts into which the pieces of one length are dealt to be ranked.
 RANK_PARTS = 64
 #: Fillings looked at for one sequence before the best one found is taken.

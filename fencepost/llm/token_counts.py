@@ -33,7 +33,7 @@ SPACE = b" \t\n\r\x0b\x0c"
 UNICODE_SPACE = r"\t-\r \x85\xa0  -     　"
 CHUNK_BYTES = 1 << 20
 #: Distinct words remembered by a worker.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 
 
 def byte_letters() -> dict[int, str]:

@@ -15,6 +15,7 @@ over that description, calibrated to a probability, gives the score.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,14 +27,16 @@ from fencepost.sources.tables import table
 
 #: Labelled rows that the model is fitted on, at most; taken in the order of a hash of their ids.
 TRAINING_ROWS = 20_000
-LANDMARKS = 192
+LANDMARKS = 128
 #: What a triple keeps of its weight for each letter skipped, and how many may be skipped between two letters.
 DECAY, SKIPPED = 0.6, 2
 #: Kernel values are raised to this power, which sets near matches apart from chance.
 SHARPNESS = 4
 #: Similarity below which a word says nothing.
-LEAST = 0.45
-REMEMBERED = 1_000_000
+LEAST = 0.55
+REMEMBERED = 250_000
+#: Texts described, and new words compared, at once.
+TEXTS_AT_ONCE, WORDS_AT_ONCE = 500, 20_000
 EDGE, SYMBOLS = 31, 32
 GAPS = [(a, b) for a in range(1, SKIPPED + 2) for b in range(1, SKIPPED + 2)]
 
@@ -85,38 +88,40 @@ class Landmarks:
     def similarities(self, words: list[str]) -> np.ndarray:
         out = np.zeros((len(words), len(self.words)), np.float32)
         for word, triple, weight in triples(words):
-            for k in range(0, len(word), 20_000):
-                np.add.at(out, word[k : k + 20_000], weight * self.weights[triple[k : k + 20_000]])
-        return np.minimum(out / norms(words)[:, None], 1) ** SHARPNESS
+            if len(word):
+                # Triples come word by word.
+                first = np.flatnonzero(np.diff(word, prepend=-1))
+                out[word[first]] += weight * np.add.reduceat(self.weights[triple], first, axis=0)
+        return (np.minimum(out / norms(words)[:, None], 1) ** SHARPNESS).astype(np.float32)
 
     def learn(self, new: list[bytes]) -> None:
         """Compare words not met before; a cheap upper bound rules most of them out."""
+        self.close.update(dict.fromkeys(new))
         words = [w.decode("utf-8", "replace").replace("\0", "") for w in new]
-        bound = np.zeros(len(words))
+        bound, norm = np.zeros(len(words)), np.zeros(len(words))
         for word, triple, weight in triples(words):
-            bound += weight * np.bincount(word, self.most[triple], minlength=len(words))[: len(words)]
-        near = np.flatnonzero(bound / norms(words) >= LEAST)
-        self.close.update(dict.fromkeys(new))
-        for k in range(0, len(near), 5000):
-            part = near[k : k + 5000]
-            for i, row in zip(part.tolist(), self.similarities([words[i] for i in part])):
-                if row.max() >= LEAST**SHARPNESS:
-                    self.close[new[i]] = row
-
-    def describe(self, texts: list[bytes]) -> np.ndarray:
+            bound += weight * np.bincount(word, self.most[triple], minlength=len(words))
+            norm += weight**2 * np.bincount(word, minlength=len(words))
+        near = np.flatnonzero(bound >= LEAST * np.sqrt(norm) + 1e-9)
+        for k in range(0, len(near), 1000):
+            part = near[k : k + 1000]
+            rows = self.similarities([words[i] for i in part])
+            for j in np.flatnonzero(rows.max(axis=1) >= LEAST**SHARPNESS):
+                self.close[new[part[j]]] = rows[j].copy()
+
+    def describe(self, texts: Iterator[bytes]) -> np.ndarray:
         """For each text, the similarity of its closest word to every landmark."""
-        out = np.zeros((len(texts), len(self.words)), np.float32)
-        if len(self.close) > REMEMBERED:
-            self.close.clear()
-        sets = [set(text.lower().split()) for text in texts]
-        new = [w for w in set().union(*sets) if w not in self.close]
-        if new:
-            self.learn(new)
-        for k, words in enumerate(sets):
-            rows = [row for row in map(self.close.__getitem__, words) if row is not None]
-            if rows:
-                out[k] = np.max(rows, axis=0)
-        return out
+        out, texts = [np.zeros((0, len(self.words)), np.float32)], iter(texts)
+        while sets := [set(text.lower().split()) for text in islice(texts, TEXTS_AT_ONCE)]:
+            if len(self.close) > REMEMBERED:
+                self.close.clear()
+            new = [w for w in set().union(*sets) if w not in self.close] if self.words else []
+            for k in range(0, len(new), WORDS_AT_ONCE):
+                self.learn(new[k : k + WORDS_AT_ONCE])
+            for words in sets:
+                rows = [row for row in map(self.close.get, words) if row is not None]
+                out.append(np.max(rows, axis=0, keepdims=True) if rows else np.zeros((1, len(self.words)), np.float32))
+        return np.concatenate(out)
 
 
 _landmarks: dict[tuple[str, ...], Landmarks] = {}
@@ -182,7 +187,7 @@ def fitted(labelled: DataFrame, n_landmarks: int = LANDMARKS) -> tuple[tuple[str
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = landmarks_of(words).describe([t.as_py() for t in batch.column(1)])
+            rows = landmarks_of(words).describe(t.as_py() for t in batch.column(1))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([r.tobytes() for r in rows], pa.binary())], ["toxic", "x"])
 
     rows = labelled.select(F.col("toxic").cast("int").alias("toxic"), utf8("text").alias("data")).mapInArrow(describe, "toxic int, x binary").toPandas()
@@ -215,7 +220,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            margin = landmarks_of(words).describe([t.as_py() for t in batch.column(2)]) @ weights + offset
+            margin = landmarks_of(words).describe(t.as_py() for t in batch.column(2)) @ weights + offset
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(1 / (1 + np.exp(-np.clip(margin, -30, 30))))], [id_col, "held_out", "score"])
 
     kind = docs.schema[id_col].dataType.simpleString()
