@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fencepost.session import work_path
@@ -51,3 +51,8 @@ def held_out(id_col: str, parts: int, part: int = 2) -> Column:
 def tokenizer_file(name: str) -> str:
     """A tokenizer file in the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def small_batches(spark: SparkSession, rows: int = 2000) -> None:
+    """Hand whole texts to Python in smaller batches than the default, which is made for short rows."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fencepost.llm.texts import held_out, utf8
+from fencepost.llm.texts import held_out, small_batches, utf8
 from fencepost.sources.tables import table
 
 #: Labelled rows that the model is fitted on, at most; taken in the order of a hash of their ids.
@@ -229,5 +229,6 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
 
 def document_toxicity(spark: SparkSession, folder: str, threshold: float = 0.3) -> DataFrame:
     """Every document's probability of being toxic, and the verdict at ``threshold``."""
+    small_batches(spark)
     scored = toxicity_scores(table(spark, folder, "documents"), table(spark, folder, "labels"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
