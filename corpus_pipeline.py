@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fencepost.llm import decontamination, packing, quality_rules, simhash, surrogates
-from fencepost.llm.texts import tokenizer_file, written
+from fencepost.llm.texts import small_batches, tokenizer_file, written
 from fencepost.sources.tables import table
 
 
 def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that fail the quality rules, by themselves or with their host."""
+    small_batches(spark)  # for all stages that follow
     return quality_rules.keep_good(docs)
 
 
