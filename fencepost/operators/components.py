@@ -16,10 +16,8 @@ from pyspark.sql import functions as F
 
 from fencepost.session import checkpoint_root
 
-MAX_ROUNDS = 200
 
-
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each vertex with the smallest vertex id of its component.
 
     ``vertices`` has ``id``; ``edges`` has ``src`` and ``dst`` (either
@@ -30,7 +28,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = vertices.select("id", F.col("id").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    while True:
         # Smallest label over the closed neighbourhood.
         offered = both.join(labels.withColumnRenamed("id", "src"), "src").select(
             F.col("dst").alias("id"), F.col("label").alias("offer")
@@ -45,4 +43,3 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         labels = new
         if changed == 0:
             return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")

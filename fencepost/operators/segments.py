@@ -36,7 +36,6 @@ SMALL_NODE_REGISTRATIONS = 64
 DAY_MICROS = 86_400_000_000
 # An open end, as a time after every real one.
 OPEN_END = (1 << 62)
-MAX_ROUNDS = 128
 
 
 def _settle(df: DataFrame) -> DataFrame:
@@ -52,7 +51,7 @@ def previous_outliving(regs: DataFrame) -> DataFrame:
     """
     cur = regs.select("node_id", "idx", "end", F.when(F.col("idx") > 1, F.col("idx") - 1).alias("nxt"))
     cur = _settle(cur)
-    for _ in range(MAX_ROUNDS):
+    while True:
         look = cur.select("node_id", F.col("idx").alias("nxt"), F.col("end").alias("n_end"), F.col("nxt").alias("n_nxt"))
         joined = cur.join(look, ["node_id", "nxt"], "left")
         moving = F.col("nxt").isNotNull() & (F.col("n_end") <= F.col("end"))
@@ -62,7 +61,6 @@ def previous_outliving(regs: DataFrame) -> DataFrame:
         cur = step.drop("moved")
         if step.where("moved").limit(1).count() == 0:
             return cur
-    raise RuntimeError("pointer jumping did not settle")
 
 
 def lifting_levels(chain: DataFrame) -> list[DataFrame]:
@@ -70,7 +68,7 @@ def lifting_levels(chain: DataFrame) -> list[DataFrame]:
     ends = chain.select("node_id", F.col("idx").alias("up"), F.col("end").alias("up_end"))
     level = _settle(chain.select("node_id", "idx", F.col("nxt").alias("up")).join(ends, ["node_id", "up"], "left"))
     levels = [level]
-    for _ in range(MAX_ROUNDS):
+    while True:
         if level.where(F.col("up").isNotNull()).limit(1).count() == 0:
             return levels
         hop = level.select("node_id", F.col("idx").alias("up"), F.col("up").alias("up2"), F.col("up_end").alias("up2_end"))
@@ -80,7 +78,6 @@ def lifting_levels(chain: DataFrame) -> list[DataFrame]:
             )
         )
         levels.append(level)
-    raise RuntimeError("chain lifting did not settle")
 
 
 def position_segments(

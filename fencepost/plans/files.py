@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fencepost.functions.records import encode_value, message_value
 from fencepost.sources.files import (
+    EXACT_TEXT,
     READING_SCHEMA,
     read_csv,
     read_csv_inferred,
@@ -46,11 +47,13 @@ def extract_first_rows(
 
     A prefix, not a sample: a top-n sort in which every task keeps only its
     own first n rows before the merge.  The extract is read back and counted.
+    Source and extract mark missing values (``EXACT_TEXT``), so empty text stays
+    empty text.
     """
-    rows = read_csv(spark, source, READING_SCHEMA)
+    rows = read_csv(spark, source, READING_SCHEMA, **EXACT_TEXT)
     first = rows.orderBy(*[F.col(c).asc_nulls_first() for c in order]).limit(n)
-    write_csv(first.coalesce(1), target)
-    extract = read_csv(spark, target, READING_SCHEMA)
+    write_csv(first.coalesce(1), target, **EXACT_TEXT)
+    extract = read_csv(spark, target, READING_SCHEMA, **EXACT_TEXT)
     return extract, extract.count()
 
 

@@ -10,6 +10,7 @@ same columns: topic, partition, offset, msg_ts, value (text).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -49,15 +50,16 @@ def read_topic(spark: SparkSession, source: str, fmt: str = "parquet", **options
 
 
 def follow_topic(
-    spark: SparkSession, source: str, fmt: str = "parquet", starting: str = "earliest", **options
+    spark: SparkSession, source: str, fmt: str = "parquet", starting: str = "earliest", checkpoint: str | None = None, **options
 ) -> DataFrame:
     """The topic as an unbounded stream.
 
     ``starting="earliest"`` reads from the start on the first run; after that
     the query's checkpoint decides where to resume.  ``starting="latest"``
     follows only messages that arrive after the first start: Kafka does this
-    itself; for a captured folder the offsets present at start are read once
-    (one row per partition) and only later offsets pass.
+    itself; for a captured folder the offsets present at the first start are
+    saved beside ``checkpoint`` (one row per partition) and only later offsets
+    pass, also those that arrive while the query is stopped.
     """
     if fmt == "kafka":
         reader = spark.readStream.format("kafka").option("startingOffsets", starting).options(**options)
@@ -65,16 +67,26 @@ def follow_topic(
     stream = spark.readStream.schema(CAPTURE_SCHEMA).format(fmt).options(**options).load(source)
     stream = stream.select(*MESSAGE_COLUMNS)
     if starting == "latest":
-        present = spark.read.schema(CAPTURE_SCHEMA).format(fmt).options(**options).load(source)
-        ends = present.groupBy("topic", "partition").agg(F.max("offset").alias("_start_end"))
-        # One row per topic partition, fixed at start: small enough to hold and broadcast.
-        ends = spark.createDataFrame(ends.collect(), "topic string, partition int, _start_end bigint")
+        if checkpoint is None:
+            raise ValueError('starting="latest" on a captured folder needs the checkpoint that keeps its start')
+        ends = _start_offsets(spark, source, fmt, f"{checkpoint.rstrip('/')}-start", options)
         stream = stream.join(F.broadcast(ends), ["topic", "partition"], "left").where(
             F.col("_start_end").isNull() | (F.col("offset") > F.col("_start_end"))
         ).drop("_start_end")
     return stream
 
 
+def _start_offsets(spark: SparkSession, source: str, fmt: str, saved: str, options: dict) -> DataFrame:
+    # The last offset of each partition when the query first started: one row per topic partition.
+    schema = "topic string, partition int, _start_end bigint"
+    try:
+        return spark.read.schema(schema).parquet(saved)
+    except AnalysisException:
+        present = spark.read.schema(CAPTURE_SCHEMA).format(fmt).options(**options).load(source)
+        present.groupBy("topic", "partition").agg(F.max("offset").alias("_start_end")).write.parquet(saved)
+        return spark.read.schema(schema).parquet(saved)
+
+
 def message_frame(value: Column, key: Column | None = None, headers: dict[str, Column] | None = None) -> list[Column]:
     """Columns of an outgoing message: value text, optional key and headers."""
     cols = [value.cast("string").alias("value")]

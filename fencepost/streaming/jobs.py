@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -35,6 +35,14 @@ def run_until_caught_up(writer: DataStreamWriter) -> StreamingQuery:
     return q
 
 
+def _messages_once(
+    spark: SparkSession, source: str, fmt: str, options: dict | None, starting: str = "earliest", checkpoint: str | None = None
+) -> DataFrame:
+    # A live topic delivers each offset once per query; a captured folder may hold a message twice.
+    messages = follow_topic(spark, source, fmt, starting, checkpoint, **(options or {}))
+    return messages if fmt == "kafka" else stream_distinct_messages(messages)
+
+
 def decoded_stream(messages: DataFrame) -> DataFrame:
     """Well-formed streamed messages as node records (malformed ones set aside)."""
     return decode(messages, keep=EVENT_KEEP)
@@ -137,7 +145,7 @@ def decode_with_quarantine_jobs(
     source_options: dict | None = None,
 ) -> list[DataStreamWriter]:
     """Two queries over one topic: decoded records to one table, malformed messages to another."""
-    messages = stream_distinct_messages(follow_topic(spark, source, fmt_in, "earliest", **(source_options or {})))
+    messages = _messages_once(spark, source, fmt_in, source_options)
     good = decoded_stream(messages).drop("topic")
     bad = quarantine(messages, keep=["partition", "offset", "msg_ts"])
     return [
@@ -151,7 +159,7 @@ def copy_topic_job(
     source_options: dict | None = None,
 ) -> DataStreamWriter:
     """Copy a topic into a table, each message once, resumable from its checkpoint."""
-    messages = stream_distinct_messages(follow_topic(spark, source, fmt_in, starting, **(source_options or {})))
+    messages = _messages_once(spark, source, fmt_in, source_options, starting, checkpoint)
     return messages.writeStream.format("parquet").option("path", table).option("checkpointLocation", checkpoint)
 
 
@@ -166,7 +174,7 @@ def hourly_fence_counts_job(
     small result table with the complete state (an idempotent overwrite).
     ``hourly_counts`` turns that table into events and distinct nodes per hour.
     """
-    messages = stream_distinct_messages(follow_topic(spark, source, fmt_in, "earliest", **(source_options or {})))
+    messages = _messages_once(spark, source, fmt_in, source_options)
     inside = decoded_stream(messages).where(inside_fence(fence))
     counts = inside.groupBy(F.window("msg_ts", "1 hour").alias("w"), "node_id").agg(F.count(F.lit(1)).alias("events"))
 
@@ -218,7 +226,7 @@ def node_status_job(
     is written under the batch id, so a replayed batch rewrites the same
     version instead of counting twice.
     """
-    messages = stream_distinct_messages(follow_topic(spark, source, fmt_in, "earliest", **(source_options or {})))
+    messages = _messages_once(spark, source, fmt_in, source_options)
     events = decoded_stream(messages).where(F.col("node_id").isNotNull())
     last = F.max_by(F.struct("partition", "offset", "msg_ts", "lat", "lon"), F.struct("partition", "offset"))
     status = events.groupBy("node_id").agg(last.alias("last"), F.count(F.lit(1)).alias("messages")).select(
@@ -272,7 +280,7 @@ def numbered_messages_job(
     per batch, not the messages.  With ``echo`` each value and the running
     count are also printed to the console.
     """
-    messages = stream_distinct_messages(follow_topic(spark, source, fmt_in, "earliest", **(source_options or {})))
+    messages = _messages_once(spark, source, fmt_in, source_options)
     totals = f"{table}/_totals"
 
     def number(batch: DataFrame, batch_id: int) -> None:
@@ -309,7 +317,7 @@ def running_count_job(
     micro-batch appends (batch_id, messages) to the report table, written
     under its batch id so replays do not repeat it.  Totals never decrease.
     """
-    messages = stream_distinct_messages(follow_topic(spark, source, fmt_in, "earliest", **(source_options or {})))
+    messages = _messages_once(spark, source, fmt_in, source_options)
     total = messages.groupBy().agg(F.count(F.lit(1)).alias("messages"))
 
     def report(batch: DataFrame, batch_id: int) -> None:
@@ -318,17 +326,17 @@ def running_count_job(
     return total.writeStream.outputMode("complete").foreachBatch(report).option("checkpointLocation", checkpoint)
 
 
-def echo_job(spark: SparkSession, source: str, checkpoint: str, fmt_in: str = "parquet", rows_per_batch: int = 1 << 20,
-             source_options: dict | None = None) -> DataStreamWriter:
-    """Print every message value of a topic to the console, untruncated."""
-    messages = stream_distinct_messages(follow_topic(spark, source, fmt_in, "earliest", **(source_options or {})))
-    return (
-        messages.select("partition", "offset", "value")
-        .writeStream.format("console")
-        .option("truncate", "false")
-        .option("numRows", str(rows_per_batch))
-        .option("checkpointLocation", checkpoint)
-    )
+def print_value(row: Row) -> None:
+    """One message value on its own line, unchanged."""
+    print(row["value"], flush=True)
+
+
+def echo_job(
+    spark: SparkSession, source: str, checkpoint: str, fmt_in: str = "parquet", source_options: dict | None = None
+) -> DataStreamWriter:
+    """Print every message value of a topic, untruncated, to the console of the task that reads it."""
+    messages = _messages_once(spark, source, fmt_in, source_options)
+    return messages.select("value").writeStream.foreach(print_value).option("checkpointLocation", checkpoint)
 
 
 def archive_ingest_job(

@@ -107,10 +107,11 @@ def stream_predecessors(
 
 
 def stream_distinct_messages(sdf: DataFrame) -> DataFrame:
-    """Streamed messages with stored copies and replays removed.
+    """Streamed messages of a captured folder, each (topic, partition, offset) once.
 
-    State is one offset per topic partition (the highest seen), not one entry
-    per message, because each partition arrives in offset order.
+    Files of a capture may arrive in any order, so a message is dropped only
+    if its own key was seen before, never for a low offset.  The state is one
+    key per message; a live topic delivers each offset once per query and
+    needs no such step.
     """
-    seq = stream_predecessors(sdf, ["topic", "partition"], ["offset"], [])
-    return seq.drop("n_prev", "has_prev")
+    return sdf.dropDuplicates(["topic", "partition", "offset"])

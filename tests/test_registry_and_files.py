@@ -16,7 +16,7 @@ from fencepost.functions.records import NODE_FIELDS
 from fencepost.operators.components import connected_components
 from fencepost.operators.registry import locate_readings
 from fencepost.plans import files, messages, readings, registry
-from fencepost.sources.files import READING_SCHEMA, write_csv
+from fencepost.sources.files import EXACT_TEXT, READING_SCHEMA, write_csv
 
 NODE_DDL = ", ".join(f"{f} {'double' if f in ('lat', 'lon') else 'string'}" for f in NODE_FIELDS)
 
@@ -147,7 +147,7 @@ def test_inferred_csv_and_json_archives(spark, small, scratch):
 def test_extract_is_the_ordered_prefix(spark, small, scratch):
     src = spark.read.parquet(f"{small}/sensor_readings.parquet")
     path = os.path.join(scratch, "csv")
-    write_csv(src.coalesce(1), path)
+    write_csv(src.coalesce(1), path, **EXACT_TEXT)
     order = ["source_file", "reading_ts", "node_id", "subsystem", "sensor", "parameter", "value_raw", "value_hrf"]
     extract, count = files.extract_first_rows(spark, path, os.path.join(scratch, "extract"), order, 100)
     assert count == 100
