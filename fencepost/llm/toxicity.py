@@ -37,6 +37,8 @@ LEAST = 0.55
 REMEMBERED = 250_000
 #: Texts described, and new words compared, at once.
 TEXTS_AT_ONCE, WORDS_AT_ONCE = 500, 20_000
+#: Landmarks that share an upper bound.
+GROUPED = 8
 EDGE, SYMBOLS = 31, 32
 GAPS = [(a, b) for a in range(1, SKIPPED + 2) for b in range(1, SKIPPED + 2)]
 
@@ -82,7 +84,9 @@ class Landmarks:
         for word, triple, weight in triples(words):
             np.add.at(self.weights, (triple, word), weight)
         self.weights /= norms(words)
-        self.most = self.weights.max(axis=1) if words else np.zeros(SYMBOLS**3)
+        # The largest weight of each triple among groups of neighbouring landmarks; sorted words make similar ones meet.
+        first = np.arange(0, max(1, len(words)), GROUPED)
+        self.most = np.maximum.reduceat(self.weights, first, axis=1) if words else np.zeros((SYMBOLS**3, 1), np.float32)
         self.close: dict[bytes, np.ndarray | None] = {}
 
     def similarities(self, words: list[str]) -> np.ndarray:
@@ -98,11 +102,13 @@ class Landmarks:
         """Compare words not met before; a cheap upper bound rules most of them out."""
         self.close.update(dict.fromkeys(new))
         words = [w.decode("utf-8", "replace").replace("\0", "") for w in new]
-        bound, norm = np.zeros(len(words)), np.zeros(len(words))
+        bound, norm = np.zeros((len(words), self.most.shape[1]), np.float32), np.zeros(len(words))
         for word, triple, weight in triples(words):
-            bound += weight * np.bincount(word, self.most[triple], minlength=len(words))
+            if len(word):
+                first = np.flatnonzero(np.diff(word, prepend=-1))
+                bound[word[first]] += weight * np.add.reduceat(self.most[triple], first, axis=0)
             norm += weight**2 * np.bincount(word, minlength=len(words))
-        near = np.flatnonzero(bound >= LEAST * np.sqrt(norm) + 1e-9)
+        near = np.flatnonzero(bound.max(axis=1) >= LEAST * np.sqrt(norm) + 1e-9)
         for k in range(0, len(near), 1000):
             part = near[k : k + 1000]
             rows = self.similarities([words[i] for i in part])
@@ -183,7 +189,7 @@ def fitted(labelled: DataFrame, n_landmarks: int = LANDMARKS) -> tuple[tuple[str
 
     Without any labelled toxic row, every text scores near zero.
     """
-    words = tuple(chosen_landmarks(labelled, n_landmarks))
+    words = tuple(sorted(chosen_landmarks(labelled, n_landmarks)))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
