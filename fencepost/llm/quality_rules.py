@@ -44,12 +44,12 @@ def repeated_window_words(words: Column, width: int = WINDOW) -> Column:
         ranked = F.array_sort(F.transform(found, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
 
         def starts(r: Column) -> Column:
-            same = lambda x, j: (F.get(r, j)["h"] == x["h"])
+            same = lambda x, j: (F.get(r, j)["h"] == x["h"])
             twice = F.filter(r, lambda x, j: F.coalesce(same(x, j + 1), F.lit(False)) | ((j > 0) & F.coalesce(same(x, F.greatest(j - 1, F.lit(0))), F.lit(False))))
             return F.array_sort(F.transform(twice, lambda x: x["i"]))
 
         zero = F.struct(F.lit(0).alias("n"), F.lit(0).alias("end"))
-        step = lambda a, i: F.struct((a["n"] + i + width - F.greatest(a["end"], i)).alias("n"), (i + width).alias("end"))
+        step = lambda a, i: F.struct((a["n"] + i + width - F.greatest(a["end"], i)).alias("n"), (i + width).alias("end"))
         return _let(ranked, lambda r: F.aggregate(starts(r), zero, step)["n"])
 
     counted = _let(

@@ -144,11 +144,11 @@ def linked_fingerprints(fps: DataFrame, radius: int = 3) -> DataFrame:
             keys, of, task = keys[order], of[order], task[order]
             cuts = np.flatnonzero(np.diff(task)) + 1
             first = np.concatenate([[0], cuts]) if len(task) else cuts
-            pack = lambda a: pa.array([x.tobytes() for x in np.split(a, cuts)] if len(a) else [], pa.binary())
+            pack = lambda a: pa.array([x.tobytes() for x in np.split(a, cuts)] if len(a) else [], pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(task[first].astype(np.int32)), pack(keys), pack(of)], ["task", "keys", "fps"])
 
     def compare(group: pa.Table) -> pa.Table:
-        joined = lambda c: np.concatenate([np.frombuffer(v.as_py(), np.uint64) for v in group.column(c)])
+        joined = lambda c: np.concatenate([np.frombuffer(v.as_py(), np.uint64) for v in group.column(c)])
         a, b = colliding(joined("keys"), joined("fps"), radius)
         return pa.table({"src": a.view(np.int64), "dst": b.view(np.int64)})
 

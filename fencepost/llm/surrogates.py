@@ -39,7 +39,7 @@ CLASSES = (
     "àáâäèéêëìíîïòóôöùúûü", "ÀÁÂÄÈÉÊËÌÍÎÏÒÓÔÖÙÚÛÜ", "çñ", "ÇÑ",
     "αεηιουω", "βγδζθκλμνξπρστφχψ", "ΑΕΗΙΟΥΩ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ",
     "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "АЕИОУЫЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ",
-)  # fmt: off
+)
 CLASS_OF = {c: letters for letters in CLASSES for c in letters}
 HEX = ("0123456789abcdef", "0123456789ABCDEF")
 ROUNDS = 6
@@ -112,7 +112,7 @@ def number(value: str, key: bytes) -> str:
     if len(digits) < 13:
         return reshaped(value, key, "phone")
     last = digits[-1]
-    plain = lambda s: "".join(c for c in s if c.isdigit())
+    plain = lambda s: "".join(c for c in s if c.isdigit())
     body = reshaped(value[:last], key, "card" + value[last + 1 :])
     beyond = int(value[last]) - check_digit(plain(value[:last]))
     return f"{body}{(check_digit(plain(body)) + beyond) % 10}{value[last + 1 :]}"

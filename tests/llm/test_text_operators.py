@@ -19,7 +19,7 @@ SCHEMA = "doc_id long, text string, source string, _kept string"
 def made_up_texts() -> list[str | None]:
     chance = random.Random(7)
     words = ["".join(chance.choice("abcdeé") for _ in range(chance.randint(1, 8))) for _ in range(300)]
-    prose = lambda n: " ".join(chance.choice(words) for _ in range(n))
+    prose = lambda n: " ".join(chance.choice(words) for _ in range(n))
     shared = prose(60)
     texts = [prose(80) for _ in range(12)] + [f"{prose(20)} {shared}\n{prose(15)}" for _ in range(6)]
     return [*texts, texts[0], texts[0] + " end", None, "", " \n ", "a" * 400, prose(40) * 3, "one"]

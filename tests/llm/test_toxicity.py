@@ -16,7 +16,7 @@ def test_kernel_tolerates_inserted_letters_and_gaps():
 
 def test_held_out_texts_are_told_apart(spark):
     chance = random.Random(3)
-    word = lambda: "".join(chance.choice("abcdefghij") for _ in range(chance.randint(2, 7)))
+    word = lambda: "".join(chance.choice("abcdefghij") for _ in range(chance.randint(2, 7)))
     rows = []
     for i in range(400):
         words = [word() for _ in range(30)]
