@@ -435,6 +435,22 @@ def messages_per_node_hourly(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def node_uptime_daily(spark: SparkSession, tables: str) -> DataFrame:
+    """Per node and UTC day, the share of the day's 24 hours with a decoded message; silent days count 0.
+
+    Days are those on which any node has a message.  Copies and redeliveries
+    within an hour change nothing, so only distinct hours are shuffled.
+    """
+    ev = decoded_events(spark, tables).where(F.col("node_id").isNotNull() & F.col("msg_ts").isNotNull())
+    hours = ev.select("node_id", F.date_trunc("hour", "msg_ts").alias("hour")).distinct()
+    active = hours.groupBy("node_id", F.to_date("hour").alias("day")).agg(F.count(F.lit(1)).cast("int").alias("hours"))
+    # One date for each day of the capture, as a scalar subquery.
+    days = active.select(F.collect_set("day")).scalar()
+    each = active.select("node_id").distinct().select("node_id", F.explode(days).alias("day"))
+    found = each.join(active, ["node_id", "day"], "left").withColumn("hours", F.coalesce("hours", F.lit(0)))
+    return found.select("node_id", "day", "hours", (F.col("hours") / 24).alias("uptime"))
+
+
 def approx_top_nodes(spark: SparkSession, tables: str, min_share: float = TOP_SHARE) -> DataFrame:
     """Nodes sending at least ``min_share`` of decoded messages, with their share.
 

@@ -327,6 +327,17 @@ SELECT node_id, date_trunc('hour', msg_ts) AS hour, count(*) AS messages
 FROM events WHERE node_id IS NOT NULL GROUP BY ALL
 """
 
+NODE_UPTIME_DAILY_SQL = f"""
+WITH {DECODED_EVENTS_CTE},
+active AS (
+  SELECT node_id, CAST(msg_ts AS DATE) AS day, count(DISTINCT hour(msg_ts)) AS hours
+  FROM events WHERE node_id IS NOT NULL AND msg_ts IS NOT NULL GROUP BY ALL
+),
+grid AS (SELECT * FROM (SELECT DISTINCT node_id FROM active), (SELECT DISTINCT day FROM active))
+SELECT node_id, day, CAST(coalesce(hours, 0) AS INTEGER) AS hours, coalesce(hours, 0) / 24 AS uptime
+FROM grid LEFT JOIN active USING (node_id, day)
+"""
+
 NODE_POSITION_JUMPS_SQL = f"""
 WITH {DECODED_EVENTS_CTE},
 seq AS (

@@ -14,6 +14,7 @@ from fencepost.operators.registry import (
     merge_registry,
     neighbour_counts,
     positions,
+    registry_time,
 )
 from fencepost.operators.spatial import footprint_links
 from fencepost.session import work_path
@@ -63,6 +64,29 @@ def colocated_nodes(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def registry_history_conflicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Pairs of registrations of one node that are in force at a common time, with that interval.
+
+    The later start wins over the interval.  Registrations that never hold
+    (no readable start, or an end not after it) are left out, stored copies
+    count once, and intervals that only touch do not overlap.
+    """
+    start, end = (registry_time(c) for c in ("start_timestamp", "end_timestamp"))
+    regs = sensor_nodes(spark, tables).select("node_id", F.col("start_timestamp").alias("text"), start.alias("s"), end.alias("e"))
+    regs = regs.where("s is not null and (e is null or e > s)").distinct()
+    # Registrations that start together are told apart by their end, an open one last.
+    order = F.struct("s", F.col("e").isNull().alias("open"), "e", "text")
+    earlier, later = (regs.select("node_id", order.alias(side)) for side in ("a", "b"))
+    meet = (F.col("a") < F.col("b")) & (F.col("a.open") | (F.col("a.e") > F.col("b.s")))
+    return earlier.join(later, "node_id").where(meet).select(
+        "node_id",
+        F.col("a.text").alias("earlier_start"),
+        F.col("b.text").alias("later_start"),
+        F.col("b.s").alias("overlap_start"),
+        F.least("a.e", "b.e").alias("overlap_end"),
+    )
+
+
 def node_footprint_neighbours(spark: SparkSession, tables: str, diameter_m: float = NEIGHBOUR_DIAMETER_M) -> DataFrame:
     """Per located current node, the number of other nodes whose footprints intersect its own."""
     return neighbour_counts(current_registry(spark, tables), diameter_m)

@@ -68,3 +68,17 @@ SELECT {_NINE}, 'message' AS source FROM last
 UNION ALL
 SELECT {_NINE}, 'registry' AS source FROM current WHERE node_id NOT IN (SELECT node_id FROM last)
 """
+
+REGISTRY_HISTORY_CONFLICTS_SQL = """
+WITH regs AS (
+  SELECT DISTINCT node_id, start_timestamp AS text, try_strptime(start_timestamp, '%Y/%m/%d %H:%M:%S') AS s,
+         try_strptime(end_timestamp, '%Y/%m/%d %H:%M:%S') AS e
+  FROM sensor_nodes
+),
+held AS (
+  SELECT *, row_number() OVER (PARTITION BY node_id ORDER BY s, e NULLS LAST, text) AS k
+  FROM regs WHERE s IS NOT NULL AND (e IS NULL OR e > s)
+)
+SELECT a.node_id, a.text AS earlier_start, b.text AS later_start, b.s AS overlap_start, least(a.e, b.e) AS overlap_end
+FROM held a JOIN held b ON a.node_id = b.node_id AND a.k < b.k AND (a.e IS NULL OR a.e > b.s)
+"""

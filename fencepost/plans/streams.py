@@ -31,6 +31,7 @@ from fencepost.streaming.jobs import (
     node_status_job,
     numbered_messages_job,
     pattern_lines_job,
+    quarantine_job,
     run_until_caught_up,
     running_count_job,
     stream_pattern_next,
@@ -107,14 +108,18 @@ def _lines(
     spark: SparkSession, tables: str, name: str, pattern,
     source: str | None = None, work: str | None = None, source_options: dict | None = None,
 ) -> DataFrame:
+    # Malformed messages go to a quarantine table beside the sink topic.
     work = work or work_path(spark, name)
+    source = source or topic_capture(tables)
     for _ in range(2):
         run_until_caught_up(
             pattern_lines_job(
-                spark, source or topic_capture(tables), f"{work}/sink_topic", f"{work}/checkpoint", pattern,
-                source_options=source_options,
+                spark, source, f"{work}/sink_topic", f"{work}/checkpoint", pattern, source_options=source_options
             )
         )
+    run_until_caught_up(
+        quarantine_job(spark, source, f"{work}/quarantine", f"{work}/quarantine-checkpoint", source_options=source_options)
+    )
     return spark.read.parquet(f"{work}/sink_topic").select("partition", "offset", "line")
 
 

@@ -135,6 +135,19 @@ def pattern_lines_job(
     return topic_sink(lines, sink, checkpoint, fmt_out, **(sink_options or {}))
 
 
+def quarantine_job(
+    spark: SparkSession,
+    source: str,
+    quarantined: str,
+    checkpoint: str,
+    fmt_in: str = "parquet",
+    source_options: dict | None = None,
+) -> DataStreamWriter:
+    """Malformed messages of a topic, unchanged and with the rule they break, into a table."""
+    bad = quarantine(_messages_once(spark, source, fmt_in, source_options), keep=["partition", "offset", "msg_ts"])
+    return bad.writeStream.format("parquet").option("path", quarantined).option("checkpointLocation", checkpoint)
+
+
 def decode_with_quarantine_jobs(
     spark: SparkSession,
     source: str,
@@ -147,10 +160,9 @@ def decode_with_quarantine_jobs(
     """Two queries over one topic: decoded records to one table, malformed messages to another."""
     messages = _messages_once(spark, source, fmt_in, source_options)
     good = decoded_stream(messages).drop("topic")
-    bad = quarantine(messages, keep=["partition", "offset", "msg_ts"])
     return [
         good.writeStream.format("parquet").option("path", records).option("checkpointLocation", f"{checkpoint}/records"),
-        bad.writeStream.format("parquet").option("path", quarantined).option("checkpointLocation", f"{checkpoint}/quarantine"),
+        quarantine_job(spark, source, quarantined, f"{checkpoint}/quarantine", fmt_in, source_options),
     ]
 
 

@@ -4,7 +4,12 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from fencepost.__main__ import jobs, main
+from fencepost.plans import messages
+from fencepost.plans.streams import topic_capture
+from fencepost.sources.files import write_csv
 
 
 def test_every_plan_job_is_listed():
@@ -19,3 +24,28 @@ def test_run_writes_the_result(spark, small, scratch):
     written = spark.read.parquet(out)
     assert written.columns[:2] == ["partition", "offset"]
     assert written.count() == spark.read.parquet(out).count() > 0
+
+
+def test_follow_writes_the_lines_of_the_batch_job_and_sets_malformed_messages_aside(spark, small, scratch):
+    lines, bad = os.path.join(scratch, "lines"), os.path.join(scratch, "bad")
+    topic = topic_capture(small)
+    command = ["follow", "--source", topic, "--sink", lines, "--quarantine", bad, "--checkpoint", os.path.join(scratch, "state"), "--once"]
+    assert main(command) == 0
+    assert main(command) == 0  # resumes and adds nothing
+    key = ["partition", "offset"]
+    expected = messages.geofence_next_batch(spark, small).select(*key)
+    assert sorted(spark.read.parquet(lines).select(*key).collect()) == sorted(expected.collect())
+    assert sorted(spark.read.parquet(bad).select(*key).collect()) == sorted(messages.malformed_messages(spark, small).select(*key).collect())
+
+
+def test_publish_writes_one_message_for_each_row(spark, small, scratch):
+    nodes, topic = os.path.join(scratch, "nodes"), os.path.join(scratch, "topic")
+    table = spark.read.parquet(os.path.join(small, "sensor_nodes.parquet"))
+    write_csv(table, nodes)
+    assert main(["publish", "--csv", nodes, "--sink", topic]) == 0
+    assert spark.read.parquet(topic).count() == table.count()
+
+
+def test_kafka_needs_its_brokers():
+    with pytest.raises(SystemExit):
+        main(["publish", "--csv", "nodes.csv", "--sink", "nodes", "--format", "kafka"])

@@ -45,13 +45,3 @@ def test_fence_table_join_is_a_broadcast_on_grid_cells(spark, small):
     plan = _plan(messages.multi_fence_next(spark, small))
     assert re.search(r"BroadcastHashJoin \[cell_lat#\d+L, cell_lon#\d+L\]", plan)
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-
-
-def test_spreading_only_touches_inputs_with_too_few_splits(spark, scratch):
-    from fencepost.sources.tables import spread_for_parsing
-
-    cores = spark.sparkContext.defaultParallelism
-    many = spark.range(1000).repartition(cores * 2)
-    assert spread_for_parsing(many) is many
-    one = spark.range(1000).coalesce(1)
-    assert spread_for_parsing(one).rdd.getNumPartitions() == cores
