@@ -20,7 +20,6 @@ from fencepost.session import work_path
 from fencepost.streaming.jobs import (
     copy_topic_job,
     decode_with_quarantine_jobs,
-    decoded_stream,
     echo_job,
     footprint_hits_stream,
     footprint_prev_stream,
@@ -37,7 +36,8 @@ from fencepost.streaming.jobs import (
     stream_pattern_next,
     watermarked_fence_counts_job,
 )
-from fencepost.sources.topic import follow_topic, topic_sink
+from fencepost.sources.topic import follow_topic
+from fencepost.streaming.state import pattern_job
 
 
 def topic_capture(tables: str) -> str:
@@ -54,22 +54,21 @@ def _pattern_table(
     # and adds only what arrived in between.
     for _ in range(2):
         messages = follow_topic(spark, source or topic_capture(tables), **(source_options or {}))
-        matched = pattern(decoded_stream(messages))
-        run_until_caught_up(topic_sink(matched.select(*columns), f"{work}/out", f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/out")
+        run_until_caught_up(pattern_job(messages, pattern, columns, f"{work}/out", f"{work}/checkpoint"))
+    return spark.read.parquet(f"{work}/out").drop("batch")
 
 
 def stream_geofence_next(spark: SparkSession, tables: str, **where) -> DataFrame:
     """The live pattern on the stream: per partition, in-fence events after another event."""
     return _pattern_table(
-        spark, tables, "stream_geofence_next", geofence_next_stream, ["partition", "offset", *NODE_FIELDS], **where
+        spark, tables, "stream_geofence_next", geofence_next_stream(), ["partition", "offset", *NODE_FIELDS], **where
     )
 
 
 def stream_geofence_next_by_node(spark: SparkSession, tables: str, **where) -> DataFrame:
     """The live pattern per node on the stream (state: each node's last event)."""
     return _pattern_table(
-        spark, tables, "stream_geofence_next_by_node", lambda ev: geofence_next_stream(ev, by="node"),
+        spark, tables, "stream_geofence_next_by_node", geofence_next_stream(by="node"),
         ["partition", "offset", "node_id", "lat", "lon"], **where,
     )
 
@@ -77,8 +76,8 @@ def stream_geofence_next_by_node(spark: SparkSession, tables: str, **where) -> D
 def stream_footprint_intersect_prev(spark: SparkSession, tables: str, **where) -> DataFrame:
     """The footprint-overlap pattern on the stream, matching across micro-batches."""
     return _pattern_table(
-        spark, tables, "stream_footprint_intersect_prev", footprint_prev_stream,
-        ["partition", "offset", "prev_offset", "node_id", "lat", "lon"], **where,
+        spark, tables, "stream_footprint_intersect_prev", footprint_prev_stream(),
+        ["partition", "offset", F.col("prev1.offset").alias("prev_offset"), "node_id", "lat", "lon"], **where,
     )
 
 
@@ -86,7 +85,7 @@ def stream_footprint_intersect_any_2_of_3(spark: SparkSession, tables: str, **wh
     """On the stream: events whose footprint intersects at least two of the three events before them."""
     return _pattern_table(
         spark, tables, "stream_footprint_intersect_any_2_of_3",
-        lambda ev: footprint_hits_stream(ev, 3).where(F.col("hits") >= 2),
+        footprint_hits_stream(3, at_least=2),
         ["partition", "offset", "node_id", "lat", "lon", "hits"], **where,
     )
 
@@ -97,7 +96,7 @@ def stream_geofence_match_pairs(spark: SparkSession, tables: str, **where) -> Da
     cols = ("offset", "node_id", "lat", "lon")
     return _pattern_table(
         spark, tables, "stream_geofence_match_pairs",
-        lambda ev: stream_pattern_next(ev, stages, "partition", ["node_id", "lat", "lon"]),
+        stream_pattern_next(stages, "partition", ["node_id", "lat", "lon"]),
         [F.col("within.partition").alias("partition")]
         + [F.col(f"start.{c}").alias(f"start_{c}") for c in cols]
         + [F.col(f"within.{c}").alias(f"within_{c}") for c in cols], **where,
@@ -125,12 +124,12 @@ def _lines(
 
 def geofence_next_topic_job(spark: SparkSession, tables: str, **where) -> DataFrame:
     """The live job end to end: node topic in, rendered match lines out to a sink topic."""
-    return _lines(spark, tables, "geofence_next_topic_job", geofence_next_stream, **where)
+    return _lines(spark, tables, "geofence_next_topic_job", geofence_next_stream(), **where)
 
 
 def footprint_overlap_topic_job(spark: SparkSession, tables: str, **where) -> DataFrame:
     """The footprint-overlap job end to end, topic to topic."""
-    return _lines(spark, tables, "footprint_overlap_topic_job", footprint_prev_stream, **where)
+    return _lines(spark, tables, "footprint_overlap_topic_job", footprint_prev_stream(), **where)
 
 
 def stream_decode_with_quarantine(spark: SparkSession, tables: str) -> DataFrame:

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from fencepost.functions.records import cell_texts, message_value
@@ -125,20 +124,3 @@ def write_topic(df: DataFrame, target: str, fmt: str = "parquet", **options) ->
         df.select(*keep).write.format("kafka").option("topic", target).options(**options).save()
         return
     df.write.mode("append").format(fmt).options(**options).save(target)
-
-
-def topic_sink(
-    sdf: DataFrame, target: str, checkpoint: str, fmt: str = "parquet", **options
-) -> DataStreamWriter:
-    """A streaming writer into a topic, resumable from ``checkpoint``.
-
-    The Kafka sink is at-least-once (a line may repeat after a restart, none
-    is lost); the file sink is exactly-once through its commit log.
-    """
-    writer = sdf.writeStream.option("checkpointLocation", checkpoint).outputMode("append")
-    if fmt == "kafka":
-        keep = [c for c in ("key", "value", "headers") if c in sdf.columns]
-        return sdf.select(*keep).writeStream.option("checkpointLocation", checkpoint).format("kafka").option(
-            "topic", target
-        ).options(**options)
-    return writer.format(fmt).option("path", target).options(**options)

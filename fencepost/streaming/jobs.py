@@ -3,25 +3,26 @@
 Every job is a Structured Streaming query with a checkpoint folder, so it
 resumes after a stop exactly where it left off.  File and table sinks are
 exactly-once through Spark's commit log; the Kafka sink is at-least-once.
-The pattern conditions are the same Column expressions as in batch.
+The patterns run on the batch operators, micro-batch by micro-batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from fencepost.functions.geometry import FOOTPRINT_DIAMETER_M, LIVE_FENCE, Fence, circles_intersect, inside_fence
+from fencepost.functions.geometry import FOOTPRINT_DIAMETER_M, LIVE_FENCE, Fence, inside_fence
 from fencepost.functions.records import decode, quarantine, render_line
-from fencepost.operators.patterns import SEQUENCES, Condition, sequence_input
+from fencepost.operators.patterns import Condition, follows_another, footprint_hits, pattern_next
+from fencepost.operators.registry import locate_readings
 from fencepost.operators.sequence import running_position
 from fencepost.sources.files import READING_SCHEMA, TIMESTAMP_FORMAT
-from fencepost.sources.topic import follow_topic, topic_sink
-from fencepost.streaming.state import PREV, prev_col, stream_distinct_messages, stream_predecessors
+from fencepost.sources.topic import follow_topic
+from fencepost.streaming.state import NEW, StreamPattern, pattern_job, stream_distinct_messages
 
 EVENT_KEEP = ["topic", "partition", "offset", "msg_ts"]
 
@@ -48,68 +49,32 @@ def decoded_stream(messages: DataFrame) -> DataFrame:
     return decode(messages, keep=EVENT_KEEP)
 
 
-def geofence_next_stream(events: DataFrame, fence: Fence = LIVE_FENCE, by: str = "partition") -> DataFrame:
-    """Streamed events inside ``fence`` that follow an earlier event of their sequence."""
-    key, order = SEQUENCES[by]
-    seq = stream_predecessors(sequence_input(events, by), key, order, ["offset"])
-    return seq.where(F.col("has_prev") & inside_fence(fence))
+def geofence_next_stream(fence: Fence = LIVE_FENCE, by: str = "partition") -> StreamPattern:
+    """Events inside ``fence`` that follow an earlier event of their sequence."""
+    return StreamPattern(lambda events: follows_another(events, inside_fence(fence), by), by)
 
 
-def stream_pattern_next(
-    events: DataFrame, stages: Sequence[tuple[str, Condition]], by: str, fields: Sequence[str]
-) -> DataFrame:
-    """Matches of ``begin(s1).next(s2)...next(sL)`` on a stream: one row per match.
-
-    The streaming form of ``pattern_next``: each stage name becomes a struct
-    of ``fields`` (which must include every field the conditions read) of the
-    event at that position; the state of a sequence is its last L - 1 events,
-    so a match may span micro-batches.
-    """
-    if len(stages) < 2:
-        raise ValueError("a pattern needs at least two stages")
-    L = len(stages)
-    key, order = SEQUENCES[by]
-    fields = list(dict.fromkeys(["topic", "partition", "offset", *fields]))
-    seq = stream_predecessors(sequence_input(events, by), key, order, fields, k=L - 1)
-
-    def accessor(pos: int):
-        back = L - 1 - pos
-        return (lambda name: F.col(name)) if back == 0 else (lambda name: F.col(prev_col(back, name)))
-
-    cond = F.col("n_prev") >= L - 1
-    for pos, (_, condition) in enumerate(stages):
-        cond = cond & F.coalesce(condition(accessor(pos)), F.lit(False))
-    out = []
-    for pos, (name, _) in enumerate(stages):
-        back = L - 1 - pos
-        src = [F.col(f) if back == 0 else F.col(prev_col(back, f)) for f in fields]
-        out.append(F.struct(*[c.alias(f) for c, f in zip(src, fields)]).alias(name))
-    return seq.where(cond).select(*out)
+def stream_pattern_next(stages: Sequence[tuple[str, Condition]], by: str, fields: Sequence[str]) -> StreamPattern:
+    """``pattern_next`` on a stream; a match may span micro-batches."""
+    last = stages[-1][0]
+    return StreamPattern(
+        lambda events: pattern_next(events, stages, by, [*fields, NEW]).withColumn(NEW, F.col(f"{last}.{NEW}")), by, len(stages) - 1
+    )
 
 
 def footprint_hits_stream(
-    events: DataFrame, k: int, by: str = "partition", diameter_m: float = FOOTPRINT_DIAMETER_M
-) -> DataFrame:
-    """Streamed events with ``hits``: how many of the k events before them their footprint intersects.
+    k: int, at_least: int = 0, by: str = "partition", diameter_m: float = FOOTPRINT_DIAMETER_M
+) -> StreamPattern:
+    """Events whose footprint intersects ``at_least`` of the k events before them; adds ``hits``, their number.
 
-    Null ``hits`` while the sequence has fewer than k earlier events.
+    Events with fewer than k earlier ones never match.
     """
-    key, order = SEQUENCES[by]
-    seq = stream_predecessors(sequence_input(events, by), key, order, ["offset", "lat", "lon"], k=k)
-    total = None
-    for j in range(1, k + 1):
-        hit = circles_intersect("lat", "lon", F.col(prev_col(j, "lat")), F.col(prev_col(j, "lon")), diameter_m)
-        t = F.coalesce(hit, F.lit(False)).cast("int")
-        total = t if total is None else total + t
-    return seq.withColumn("hits", F.when(F.col("n_prev") >= k, total).cast("int"))
+    return StreamPattern(lambda events: footprint_hits(events, k, by, diameter_m).where(F.col("hits") >= at_least), by, k)
 
 
-def footprint_prev_stream(events: DataFrame, by: str = "partition", diameter_m: float = FOOTPRINT_DIAMETER_M) -> DataFrame:
-    """Streamed events whose footprint intersects that of the event before them; adds prev_offset."""
-    key, order = SEQUENCES[by]
-    seq = stream_predecessors(sequence_input(events, by), key, order, ["offset", "lat", "lon"])
-    hit = circles_intersect("lat", "lon", F.col(PREV + "lat"), F.col(PREV + "lon"), diameter_m)
-    return seq.where(F.col("has_prev") & F.coalesce(hit, F.lit(False))).withColumnRenamed(PREV + "offset", "prev_offset")
+def footprint_prev_stream(by: str = "partition", diameter_m: float = FOOTPRINT_DIAMETER_M) -> StreamPattern:
+    """Events whose footprint intersects that of the event before them; ``prev1`` holds that event's offset."""
+    return footprint_hits_stream(1, 1, by, diameter_m)
 
 
 def pattern_lines_job(
@@ -117,7 +82,7 @@ def pattern_lines_job(
     source: str,
     sink: str,
     checkpoint: str,
-    pattern: Callable[[DataFrame], DataFrame],
+    pattern: StreamPattern,
     fmt_in: str = "parquet",
     fmt_out: str = "parquet",
     source_options: dict | None = None,
@@ -130,9 +95,8 @@ def pattern_lines_job(
     ``run_until_caught_up``.
     """
     messages = follow_topic(spark, source, fmt_in, "earliest", **(source_options or {}))
-    matched = pattern(decoded_stream(messages))
-    lines = matched.select("partition", "offset", render_line().alias("line"), render_line().alias("value"))
-    return topic_sink(lines, sink, checkpoint, fmt_out, **(sink_options or {}))
+    lines = ["partition", "offset", render_line().alias("line"), render_line().alias("value")]
+    return pattern_job(messages, pattern, lines, sink, checkpoint, fmt_out, **(sink_options or {}))
 
 
 def quarantine_job(
@@ -351,10 +315,8 @@ def echo_job(
     return messages.select("value").writeStream.foreach(print_value).option("checkpointLocation", checkpoint)
 
 
-def archive_ingest_job(
-    spark: SparkSession, folder: str, table: str, checkpoint: str, files_per_batch: int | None = None
-) -> DataStreamWriter:
-    """Append the rows of reading archive files to a table as the files land, each file once."""
+def follow_archives(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The rows of reading archive files as the files land."""
     reader = (
         spark.readStream.schema(READING_SCHEMA)
         .option("timestampFormat", TIMESTAMP_FORMAT)
@@ -363,5 +325,30 @@ def archive_ingest_job(
     )
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    rows = reader.json(folder)
+    return reader.json(folder)
+
+
+def archive_ingest_job(
+    spark: SparkSession, folder: str, table: str, checkpoint: str, files_per_batch: int | None = None
+) -> DataStreamWriter:
+    """Append the rows of reading archive files to a table as the files land, each file once."""
+    rows = follow_archives(spark, folder, files_per_batch)
     return rows.writeStream.format("parquet").option("path", table).option("checkpointLocation", checkpoint)
+
+
+def readings_in_fence_job(
+    spark: SparkSession, folder: str, nodes: DataFrame, table: str, checkpoint: str, fence: Fence = LIVE_FENCE,
+    files_per_batch: int | None = None,
+) -> DataStreamWriter:
+    """Place readings by the node registry as their archive files land, and keep those inside ``fence``.
+
+    A reading is placed by the time it was taken, so late ones need no state.
+    Each micro-batch is written below ``batch=N`` of ``table``; one that is
+    repeated after a failure replaces its own rows.
+    """
+
+    def place(batch: DataFrame, batch_id: int) -> None:
+        inside = locate_readings(batch, nodes).where(inside_fence(fence))
+        inside.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+
+    return follow_archives(spark, folder, files_per_batch).writeStream.foreachBatch(place).option("checkpointLocation", checkpoint)

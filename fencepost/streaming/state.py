@@ -1,109 +1,91 @@
-"""Per-sequence state for streaming patterns.
-
-Patterns look back a fixed number of events, so a streaming sequence only
-needs its last event as state.  ``stream_predecessors`` groups each
-micro-batch by sequence key; for every key it orders the new rows, drops
-stored copies and replays (order values not beyond the last one seen -- each
-partition arrives in offset order), attaches each row's predecessor (the
-first from state) and saves the new last event.  The pattern conditions stay
-Spark Column expressions applied afterwards.
-
-Only the key's rows of one micro-batch meet in one Python call, so the size
-a task handles is bounded by the trigger (``maxOffsetsPerTrigger`` /
-``maxFilesPerTrigger``), not by the stream.
+"""State of streaming patterns: the last events of every sequence.
+
+A pattern looks back a fixed number of events.  So each micro-batch runs
+through the batch operators, with the last events of the micro-batches before
+it put in front.  Everything stays in DataFrame operators, and a busy
+partition or node is cut into buckets as in batch.
+
+Matches and last events are written under the id of their micro-batch.  One
+that is repeated after a failure reads the same last events and replaces its
+own rows, so nothing is lost or doubled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from fencepost.functions.records import decode
+from fencepost.operators.patterns import MESSAGE_KEY, SEQUENCES, sequence_input
+from fencepost.sources.topic import write_topic
+
+#: Tells the events of the current micro-batch from those carried over.
+NEW = "is_new"
+
+
+@dataclass(frozen=True)
+class StreamPattern:
+    """A batch operator for streams: it looks back ``k`` events in sequences of kind ``by``.
+
+    ``match`` gets events with the column ``is_new`` and returns its matches
+    with that column of the event that completes each.
+    """
+
+    match: Callable[[DataFrame], DataFrame]
+    by: str = "partition"
+    k: int = 1
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
-PREV = "prev_"
+def last_events(events: DataFrame, by: str, k: int) -> DataFrame:
+    """The last ``k`` events of every sequence; each task first keeps only its own last ones."""
+    key, order = SEQUENCES[by]
+    latest = Window.partitionBy(*key).orderBy(*[F.desc(c) for c in order])
+    return events.withColumn("_rank", F.row_number().over(latest)).where(F.col("_rank") <= k).drop("_rank")
 
 
-def prev_col(j: int, c: str) -> str:
-    """Name of the column holding field ``c`` of the j-th event back (1 = directly before)."""
-    return f"{PREV}{c}" if j == 1 else f"prev{j}_{c}"
+def beyond(events: DataFrame, seen: DataFrame, by: str) -> DataFrame:
+    """``events`` that come after those of their sequence in ``seen``; the others are copies or replays."""
+    key, order = SEQUENCES[by]
+    last = seen.groupBy(*key).agg(F.max(F.struct(*order)).alias("_last"))
+    later = F.col("_last").isNull() | (F.struct(*order) > F.col("_last"))
+    return events.join(last, key, "left").where(later).select(*events.columns)
 
 
-def stream_predecessors(
-    sdf: DataFrame, key: Sequence[str], order: Sequence[str], carry: Sequence[str], k: int = 1
-) -> DataFrame:
-    """Streamed rows with the ``carry`` fields of the ``k`` events before them in their sequence.
+def pattern_job(
+    messages: DataFrame, pattern: StreamPattern, columns: Sequence[str | Column], sink: str, checkpoint: str,
+    fmt: str = "parquet", **options,
+) -> DataStreamWriter:
+    """Write ``columns`` of the matches of ``pattern`` on streamed messages to a topic or folder.
 
-    Adds ``n_prev`` (how many earlier events exist, at most k), ``has_prev``,
-    and for j in 1..k the columns ``prev_<c>`` (j = 1) or ``prev<j>_<c>``.
-    ``key`` names a sequence, ``order`` orders it (and must rise from one
-    micro-batch to the next within a key).  Rows whose order values are not
-    beyond the last seen are copies or replays and are dropped.  A topic
-    partition always arrives in offset order; a node's sequence does too as
-    long as the node sends on one partition, as producers keyed by node do.
-    State per key is the last k events.
+    Each sequence must arrive in order, as a topic partition does.  A folder
+    gets every match once, below ``batch=N``; a Kafka topic may get a match
+    again after a failure.  The last events are kept beside ``checkpoint``.
     """
-    if k < 1:
-        raise ValueError("k must be at least 1")
-    key, order, carry = list(key), list(order), list(carry)
-    fields = {f.name: f for f in sdf.schema.fields}
-    kept = list(dict.fromkeys([*order, *carry]))
-    state_schema = StructType(
-        [StructField(f"h{j}_{c}", fields[c].dataType) for j in range(1, k + 1) for c in kept]
-    )
-    out_schema = StructType(
-        [*sdf.schema.fields, StructField("n_prev", IntegerType()), StructField("has_prev", BooleanType())]
-        + [StructField(prev_col(j, c), fields[c].dataType) for j in range(1, k + 1) for c in carry]
-    )
-    columns = [f.name for f in sdf.schema.fields]
-    state_names = state_schema.fieldNames()
-    prev_names = [(j, c, prev_col(j, c)) for j in range(1, k + 1) for c in carry]
-
-    # The function below is shipped to Python workers by value; it reads only
-    # the local names above and pandas / numpy, so workers need no package import.
-    def step(_key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        def plain(v):
-            # State holds plain Python values.
-            if v is None or (isinstance(v, float) and pd.isna(v)):
-                return None
-            return v.item() if hasattr(v, "item") else v
-
-        pdf = pd.concat(list(chunks), ignore_index=True)
-        pdf = pdf.sort_values(order, kind="stable").drop_duplicates(subset=order, keep="first")
-        saved = dict(zip(state_names, state.get)) if state.exists else {}
-        # Earlier events, oldest first: h_k .. h_1 (h_1 is the last event seen).
-        history = [
-            {c: saved[f"h{j}_{c}"] for c in kept}
-            for j in range(k, 0, -1)
-            if saved.get(f"h{j}_{order[0]}") is not None
-        ]
-        if history:
-            seen = tuple(history[-1][c] for c in order)
-            newer = [tuple(r) > seen for r in pdf[order].itertuples(index=False, name=None)]
-            pdf = pdf[newer]
-        if pdf.empty:
-            return
-        pdf = pdf.reset_index(drop=True)
-        h = len(history)
-        comb = pd.concat([pd.DataFrame(history, columns=kept), pdf[kept]], ignore_index=True) if h else pdf[kept]
-        out = pdf[columns].copy()
-        out["n_prev"] = np.minimum(np.arange(h, h + len(pdf)), k).astype("int32")
-        out["has_prev"] = out["n_prev"] > 0
-        for j, c, name in prev_names:
-            out[name] = comb[c].astype(object).shift(j).iloc[h:].to_numpy()
-        tail = comb.tail(k).to_dict("records")[::-1]
-        new_state = []
-        for j in range(1, k + 1):
-            row = tail[j - 1] if j <= len(tail) else {}
-            new_state.extend(plain(row.get(c)) for c in kept)
-        state.update(tuple(new_state))
-        yield out
-
-    return sdf.groupBy(*key).applyInPandasWithState(
-        step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
-    )
+    state = f"{checkpoint.rstrip('/')}-events"
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        events = sequence_input(decode(batch, keep=[*MESSAGE_KEY, "msg_ts"]), pattern.by).dropDuplicates(MESSAGE_KEY)
+        if batch_id:
+            seen = batch.sparkSession.read.schema(events.schema).parquet(f"{state}/batch={batch_id - 1}")
+            events = beyond(events, seen, pattern.by).withColumn(NEW, F.lit(True)).unionByName(seen.withColumn(NEW, F.lit(False)))
+        else:
+            events = events.withColumn(NEW, F.lit(True))
+        events = events.persist()
+        try:
+            matches = pattern.match(events).where(NEW).select(*columns)
+            if fmt == "kafka":
+                write_topic(matches, sink, fmt, **options)
+            else:
+                matches.write.mode("overwrite").format(fmt).options(**options).save(f"{sink}/batch={batch_id}")
+            last_events(events.drop(NEW), pattern.by, pattern.k).write.mode("overwrite").parquet(f"{state}/batch={batch_id}")
+        finally:
+            events.unpersist()
+
+    return messages.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
 
 
 def stream_distinct_messages(sdf: DataFrame) -> DataFrame:

@@ -14,12 +14,12 @@ from fencepost.plans.messages import geofence_next
 from fencepost.sources.topic import CAPTURE_SCHEMA
 from fencepost.streaming.jobs import (
     copy_topic_job,
-    decoded_stream,
     footprint_prev_stream,
     geofence_next_stream,
     run_until_caught_up,
 )
-from fencepost.sources.topic import follow_topic, topic_sink
+from fencepost.sources.topic import follow_topic
+from fencepost.streaming.state import pattern_job
 
 
 def _value(node, lat, lon):
@@ -68,9 +68,9 @@ def test_live_pattern_stream_equals_batch_across_restarts(spark, scratch, parts)
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
     for path in written:
         os.rename(path, os.path.join(topic, os.path.basename(path)))
-        matched = geofence_next_stream(decoded_stream(follow_topic(spark, f"{topic}/*/*.parquet")))
-        run_until_caught_up(topic_sink(matched.select("partition", "offset"), out, ck))
-    got = spark.read.parquet(out).collect()
+        messages = follow_topic(spark, f"{topic}/*/*.parquet")
+        run_until_caught_up(pattern_job(messages, geofence_next_stream(), ["partition", "offset"], out, ck))
+    got = spark.read.parquet(out).drop("batch").collect()
     batch = geofence_next(decode(df, keep=["topic", "partition", "offset", "msg_ts"])).select("partition", "offset")
     ok, msg = same_rows(got, batch.collect())
     assert ok, msg
@@ -86,11 +86,12 @@ def test_footprint_stream_by_node_equals_batch(spark, scratch):
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
     for path in written:
         os.rename(path, os.path.join(topic, os.path.basename(path)))
-        matched = footprint_prev_stream(decoded_stream(follow_topic(spark, f"{topic}/*/*.parquet")), by="node")
-        run_until_caught_up(topic_sink(matched.select("partition", "offset", "prev_offset"), out, ck))
+        messages = follow_topic(spark, f"{topic}/*/*.parquet")
+        columns = ["partition", "offset", F.col("prev1.offset").alias("prev_offset")]
+        run_until_caught_up(pattern_job(messages, footprint_prev_stream(by="node"), columns, out, ck))
     events = decode(df, keep=["topic", "partition", "offset", "msg_ts"])
     batch = footprint_hits(events, 1, "node", 20000.0).where(F.col("hits") == 1)
-    ok, msg = same_rows(spark.read.parquet(out).collect(), batch.select("partition", "offset", "prev1.offset").collect())
+    ok, msg = same_rows(spark.read.parquet(out).drop("batch").collect(), batch.select("partition", "offset", "prev1.offset").collect())
     assert ok, msg
 
 
@@ -122,11 +123,11 @@ def test_footprint_k_predecessors_stream_equals_batch(spark, scratch, k, n):
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
     for path in written:
         os.rename(path, os.path.join(topic, os.path.basename(path)))
-        hits = footprint_hits_stream(decoded_stream(follow_topic(spark, f"{topic}/*/*.parquet")), k)
-        run_until_caught_up(topic_sink(hits.where(F.col("hits") >= n).select("partition", "offset", "hits"), out, ck))
+        messages = follow_topic(spark, f"{topic}/*/*.parquet")
+        run_until_caught_up(pattern_job(messages, footprint_hits_stream(k, n), ["partition", "offset", "hits"], out, ck))
     events = decode(df, keep=["topic", "partition", "offset", "msg_ts"])
     batch = footprint_hits(events, k, "partition", 20000.0).where(F.col("hits") >= n).select("partition", "offset", "hits")
-    ok, msg = same_rows(spark.read.parquet(out).collect(), batch.collect())
+    ok, msg = same_rows(spark.read.parquet(out).drop("batch").collect(), batch.collect())
     assert ok, msg
 
 
@@ -147,13 +148,35 @@ def test_stream_pattern_next_equals_batch(spark, scratch):
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
     for path in written:
         os.rename(path, os.path.join(topic, os.path.basename(path)))
-        m = stream_pattern_next(
-            decoded_stream(follow_topic(spark, f"{topic}/*/*.parquet")), stages, "partition", ["node_id", "lat", "lon"]
-        )
-        run_until_caught_up(topic_sink(m.select(F.col("a.offset").alias("a"), F.col("b.offset").alias("b"), F.col("c.offset").alias("c"), "c.partition"), out, ck))
+        pattern = stream_pattern_next(stages, "partition", ["node_id", "lat", "lon"])
+        columns = [F.col("a.offset").alias("a"), F.col("b.offset").alias("b"), F.col("c.offset").alias("c"), "c.partition"]
+        run_until_caught_up(pattern_job(follow_topic(spark, f"{topic}/*/*.parquet"), pattern, columns, out, ck))
     events = decode(df, keep=["topic", "partition", "offset", "msg_ts"])
     batch = pattern_next(events, stages, "partition", ["node_id", "lat", "lon"]).select(
         F.col("a.offset").alias("a"), F.col("b.offset").alias("b"), F.col("c.offset").alias("c"), "c.partition"
     )
-    ok, msg = same_rows(spark.read.parquet(out).collect(), batch.collect())
+    ok, msg = same_rows(spark.read.parquet(out).drop("batch").collect(), batch.collect())
+    assert ok, msg
+
+
+def test_a_repeated_micro_batch_replaces_its_own_matches(spark, scratch):
+    df, written = _write_parts(spark, _made_up_topic(seed=29), os.path.join(scratch, "staging"), 3)
+    topic = os.path.join(scratch, "topic")
+    os.makedirs(topic)
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+
+    def run():
+        messages = follow_topic(spark, f"{topic}/*/*.parquet")
+        run_until_caught_up(pattern_job(messages, geofence_next_stream(by="node"), ["partition", "offset"], out, ck))
+
+    for path in written:
+        os.rename(path, os.path.join(topic, os.path.basename(path)))
+        run()
+        # As after a failure between the write and its commit: the last micro-batch runs again.
+        last = max((name for name in os.listdir(f"{ck}/commits") if name.isdigit()), key=int)
+        for name in (last, f".{last}.crc"):
+            os.remove(f"{ck}/commits/{name}")
+        run()
+    batch = geofence_next(decode(df, keep=["topic", "partition", "offset", "msg_ts"]), by="node").select("partition", "offset")
+    ok, msg = same_rows(spark.read.parquet(out).drop("batch").collect(), batch.collect())
     assert ok, msg
