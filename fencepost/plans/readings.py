@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fencepost.functions.geometry import LIVE_FENCE, inside_fence
 from fencepost.functions.text import decimal_or_null
 from fencepost.operators.registry import locate_readings
 from fencepost.operators.spatial import events_in_fences
+from fencepost.session import work_path
 from fencepost.sources.tables import READING_COLUMNS, geofences, sensor_nodes, sensor_readings
 
 # Relative standard deviation of the distinct-count sketch, and the accuracy
@@ -16,6 +17,8 @@ from fencepost.sources.tables import READING_COLUMNS, geofences, sensor_nodes, s
 DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10000
 QUANTILES = [0.5, 0.9, 0.99]
+# Squares per degree when nodes are compared with others in their area.
+AREAS_PER_DEGREE = 20
 
 
 def numeric_value(col="value_hrf"):
@@ -114,3 +117,39 @@ def records_per_file(spark: SparkSession, tables: str) -> DataFrame:
     """Stored reading rows per archive file, plus a total row with a null file."""
     r = sensor_readings(spark, tables).select("source_file")
     return r.rollup("source_file").agg(F.count(F.lit(1)).alias("records"))
+
+
+def load_readings_table(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Write the readings as one clean, typed table, stored by UTC day of measurement, and read it back.
+
+    Rows identical in every column count once.  Text that is no number becomes
+    null; the row stays.  A day with many rows is split over several files.
+    """
+    path = out or work_path(spark, "readings_table")
+    raw = F.when(F.col("value_raw").rlike(r"^[0-9]+\z"), F.col("value_raw").try_cast("int"))
+    typed = sensor_readings(spark, tables).distinct().select(
+        F.to_date("reading_ts").alias("day"), "reading_ts", "node_id", "subsystem", "sensor", "parameter",
+        F.when(raw <= 65535, raw).alias("raw_value"), numeric_value().alias("value"), "source_file",
+    )
+    typed.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(path)
+    return spark.read.schema(typed.schema).parquet(path).select(*typed.columns)
+
+
+def node_vs_area_means(spark: SparkSession, tables: str) -> DataFrame:
+    """Per node and parameter, the mean of its readings and that of other nodes nearby on the same day.
+
+    An area is a square of 0.05 degrees.  Readings are first added up per node
+    and area; what the others measured is the area's total less the node's own.
+    Readings without others to compare with are left out.
+    """
+    what = ["subsystem", "sensor", "parameter"]
+    located = _distinct_located(spark, tables).withColumn("v", numeric_value()).where("v is not null and lat is not null and lon is not null")
+    area = [F.floor(F.col(c) * AREAS_PER_DEGREE).alias(f"area_{c}") for c in ("lat", "lon")]
+    own = located.groupBy("node_id", *what, F.to_date("reading_ts").alias("day"), *area).agg(F.count("v").alias("n"), F.sum("v").alias("total"))
+    group = Window.partitionBy("area_lat", "area_lon", "day", *what)
+    others = own.withColumn("other_n", F.sum("n").over(group) - F.col("n")).withColumn("other_total", F.sum("total").over(group) - F.col("total"))
+    return others.where("other_n > 0").groupBy("node_id", *what).agg(
+        F.sum("n").alias("readings"),
+        (F.sum("total") / F.sum("n")).alias("node_mean"),
+        (F.sum(F.col("n") * F.col("other_total") / F.col("other_n")) / F.sum("n")).alias("area_mean"),
+    )

@@ -88,3 +88,29 @@ FROM r GROUP BY source_file
 RECORDS_PER_FILE_SQL = """
 SELECT source_file, count(*) AS records FROM sensor_readings GROUP BY ROLLUP (source_file)
 """
+
+LOAD_READINGS_TABLE_SQL = f"""
+SELECT CAST(timezone('UTC', reading_ts) AS DATE) AS day, timezone('UTC', reading_ts) AS reading_ts, node_id, subsystem, sensor, parameter,
+       CASE WHEN regexp_full_match(value_raw, '[0-9]+') AND TRY_CAST(value_raw AS INTEGER) <= 65535 THEN TRY_CAST(value_raw AS INTEGER) END AS raw_value,
+       {_NUMERIC} AS value, source_file
+FROM (SELECT DISTINCT * FROM sensor_readings)
+"""
+
+NODE_VS_AREA_MEANS_SQL = f"""
+WITH {_DISTINCT_ROWS},
+placed AS (
+  SELECT node_id, subsystem, sensor, parameter, {_NUMERIC} AS v,
+         concat_ws('/', floor(lat * 20), floor(lon * 20), CAST(reading_ts AS DATE)) AS place
+  FROM located WHERE lat IS NOT NULL AND lon IS NOT NULL
+),
+numbers AS (SELECT * FROM placed WHERE v IS NOT NULL),
+compared AS (
+  SELECT a.node_id, a.subsystem, a.sensor, a.parameter, a.v, (
+    SELECT avg(b.v) FROM numbers b
+    WHERE b.place = a.place AND b.subsystem IS NOT DISTINCT FROM a.subsystem AND b.sensor IS NOT DISTINCT FROM a.sensor
+      AND b.parameter IS NOT DISTINCT FROM a.parameter AND b.node_id IS DISTINCT FROM a.node_id
+  ) AS others FROM numbers a
+)
+SELECT node_id, subsystem, sensor, parameter, count(*) AS readings, avg(v) AS node_mean, avg(others) AS area_mean
+FROM compared WHERE others IS NOT NULL GROUP BY ALL
+"""

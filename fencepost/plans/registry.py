@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fencepost.functions.geometry import LIVE_FENCE, inside_fence
 from fencepost.functions.records import encode_value
 from fencepost.operators.components import connected_components
+from fencepost.operators.patterns import MESSAGE_KEY, distinct_messages
 from fencepost.operators.registry import (
     last_events_by_node,
     latest_registrations,
@@ -18,7 +19,7 @@ from fencepost.operators.registry import (
 )
 from fencepost.operators.spatial import footprint_links
 from fencepost.session import work_path
-from fencepost.sources.tables import decoded_events, sensor_nodes
+from fencepost.sources.tables import decoded_events, sensor_nodes, sensor_readings
 
 # Footprint diameter for the neighbourhood of registered node positions.
 NEIGHBOUR_DIAMETER_M = 500.0
@@ -126,3 +127,26 @@ def encode_registry_messages(spark: SparkSession, tables: str) -> DataFrame:
     """Each registry row as a node-topic message value (comma-joined cells as a JSON string)."""
     nodes = sensor_nodes(spark, tables)
     return nodes.select("node_id", "start_timestamp", encode_value().alias("value"))
+
+
+def node_reporting_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Every node known to the registry or to a feed: is it registered, and how much did it send, last when?
+
+    Shows registered nodes that are silent and unregistered ones that report.
+    Stored copies count once; rows without a node_id are left out.
+    """
+    registered = sensor_nodes(spark, tables).select("node_id", F.lit(True).alias("registered"))
+    messages = distinct_messages(decoded_events(spark, tables).select(*MESSAGE_KEY, "node_id", "msg_ts")).groupBy("node_id").agg(
+        F.count(F.lit(1)).alias("messages"), F.max("msg_ts").alias("last_message_ts")
+    )
+    readings = sensor_readings(spark, tables).distinct().groupBy("node_id").agg(
+        F.count(F.lit(1)).alias("readings"), F.max("reading_ts").alias("last_reading_ts")
+    )
+    feeds = registered.unionByName(messages, True).unionByName(readings, True).where(F.col("node_id").isNotNull())
+    return feeds.groupBy("node_id").agg(
+        F.coalesce(F.max("registered"), F.lit(False)).alias("registered"),
+        F.coalesce(F.max("messages"), F.lit(0)).alias("messages"),
+        F.max("last_message_ts").alias("last_message_ts"),
+        F.coalesce(F.max("readings"), F.lit(0)).alias("readings"),
+        F.max("last_reading_ts").alias("last_reading_ts"),
+    )

@@ -82,3 +82,13 @@ held AS (
 SELECT a.node_id, a.text AS earlier_start, b.text AS later_start, b.s AS overlap_start, least(a.e, b.e) AS overlap_end
 FROM held a JOIN held b ON a.node_id = b.node_id AND a.k < b.k AND (a.e IS NULL OR a.e > b.s)
 """
+
+NODE_REPORTING_AUDIT_SQL = f"""
+WITH {DECODED_EVENTS_CTE},
+m AS (SELECT node_id, count(*) AS n, max(msg_ts) AS t FROM events GROUP BY node_id),
+r AS (SELECT node_id, count(*) AS n, max(timezone('UTC', reading_ts)) AS t FROM (SELECT DISTINCT * FROM sensor_readings) GROUP BY node_id),
+ids AS (SELECT node_id FROM sensor_nodes UNION SELECT node_id FROM m UNION SELECT node_id FROM r)
+SELECT node_id, node_id IN (SELECT node_id FROM sensor_nodes WHERE node_id IS NOT NULL) AS registered,
+       coalesce(m.n, 0) AS messages, m.t AS last_message_ts, coalesce(r.n, 0) AS readings, r.t AS last_reading_ts
+FROM ids LEFT JOIN m USING (node_id) LEFT JOIN r USING (node_id) WHERE node_id IS NOT NULL
+"""
