@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fencepost.functions.records import NODE_FIELDS
+from fencepost.functions.times import utc_time
 from fencepost.operators.segments import position_segments
 from fencepost.operators.spatial import footprint_links
 
@@ -25,7 +26,7 @@ def latest_registrations(nodes: DataFrame) -> DataFrame:
 
 def registry_time(text) -> F.Column:
     col = F.col(text) if isinstance(text, str) else text
-    return F.try_to_timestamp(col, F.lit(REGISTRY_TIME_FORMAT))
+    return utc_time(col, REGISTRY_TIME_FORMAT)
 
 
 def hot_keys(df: DataFrame, key: str, parts: int) -> DataFrame:

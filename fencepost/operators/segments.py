@@ -25,6 +25,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fencepost.functions.times import utc_time
 from fencepost.operators.sequence import predecessors, running_max, running_position
 from fencepost.session import checkpoint_root
 
@@ -90,8 +91,8 @@ def position_segments(
     registrations are resolved by direct comparison, the rest by the chain
     search (skipped entirely when no node is that large).
     """
-    start = F.try_to_timestamp(F.col("start_timestamp"), F.lit(time_format))
-    end = F.try_to_timestamp(F.col("end_timestamp"), F.lit(time_format))
+    start = utc_time("start_timestamp", time_format)
+    end = utc_time("end_timestamp", time_format)
     regs = (
         nodes.select("node_id", start.alias("r_start"), end.alias("r_end"), "lat", "lon")
         .where(F.col("r_start").isNotNull() & (F.col("r_end").isNull() | (F.col("r_end") > F.col("r_start"))))

@@ -21,6 +21,7 @@ from fencepost.functions.geometry import (
     point,
 )
 from fencepost.functions.records import NODE_FIELDS, quarantine, render_line, with_status
+from fencepost.functions.times import utc_day, utc_hour
 from fencepost.operators.patterns import (
     MESSAGE_KEY,
     distinct_messages,
@@ -196,7 +197,7 @@ def fence_daily_node_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Per fence and UTC day of msg_ts: inside events and distinct nodes that sent them."""
     events = distinct_messages(decoded_events(spark, tables).select(*MESSAGE_KEY, "node_id", "lat", "lon", "msg_ts"))
     hits = events_in_fences(events, geofences(spark, tables))
-    return hits.groupBy("fence_id", F.to_date("msg_ts").alias("day")).agg(
+    return hits.groupBy("fence_id", utc_day("msg_ts").alias("day")).agg(
         F.countDistinct("node_id").alias("nodes"), F.count(F.lit(1)).alias("events")
     )
 
@@ -306,7 +307,7 @@ def fence_transitions_hourly(spark: SparkSession, tables: str) -> DataFrame:
     )
     seq = with_predecessors(with_sets, "node", ["fences"], keep=["msg_ts"])
     moves = seq.where(F.col("prev1").isNotNull()).select(
-        F.date_trunc("hour", "msg_ts").alias("hour"),
+        utc_hour("msg_ts").alias("hour"),
         F.array_except("fences", "prev1.fences").alias("entered"),
         F.array_except("prev1.fences", "fences").alias("left"),
     )
@@ -430,7 +431,7 @@ def messages_per_node_hourly(spark: SparkSession, tables: str) -> DataFrame:
     ev = decoded_events(spark, tables).where(F.col("node_id").isNotNull()).select(*MESSAGE_KEY, "node_id", "msg_ts")
     return (
         distinct_messages(ev)
-        .groupBy("node_id", F.date_trunc("hour", "msg_ts").alias("hour"))
+        .groupBy("node_id", utc_hour("msg_ts").alias("hour"))
         .agg(F.count(F.lit(1)).alias("messages"))
     )
 
@@ -442,8 +443,8 @@ def node_uptime_daily(spark: SparkSession, tables: str) -> DataFrame:
     within an hour change nothing, so only distinct hours are shuffled.
     """
     ev = decoded_events(spark, tables).where(F.col("node_id").isNotNull() & F.col("msg_ts").isNotNull())
-    hours = ev.select("node_id", F.date_trunc("hour", "msg_ts").alias("hour")).distinct()
-    active = hours.groupBy("node_id", F.to_date("hour").alias("day")).agg(F.count(F.lit(1)).cast("int").alias("hours"))
+    hours = ev.select("node_id", utc_hour("msg_ts").alias("hour")).distinct()
+    active = hours.groupBy("node_id", utc_day("hour").alias("day")).agg(F.count(F.lit(1)).cast("int").alias("hours"))
     # One date for each day of the capture, as a scalar subquery.
     days = active.select(F.collect_set("day")).scalar()
     each = active.select("node_id").distinct().select("node_id", F.explode(days).alias("day"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fencepost.functions.geometry import LIVE_FENCE, inside_fence
 from fencepost.functions.text import decimal_or_null
+from fencepost.functions.times import utc_day, utc_hour
 from fencepost.operators.registry import locate_readings
 from fencepost.operators.spatial import events_in_fences
 from fencepost.session import work_path
@@ -59,7 +60,7 @@ def fence_reading_coverage_daily(spark: SparkSession, tables: str) -> DataFrame:
     """Per fence and UTC day: located readings inside it and distinct nodes that sent them."""
     located = _distinct_located(spark, tables).select("node_id", "reading_ts", "lat", "lon")
     hits = events_in_fences(located, geofences(spark, tables))
-    return hits.groupBy("fence_id", F.to_date("reading_ts").alias("day")).agg(
+    return hits.groupBy("fence_id", utc_day("reading_ts").alias("day")).agg(
         F.count(F.lit(1)).alias("readings"), F.countDistinct("node_id").alias("nodes")
     )
 
@@ -69,7 +70,7 @@ def hourly_parameter_means_per_node(spark: SparkSession, tables: str) -> DataFra
     r = sensor_readings(spark, tables).dropDuplicates(READING_COLUMNS)
     r = r.withColumn("v", numeric_value()).where(F.col("v").isNotNull())
     return r.groupBy(
-        "node_id", "subsystem", "sensor", "parameter", F.date_trunc("hour", "reading_ts").alias("hour")
+        "node_id", "subsystem", "sensor", "parameter", utc_hour("reading_ts").alias("hour")
     ).agg(F.count(F.lit(1)).alias("readings"), F.avg("v").alias("mean_value"))
 
 
@@ -77,7 +78,7 @@ def late_readings_per_file(spark: SparkSession, tables: str) -> DataFrame:
     """Per archive file: stored rows, rows measured before the file's date, and the largest lag in days."""
     r = sensor_readings(spark, tables).select("source_file", "reading_ts")
     file_day = F.to_date(F.regexp_extract("source_file", r"(^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})/", 2))
-    lag = F.datediff(file_day, F.to_date("reading_ts"))
+    lag = F.datediff(file_day, utc_day("reading_ts"))
     return r.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(lag > 0, 1)).alias("late_rows"),
@@ -88,7 +89,7 @@ def late_readings_per_file(spark: SparkSession, tables: str) -> DataFrame:
 def approx_distinct_nodes_per_hour(spark: SparkSession, tables: str, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Estimated distinct reporting nodes per UTC hour (HyperLogLog++ sketch per hour)."""
     r = sensor_readings(spark, tables).select("node_id", "reading_ts")
-    return r.groupBy(F.date_trunc("hour", "reading_ts").alias("hour")).agg(
+    return r.groupBy(utc_hour("reading_ts").alias("hour")).agg(
         F.approx_count_distinct("node_id", rsd).cast("bigint").alias("nodes_estimate")
     )
 
@@ -128,7 +129,7 @@ def load_readings_table(spark: SparkSession, tables: str, out: str | None = None
     path = out or work_path(spark, "readings_table")
     raw = F.when(F.col("value_raw").rlike(r"^[0-9]+\z"), F.col("value_raw").try_cast("int"))
     typed = sensor_readings(spark, tables).distinct().select(
-        F.to_date("reading_ts").alias("day"), "reading_ts", "node_id", "subsystem", "sensor", "parameter",
+        utc_day("reading_ts").alias("day"), "reading_ts", "node_id", "subsystem", "sensor", "parameter",
         F.when(raw <= 65535, raw).alias("raw_value"), numeric_value().alias("value"), "source_file",
     )
     typed.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(path)
@@ -145,7 +146,7 @@ def node_vs_area_means(spark: SparkSession, tables: str) -> DataFrame:
     what = ["subsystem", "sensor", "parameter"]
     located = _distinct_located(spark, tables).withColumn("v", numeric_value()).where("v is not null and lat is not null and lon is not null")
     area = [F.floor(F.col(c) * AREAS_PER_DEGREE).alias(f"area_{c}") for c in ("lat", "lon")]
-    own = located.groupBy("node_id", *what, F.to_date("reading_ts").alias("day"), *area).agg(F.count("v").alias("n"), F.sum("v").alias("total"))
+    own = located.groupBy("node_id", *what, utc_day("reading_ts").alias("day"), *area).agg(F.count("v").alias("n"), F.sum("v").alias("total"))
     group = Window.partitionBy("area_lat", "area_lon", "day", *what)
     others = own.withColumn("other_n", F.sum("n").over(group) - F.col("n")).withColumn("other_total", F.sum("total").over(group) - F.col("total"))
     return others.where("other_n > 0").groupBy("node_id", *what).agg(

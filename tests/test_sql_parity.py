@@ -68,3 +68,22 @@ def test_sequences_do_not_depend_on_bucket_width(spark, small, module, sql_modul
         _check(spark, small, module, sql_module, name)
     finally:
         spark.conf.unset(BUCKET_WIDTH_CONF)
+
+
+@pytest.mark.parametrize(
+    "module,sql_module,name",
+    [
+        (readings, readings_sql, "late_readings_per_file"),
+        (readings, readings_sql, "readings_located"),
+        (messages, messages_sql, "fence_daily_node_counts"),
+        (messages, messages_sql, "messages_per_node_hourly"),
+        (messages, messages_sql, "node_uptime_daily"),
+    ],
+)
+def test_days_and_hours_do_not_depend_on_the_session_time_zone(spark, small, module, sql_module, name):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        _check(spark, small, module, sql_module, name)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
