@@ -50,13 +50,15 @@ class WaveletMatrix:
 
 
 class FMIndex:
-    """Backward search over a text of word numbers."""
+    """Backward search over a text of word numbers, in which 0 separates pieces and is never searched for."""
 
     def __init__(self, text: np.ndarray):
+        # What stands before the first suffix is the last word, as if the text were a ring.  A separator at the
+        # end keeps that from being counted as a word that the text's beginning follows.
+        text = np.append(text, 0)
         order = ranked_by_doubling(text)
         self.size = len(text)
-        self.bits = max(1, int(text.max()).bit_length()) if len(text) else 1
-        # The last word stands before the text's first suffix, as if the text were a ring.
+        self.bits = max(1, int(text.max()).bit_length())
         self.matrix = WaveletMatrix(text[order - 1], self.bits)
         counts = np.bincount(text)
         self.starts = np.cumsum(counts) - counts

@@ -74,6 +74,12 @@ def test_repeated_words_are_cut(docs):
         assert (got[i].n_words, bytes(got[i].kept)) == (len(texts[i]), b" ".join(kept))
 
 
+def test_windows_are_counted_where_the_last_word_occurs_again():
+    text = np.array([1, 2, 0, 5, 4, 1, 1, 3, 0, 5, 4, 1, 1, 3, 0, 4])
+    first, second = word_repeats.FMIndex(text).matches(text, np.array([8, 14]), 5)
+    assert first == second >= 0
+
+
 def test_near_duplicates_share_a_component(docs):
     fps = [simhash.fingerprint((t or "").encode()) for t in made_up_texts()]
     label = list(range(len(fps)))
