@@ -9,7 +9,9 @@ they travel together as one piece of text.
 1. Every document reports its pieces as (anchor, hash, place).  No text moves.
 2. Pieces whose anchor occurs only once cannot repeat and are dropped.  Copies
    of a piece are listed with the piece, so a passage that half the corpus
-   shares is searched once.
+   shares is searched once.  A phrase in very many different surroundings would
+   bring all their text under one anchor; windows with such an anchor travel one
+   by one instead, each filed under its own hash.
 3. The text of the pieces left is fetched and dealt to shards by anchor.  Each
    shard is searched by an exact index (see ``byte_repeats``, ``word_repeats``),
    which tells for each window where it starts first.
@@ -24,6 +26,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +38,8 @@ MULTIPLIER = 0x9E3779B97F4A7C15
 PLACE_BITS = 18
 #: Bytes of corpus behind one group of pieces, and behind one shard.
 GROUP_BYTES = 8 << 20
+#: Pieces under one anchor from which on its windows travel one by one, and bytes of corpus looked at to find such anchors.
+FREQUENT, SAMPLED_BYTES = 100_000, 8 << 20
 #: Copies listed with one piece; more are listed with further rows of it, in other shards.
 LISTED = 5000
 
@@ -85,6 +90,26 @@ def pieces_of(units: np.ndarray, ends: np.ndarray, length: int, k: int) -> tuple
     return tuple(np.concatenate(c) for c in zip(*found))
 
 
+def one_by_one(uid: np.ndarray, start: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(anchor, hash, row id, start, number of windows) of single windows with the hashes ``text``.
+
+    Of equal windows only the first is filed under its hash.  The others start
+    earlier elsewhere, which needs no search: their runs have anchor 0.
+    """
+    order = np.lexsort((start, uid, text))
+    uid, start, text = uid[order], start[order], text[order]
+    new = np.ones(len(text), bool)
+    new[1:] = text[1:] != text[:-1]
+    order = np.lexsort((start[~new], uid[~new]))
+    known, at = uid[~new][order], start[~new][order]
+    begins = np.ones(len(at), bool)
+    begins[1:] = (known[1:] != known[:-1]) | (at[1:] != at[:-1] + 1) | (at[1:] % (1 << 15) == 0)
+    first = np.flatnonzero(begins)
+    none = np.zeros(len(first), np.uint64)
+    filed = (text[new], text[new], uid[new], start[new], np.ones(new.sum(), np.int64))
+    return tuple(np.concatenate(c) for c in zip(filed, (none, none, known[first], at[first], np.diff(first, append=len(at)))))
+
+
 def by_group(group: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
     """One row for each group, its columns as binary arrays."""
     order = np.argsort(group, kind="stable")
@@ -100,9 +125,18 @@ def joined(group: pa.Table, column: str, dtype) -> np.ndarray:
 
 
 def repeated_pieces(group: pa.Table, shards: int) -> pa.Table:
-    """Of one group of pieces, those whose anchor occurs again, each with its copies."""
+    """Of one group of pieces, those whose anchor occurs again, each with its copies.
+
+    Known repeats are listed with rows that are ``known``, one for each number of windows.
+    """
     anchor, text, uid = joined(group, "anchor", np.uint64), joined(group, "hash", np.uint64), joined(group, "uid", np.int64)
     start, windows = joined(group, "start", np.int32), joined(group, "windows", np.uint16)
+    known = anchor == 0
+    order = np.flatnonzero(known)[np.argsort(windows[known], kind="stable")]
+    listed = np.flatnonzero(np.diff(windows[order].astype(np.int64), prepend=-1))
+    settled = [c[order][listed] for c in (uid, start, windows.astype(np.int32), (uid % shards).astype(np.int32))]
+    settled_lists = [[x.tobytes() for x in np.split(c[order], listed[1:])] if len(listed) else [] for c in (uid, start)]
+    anchor, text, uid, start, windows = (c[~known] for c in (anchor, text, uid, start, windows))
     order = np.lexsort((start, uid, text, anchor))
     anchor, text, uid, start, windows = (c[order] for c in (anchor, text, uid, start, windows))
     same_anchor = np.concatenate([[False], anchor[1:] == anchor[:-1], [False]])
@@ -119,8 +153,9 @@ def repeated_pieces(group: pa.Table, shards: int) -> pa.Table:
     high = np.minimum(low + LISTED, first[of] + 1 + copies[of])
     shard = (((anchor[first[of]] >> np.uint64(7)) + part.astype(np.uint64)) % np.uint64(shards)).astype(np.int32)
     at = first[of]
-    lists = [pa.array([c[a:b].tobytes() if b > a else None for a, b in zip(low, high)], pa.binary()) for c in (uid, start)]
-    return pa.table([pa.array(uid[at]), pa.array(start[at]), pa.array(windows[at].astype(np.int32)), pa.array(shard), *lists], names=["_uid", "start", "windows", "shard", "copy_uids", "copy_starts"])
+    lists = [pa.array([*(c[a:b].tobytes() if b > a else None for a, b in zip(low, high)), *more], pa.binary()) for c, more in zip((uid, start), settled_lists)]
+    columns = [np.concatenate(c) for c in zip((uid[at], start[at], windows[at].astype(np.int32), shard), settled)]
+    return pa.table([*map(pa.array, columns), pa.array(np.arange(len(columns[0])) >= len(at)), *lists], names=["_uid", "start", "windows", "shard", "known", "copy_uids", "copy_starts"])
 
 
 def spans(repeated: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -137,6 +172,20 @@ def spans(repeated: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
 Search = Callable[[list[bytes], np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
+def frequent_anchors(docs: DataFrame, total: int, length: int, k: int, units: Callable) -> np.ndarray:
+    """Anchors that, by a sample of the documents, hold ``FREQUENT`` pieces or more."""
+    share = 1 + total // SAMPLED_BYTES
+
+    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, ends, _ = units(batch.column(0))
+            yield pa.RecordBatch.from_arrays([pa.array(pieces_of(hashes, ends, length, k)[3].view(np.int64))], ["anchor"])
+
+    sample = docs.where(F.pmod(F.xxhash64("_uid"), F.lit(share)) == 0).select("data").mapInArrow(anchors, "anchor long")
+    often = sample.groupBy("anchor").count().where(F.col("count") * share >= FREQUENT).collect()
+    return np.array([r["anchor"] for r in often], np.int64).view(np.uint64)
+
+
 def repeated_spans(docs: DataFrame, length: int, k: int, units: Callable, piece_text: Callable, search: Search) -> DataFrame:
     """``_uid`` and ``spans``, the (start, end) pairs found in each document of ``docs`` (``_uid``, ``data``).
 
@@ -145,6 +194,7 @@ def repeated_spans(docs: DataFrame, length: int, k: int, units: Callable, piece_
     """
     total = docs.agg(F.sum(F.octet_length("data"))).first()[0] or 0
     parts = 1 + total // GROUP_BYTES
+    frequent = frequent_anchors(docs, total, length, k, units)
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,40 +202,51 @@ def repeated_spans(docs: DataFrame, length: int, k: int, units: Callable, piece_
             doc, first, windows, anchor = pieces_of(hashes, ends, length, k)
             size = raw.itemsize
             view, digest = memoryview(raw).cast("B"), xxhash.xxh64_intdigest
-            text = np.array([digest(view[a * size : b * size]) for a, b in zip(first.tolist(), (first + windows + length - 1).tolist())], np.uint64)
-            begins = np.concatenate([[0], ends])[doc]
-            uid = batch.column(0).to_numpy()[doc]
-            yield by_group((anchor % np.uint64(parts)).astype(np.int64), {"anchor": anchor, "hash": text, "uid": uid, "start": (first - begins).astype(np.int32), "windows": windows.astype(np.uint16)})
+            hashed = lambda low, high: np.array([digest(view[a * size : b * size]) for a, b in zip(low.tolist(), high.tolist())], np.uint64)
+            begins, uids = np.concatenate([[0], ends]), batch.column(0).to_numpy()
+            often = np.isin(anchor, frequent)
+            single = np.repeat(first[often], windows[often]) + np.arange(windows[often].sum()) - np.repeat(np.cumsum(windows[often]) - windows[often], windows[often])
+            of = np.repeat(doc[often], windows[often])
+            doc, first, windows, anchor = (c[~often] for c in (doc, first, windows, anchor))
+            pieces = (np.maximum(anchor, np.uint64(1)), hashed(first, first + windows + length - 1), uids[doc], first - begins[doc], windows)
+            singles = one_by_one(uids[of], single - begins[of], np.maximum(hashed(single, single + length), np.uint64(1)))
+            anchor, text, uid, start, windows = (np.concatenate(c) for c in zip(pieces, singles))
+            # Known repeats, with anchor 0, can go to any group.
+            part = np.where(anchor > 0, anchor % np.uint64(parts), (uid % parts).astype(np.uint64))
+            yield by_group(part.astype(np.int64), {"anchor": anchor, "hash": text, "uid": uid, "start": start.astype(np.int32), "windows": windows.astype(np.uint16)})
 
     reported = docs.mapInArrow(report, "part int, anchor binary, hash binary, uid binary, start binary, windows binary")
-    kept = reported.groupBy("part").applyInArrow(lambda group: repeated_pieces(group, parts), "_uid long, start int, windows int, shard int, copy_uids binary, copy_starts binary")
-    wanted = kept.groupBy("_uid").agg(F.collect_list(F.struct("start", "windows", "shard", "copy_uids", "copy_starts")).alias("pieces"))
+    kept = reported.groupBy("part").applyInArrow(lambda group: repeated_pieces(group, parts), "_uid long, start int, windows int, shard int, known boolean, copy_uids binary, copy_starts binary")
+    wanted = kept.groupBy("_uid").agg(F.collect_list(F.struct("start", "windows", "shard", "known", "copy_uids", "copy_starts")).alias("pieces"))
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for uid, text, pieces in zip(*batch.columns):
                 value, text, flat = uid.as_py(), text.as_py(), pieces.values
                 start, windows = flat.field("start").to_numpy(), flat.field("windows").to_numpy()
-                cut = piece_text(text, start, start + windows + length - 1)
-                yield pa.RecordBatch.from_arrays([flat.field("shard"), pa.array(np.full(len(start), value)), flat.field("start"), flat.field("windows"), pa.array(cut, pa.binary()), flat.field("copy_uids"), flat.field("copy_starts")], ["shard", "uid", "start", "windows", "text", "copy_uids", "copy_starts"])
+                known = flat.field("known").to_numpy(zero_copy_only=False)
+                cut = piece_text(text, start, np.where(known, start, start + windows + length - 1))
+                yield pa.RecordBatch.from_arrays([flat.field("shard"), pa.array(np.full(len(start), value)), flat.field("start"), flat.field("windows"), flat.field("known"), pa.array(cut, pa.binary()), flat.field("copy_uids"), flat.field("copy_starts")], ["shard", "uid", "start", "windows", "known", "text", "copy_uids", "copy_starts"])
 
-    fetched = docs.join(wanted, "_uid").select("_uid", "data", "pieces").mapInArrow(fetch, "shard int, uid long, start int, windows int, text binary, copy_uids binary, copy_starts binary")
+    fetched = docs.join(wanted, "_uid").select("_uid", "data", "pieces").mapInArrow(fetch, "shard int, uid long, start int, windows int, known boolean, text binary, copy_uids binary, copy_starts binary")
 
-    def look(group: pa.Table) -> pa.Table:
-        group = group.combine_chunks()
+    def searched(group: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         uid, start, windows = (group.column(c).to_numpy() for c in ("uid", "start", "windows"))
         earlier = search(group.column("text").to_pylist(), uid, start, windows)
         base = np.cumsum(windows) - windows
-        found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         # One window of room between pieces keeps their spans apart.
         shifted = np.zeros(len(earlier) + (length + 1) * len(base), bool)
         shifted[np.arange(len(earlier)) + np.repeat(np.arange(len(base)) * (length + 1), windows)] = earlier
         low, high = spans(shifted, length)
         origin = base + np.arange(len(base)) * (length + 1)
         piece = np.searchsorted(origin, low, side="right") - 1
-        found.append((uid[piece], start[piece] + low - origin[piece], start[piece] + high - origin[piece]))
+        return uid[piece], start[piece] + low - origin[piece], start[piece] + high - origin[piece]
+
+    def look(group: pa.Table) -> pa.Table:
+        pieces = group.filter(pc.invert(group.column("known"))).combine_chunks()
+        found = [searched(pieces)] if len(pieces) else []
         # A copy comes after the piece it is listed with, so each of its windows starts earlier.
-        for uids, starts, n in zip(group.column("copy_uids"), group.column("copy_starts"), windows):
+        for uids, starts, n in zip(group.column("copy_uids"), group.column("copy_starts"), group.column("windows").to_numpy()):
             if uids.is_valid:
                 begin = np.frombuffer(starts.as_py(), np.int32).astype(np.int64)
                 found.append((np.frombuffer(uids.as_py(), np.int64), begin, begin + n + length - 1))

@@ -9,7 +9,7 @@ from hashlib import sha256
 import numpy as np
 import pytest
 
-from fencepost.llm import byte_repeats, decontamination, language_model, packing, quality_rules, simhash, surrogates, token_counts, word_repeats
+from fencepost.llm import byte_repeats, decontamination, language_model, packing, quality_rules, repeats, simhash, surrogates, token_counts, word_repeats
 from fencepost.llm.suffixes import common_prefixes, suffix_array
 from fencepost.llm.texts import numbered, tokenizer_file
 
@@ -74,6 +74,26 @@ def test_repeated_words_are_cut(docs):
         assert (got[i].n_words, bytes(got[i].kept)) == (len(texts[i]), b" ".join(kept))
 
 
+def test_a_phrase_in_many_surroundings_is_not_searched_in_one_place(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "GROUP_BYTES", 20_000)
+    monkeypatch.setattr(repeats, "FREQUENT", 100, raising=False)
+    chance = random.Random(5)
+    prose = lambda n: [str(chance.randrange(10**6)) for _ in range(n)]
+    phrase, passage = prose(25), prose(30)
+    texts = [prose(30) + phrase + prose(30) + (passage if i % 50 == 0 else []) for i in range(300)]
+
+    def search(pieces, *places):
+        if len(pieces) > 100:
+            raise MemoryError(f"{len(pieces)} pieces in one place")
+        return word_repeats.earlier_windows(pieces, *places, 20)
+
+    docs = spark.createDataFrame([(i, " ".join(t).encode()) for i, t in enumerate(texts)], "_uid long, data binary")
+    found = repeats.repeated_spans(docs, 20, 4, word_repeats.word_units, word_repeats.word_pieces, search)
+    got = {r["_uid"]: repeats.merged(np.array(r.starts), np.array(r.ends)) for r in found.collect()}
+    for i, kept in enumerate(without_repeats(texts, 20)):
+        assert word_repeats.without(" ".join(texts[i]).encode(), got.get(i, []))[2].decode().split() == kept
+
+
 def test_windows_are_counted_where_the_last_word_occurs_again():
     text = np.array([1, 2, 0, 5, 4, 1, 1, 3, 0, 5, 4, 1, 1, 3, 0, 4])
     first, second = word_repeats.FMIndex(text).matches(text, np.array([8, 14]), 5)
