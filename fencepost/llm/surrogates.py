@@ -1,9 +1,11 @@
 """Personal data replaced by surrogates of the same type.
 
 E-mail addresses, phone numbers, IP addresses, card and account numbers, access
-tokens, and names after a form of address are found in every text.  Each is
-replaced by a surrogate that depends on a secret key and on the value alone, so
-the same person or account stays the same across documents (coreference).
+tokens, and names are found in every text.  A name follows a form of address or
+begins with a listed first name; its parts are then found in the whole text, also
+where they stand alone.  Each is replaced by a surrogate that depends on a secret
+key and on the value alone, so the same person or account stays the same across
+documents (coreference).
 
 A surrogate keeps its type and format: letters stay letters of the same script
 and case, vowels stay vowels, digits stay digits, punctuation stays, a card
@@ -31,7 +33,9 @@ FIRST_NAMES = (
     "Alice Anna Camille Carmen Chloe Claire Clara Elena Emily Emma Hannah Ingrid Isabel Julia Laura Lena Lucia Maria Marie Mary Nina Olivia Sarah Sofia Sophie Susan".split(),
     "Adam Antonio Carlos Charles Daniel David Diego Erik Felix Hans Henri Jack James John Jonas Jorge Juan Karl Louis Lucas Martin Michael Paul Peter Robert Thomas".split(),
 )
-FORMS_OF_ADDRESS = "Mr Mrs Ms Miss Herr Frau Monsieur Madame Mme Señor Señora Sr Sra".split()
+FORMS_OF_ADDRESS = "Mr Mrs Ms Miss Herr Frau Monsieur Madame Mme Señor Señora Sr Sra Mx Mlle Mademoiselle Fräulein Dr Dra Doctor Prof Professor Sir Dame".split()
+#: Small words within surnames, which stay.
+PARTICLES = set("da de del della den der di du la le van von zu".split())
 #: Letters and digits that replace one another.
 CLASSES = (
     "0123456789",
@@ -48,9 +52,14 @@ EMAIL = re.compile(r"[\w.+-]*[\w+-]@[\w-]+(?:\.[\w-]+)*\.[A-Za-z]{2,}")
 DIGIT_OR_AT = re.compile(r"[0-9@]")
 TOKEN = re.compile(r"(?<!\w)(?=\w*[0-9])(?:[0-9a-f]{24,}|[0-9A-F]{24,}|[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30})(?!\w)")
 ADDRESS = re.compile(r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)", re.ASCII)
-NUMBER = re.compile(r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?)?\d(?:[ .-]?\d){6,18}(?!\w|\.\d)", re.ASCII)
-NAME = re.compile(rf"\b(?:{'|'.join(FORMS_OF_ADDRESS)})\b\.? +([^\W\d_]+(?:[ -][^\W\d_]+){{0,2}})")
+# A number ends where an IP address follows it.
+NUMBER = re.compile(rf"(?<![\w.])(?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{2,4}}\)[ .-]?)?\d(?:(?: (?!{ADDRESS.pattern})|[.-])?\d){{6,18}}(?!\w|\.\d)", re.ASCII)
 LISTED = {name for names in FIRST_NAMES for name in names}
+NAME_SIGNS = (*FORMS_OF_ADDRESS, *sorted(LISTED))
+BEFORE_NAME = re.compile(rf"\b(?:(?:(?:{'|'.join(FORMS_OF_ADDRESS)})\b\.? +)+|(?=(?:{'|'.join(sorted(LISTED))})\b))")
+#: An initial that more follows, or a word, also one like O'Neil.
+NAME_PART = re.compile(r"[^\W\d_]\.?(?=[ -][^\W\d_])|[^\W\d_]{2,}|[^\W\d_]['’][^\W\d_]{2,}")
+NAME_PARTS = 5
 
 
 def permuted(values: list[int], sizes: list[int], key: bytes, kind: str) -> list[int]:
@@ -122,6 +131,8 @@ def name(value: str, key: bytes) -> str:
     """First names within their gender's list; other names keep their script, length and capitals."""
     parts = re.split(r"([ -])", value)
     for k in range(0, len(parts), 2):
+        if parts[k] in PARTICLES:
+            continue
         own = next((g for g, names in enumerate(FIRST_NAMES) if parts[k] in names), None)
         if own is None:
             parts[k] = reshaped(parts[k], key, "surname")
@@ -136,6 +147,34 @@ def name(value: str, key: bytes) -> str:
 KINDS = (("email", EMAIL, email), ("token", TOKEN, token), ("address", ADDRESS, address), ("number", NUMBER, number))
 
 
+def names(text: str) -> set[tuple[int, int]]:
+    """(start, end) of names, and of their parts wherever these stand in the text."""
+    found, parts = set(), set()
+    for hit in BEFORE_NAME.finditer(text):
+        at = end = hit.end()
+        for _ in range(NAME_PARTS):
+            part = NAME_PART.match(text, at)
+            if not part or not (part[0][0].isupper() or part[0] in PARTICLES):
+                break
+            if part[0][0].isupper():
+                end = part.end()
+                if part[0][1:].strip("."):
+                    parts.add(part[0])
+            at = part.end() + 1
+            if text[at - 1 : at] not in (" ", "-"):
+                break
+        if end > hit.end():
+            found.add((hit.end(), end))
+    for part in parts - LISTED:
+        at = text.find(part)
+        while at >= 0:
+            end = at + len(part)
+            if not (text[at - 1 : at].isalnum() or text[end : end + 1].isalnum()):
+                found.add((at, end))
+            at = text.find(part, end)
+    return found
+
+
 def entities(text: str) -> list[tuple[int, int, str]]:
     """(start, end, kind) of each entity, in order and without overlap."""
     found: list[tuple[int, int, str]] = []
@@ -151,15 +190,8 @@ def entities(text: str) -> list[tuple[int, int, str]]:
                         found.append((*hit.span(), kind))
             else:
                 found += [(*hit.span(), kind) for hit in pattern.finditer(text)]
-    if any(form in text for form in FORMS_OF_ADDRESS):
-        for hit in NAME.finditer(text):
-            end = hit.start(1)
-            for part in re.finditer(r"\w+", hit[1]):
-                if not part[0][0].isupper():
-                    break
-                end = hit.start(1) + part.end()
-            if end > hit.start(1):
-                found.append((hit.start(1), end, "name"))
+    if any(sign in text for sign in NAME_SIGNS):
+        found += [(start, end, "name") for start, end in names(text)]
     rank = {kind: k for k, (kind, _, _) in enumerate(KINDS)}
     chosen: list[tuple[int, int, str]] = []
     for start, end, kind in sorted(set(found), key=lambda e: (e[0], rank.get(e[2], 9), -e[1])):

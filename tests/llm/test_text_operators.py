@@ -151,6 +151,25 @@ def test_surrogates_are_distinct_and_keep_their_type(spark):
     assert surrogates.check_digit(digits[:-1]) == int(digits[-1])
 
 
+def test_names_are_replaced_alike_wherever_they_stand():
+    # Made-up people.
+    text = "Anna Weber and Dr. Weber met Mr J. Smith. Later Smith left, and so did Weber's friend Ludwig. Prof. Dr. Eva von Stein and Mr O'Neil stayed."
+    new = surrogates.replaced(text, b"key")[0]
+    for value in ("Anna", "Weber", "J.", "Smith", "Eva", "Stein", "Neil"):
+        assert value not in new
+    words, before = new.replace(".", "").replace("'s", "").split(), text.replace(".", "").replace("'s", "").split()
+    for value in ("Weber", "Smith"):
+        assert len({w for w, b in zip(words, before) if b == value}) == 1
+    assert [b for w, b in zip(words, before) if w != b] == "Anna Weber Weber J Smith Smith Weber Eva Stein O'Neil".split()
+
+
+def test_an_address_after_a_phone_number_keeps_its_surrogate():
+    # Made-up numbers.
+    hits = surrogates.replaced("+1 (826) 555-4081 190.137.223.204", b"key")[1]
+    assert [h[:2] for h in hits] == [("number", "+1 (826) 555-4081"), ("address", "190.137.223.204")]
+    assert hits[1] == surrogates.replaced("from 190.137.223.204", b"key")[1][0]
+
+
 def test_language_model_learns_and_copes_with_unknown_words(docs):
     rows = language_model.scores(docs).collect()
     assert len(rows) == len(made_up_texts()) and all(r.score < 0 and np.isfinite(r.score) for r in rows)
