@@ -3,7 +3,8 @@
 The kernel compares two words by the letter triples they share, in order but
 not necessarily side by side; each letter skipped weakens a triple.  An insult
 with a letter slipped in or punctuation between its letters therefore stays
-close to the plain one.
+close to the plain one.  Letters that stand alone in a row are joined to one more
+word, so an insult spelled with spaces is compared as well.
 
 Comparing every word with every training word would be too slow, so the kernel
 is approximated from a few hundred landmarks (Nystrom): words that labelled
@@ -14,6 +15,7 @@ over that description, calibrated to a probability, gives the score.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import islice
 
@@ -39,6 +41,9 @@ REMEMBERED = 250_000
 TEXTS_AT_ONCE, WORDS_AT_ONCE = 500, 20_000
 #: Landmarks that share an upper bound.
 GROUPED = 8
+#: One letter in UTF-8, perhaps with punctuation, and three or more of them in a row.
+LETTER = rb"[!-/:-@\[-`{-~]*(?:[a-z]|[\xc2-\xf4][\x80-\xbf]{1,3})[!-/:-@\[-`{-~]*"
+SPACED = re.compile(rb"(?<!\S)" + LETTER + rb"(?:\s+" + LETTER + rb"){2,}(?!\S)")
 EDGE, SYMBOLS = 31, 32
 GAPS = [(a, b) for a in range(1, SKIPPED + 2) for b in range(1, SKIPPED + 2)]
 
@@ -75,6 +80,12 @@ def norms(words: list[str]) -> np.ndarray:
     return np.sqrt(np.maximum(total, 1e-9))
 
 
+def candidates(text: bytes) -> set[bytes]:
+    """The distinct words of a text, and those spelled with white space between their letters."""
+    text = text.lower()
+    return {*text.split(), *(b"".join(run.split()) for run in SPACED.findall(text))}
+
+
 class Landmarks:
     """Similarities of words to the landmarks, and the closest one of each document."""
 
@@ -118,7 +129,7 @@ class Landmarks:
     def describe(self, texts: Iterator[bytes]) -> np.ndarray:
         """For each text, the similarity of its closest word to every landmark."""
         out, texts = [np.zeros((0, len(self.words)), np.float32)], iter(texts)
-        while sets := [set(text.lower().split()) for text in islice(texts, TEXTS_AT_ONCE)]:
+        while sets := [candidates(text) for text in islice(texts, TEXTS_AT_ONCE)]:
             if len(self.close) > REMEMBERED:
                 self.close.clear()
             new = [w for w in set().union(*sets) if w not in self.close] if self.words else []

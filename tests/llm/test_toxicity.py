@@ -14,6 +14,11 @@ def test_kernel_tolerates_inserted_letters_and_gaps():
     assert near[0] > 0.99 and near[1] > 0.99 and near[2] > 5 * near[3]
 
 
+def test_insults_spelled_with_spaces_are_compared():
+    rows = Landmarks(INSULTS).describe([b"you n i t w i t", b"what a D. i. m.  w. i. t. you are", b"plan a or b", b"nothing here"])
+    assert [row > 0.3 for row in rows.max(axis=1)] == [True, True, False, False]
+
+
 def test_held_out_texts_are_told_apart(spark):
     chance = random.Random(3)
     word = lambda: "".join(chance.choice("abcdefghij") for _ in range(chance.randint(2, 7)))
