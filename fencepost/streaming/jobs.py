@@ -254,7 +254,7 @@ def numbered_messages_job(
     batch id, with its closing total in a one-row side table, so a replay
     rewrites the same numbers and finding the earlier total reads one row
     per batch, not the messages.  With ``echo`` each value and the running
-    count are also printed to the console.
+    count are also printed to the console of the task that reads them.
     """
     messages = _messages_once(spark, source, fmt_in, source_options)
     totals = f"{table}/_totals"
@@ -269,9 +269,7 @@ def numbered_messages_job(
         closing = written.agg(F.coalesce(F.max("received"), F.lit(before)).alias("total"))
         closing.write.mode("overwrite").parquet(f"{totals}/batch={batch_id}")
         if echo:
-            for row in written.orderBy("received").toLocalIterator():
-                print(row["value"])
-                print(f"received {row['received']}")
+            written.select("value", "received").sortWithinPartitions("received").foreach(print_numbered)
 
     return messages.writeStream.foreachBatch(number).option("checkpointLocation", checkpoint)
 
@@ -307,6 +305,11 @@ def print_value(row: Row) -> None:
     print(row["value"], flush=True)
 
 
+def print_numbered(row: Row) -> None:
+    """One message value, unchanged, and the running count after it."""
+    print(f"{row['value']}\nreceived {row['received']}", flush=True)
+
+
 def echo_job(
     spark: SparkSession, source: str, checkpoint: str, fmt_in: str = "parquet", source_options: dict | None = None
 ) -> DataStreamWriter:

@@ -12,6 +12,7 @@ from test_streaming import _made_up_topic, _write_parts
 from fencepost.functions.geometry import LIVE_FENCE, inside_fence
 from fencepost.functions.records import decode, quarantine
 from fencepost.operators.patterns import distinct_messages
+from fencepost.streaming import jobs
 from fencepost.streaming.jobs import (
     decode_with_quarantine_jobs,
     hourly_counts,
@@ -57,6 +58,16 @@ def test_numbered_follower_counts_one_to_n(spark, scratch, landed):
     assert all(offsets == sorted(offsets) for offsets in by_partition.values())
 
 
+def test_numbered_messages_are_printed_where_they_are_read(spark, scratch, landed, capsys):
+    _, source, land_next = landed
+    land_next()
+    table = os.path.join(scratch, "numbered")
+    run_until_caught_up(numbered_messages_job(spark, source, table, os.path.join(scratch, "ck")))
+    assert "received" not in capsys.readouterr().out
+    jobs.print_numbered(spark.read.parquet(table).where("received = 1").first())
+    assert capsys.readouterr().out.endswith("\nreceived 1\n")
+
+
 def test_running_count_never_decreases(spark, scratch, landed):
     df, source, land_next = landed
     table, ck = os.path.join(scratch, "report"), os.path.join(scratch, "ck")
