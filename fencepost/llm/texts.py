@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +15,8 @@ from fencepost.session import work_path
 
 #: The characters that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
+#: Bytes of text that a task works on at once.
+PORTION_BYTES = 4_000_000
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
@@ -56,3 +62,14 @@ def tokenizer_file(name: str) -> str:
 def small_batches(spark: SparkSession, rows: int = 2000) -> None:
     """Hand whole texts to Python in smaller batches than the default, which is made for short rows."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+
+
+def portions(batch: pa.RecordBatch, column: int, size: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
+    """An Arrow batch in slices whose texts in ``column`` take about ``size`` bytes; a longer text is alone in its slice."""
+    ends = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
+    start = 0
+    while start < batch.num_rows:
+        before = int(ends[start - 1]) if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + size, "right")))
+        yield batch.slice(start, stop - start)
+        start = stop
