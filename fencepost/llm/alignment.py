@@ -29,6 +29,8 @@ from fencepost.llm.texts import portions, tokenizer_file, written
 from fencepost.llm.token_counts import byte_letters
 from fencepost.sources.tables import table
 
+#: Bytes of text aligned at once; their tokens take about fifty times as much memory.
+ALIGNED_BYTES = 1_000_000
 #: An id of the second vocabulary takes so many bits of a pair's number.
 B_BITS = 24
 
@@ -136,7 +138,7 @@ def token_groups(docs: DataFrame, byte_level: str, pieces: str, id_col: str = "d
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = aligner(*files.value)
         for batch in batches:
-            for part in portions(batch, 1):
+            for part in portions(batch, 1, ALIGNED_BYTES):
                 columns = both.aligned([text or "" for text in part.column(1).to_pylist()])
                 yield pa.RecordBatch.from_arrays([part.column(0), *columns], ["id", *(c.split()[0] for c in COLUMNS.split(", "))])
 
