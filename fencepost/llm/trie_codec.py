@@ -39,6 +39,7 @@ class WordTrie:
     def __init__(self, vocab: dict[str, int], merges: Iterable[tuple[str, str]], end: str):
         self.vocab, self.end = vocab, end
         self.rank = {pair: k for k, pair in enumerate(merges)}
+        self.number = {token: array("i", [k]).tobytes() for token, k in vocab.items()}
         self.longest = max(map(len, vocab))
         self.whole: dict[tuple[str | None, str], bool] = {}
 
@@ -68,34 +69,40 @@ class WordTrie:
 
     def last_token(self, path: list[str | None], word: str, depth: int, ended: bool) -> str:
         """The last token of the first ``depth`` letters of ``word``; ``path`` has those of all shorter prefixes."""
-        end = self.end if ended else ""
-        for start in range(max(0, depth - self.longest), depth):
-            token = word[start:depth] + end
-            if token in self.vocab and self.stays_whole(path[start], token, ended and bool(end)):
-                return token
+        first = max(0, depth - self.longest)
+        letters = word[first:depth] + self.end if ended else word[first:depth]
+        vocab, whole = self.vocab, self.whole
+        for start in range(first, depth):
+            token = letters[start - first :]
+            if token in vocab:
+                stays = whole.get((path[start], token))
+                if stays or stays is None and self.stays_whole(path[start], token, ended):
+                    return token
         raise ValueError(f"the vocabulary has no token for {word[depth - 1]!r}")
 
-    def encoded(self, words: Iterable[str]) -> Iterator[tuple[str, list[int]]]:
-        """Every distinct word with its ids, in the depth-first order of their trie."""
+    def encoded(self, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
+        """Every distinct word with its ids as 32-bit numbers, in the depth-first order of their trie."""
         path: list[str | None] = [None]
-        walked = ""
+        walked, end, last_token, number = "", len(self.end), self.last_token, self.number
         for word in sorted(set(words)):
+            size = len(word)
             shared = 0
-            for a, b in zip(word[:-1], walked):
+            for a, b in zip(walked, word):
                 if a != b:
                     break
                 shared += 1
+            shared = min(shared, size - 1)
             del path[shared + 1 :]
-            for depth in range(shared + 1, len(word)):
-                path.append(self.last_token(path, word, depth, False))
+            for depth in range(shared + 1, size):
+                path.append(last_token(path, word, depth, False))
             walked = word[:-1]
-            token = self.last_token(path, word, len(word), True)
-            ids, depth = [self.vocab[token]], len(word) - len(token) + len(self.end)
+            token = last_token(path, word, size, True)
+            ids, depth = [number[token]], size - len(token) + end
             while depth:
                 token = path[depth]
-                ids.append(self.vocab[token])
+                ids.append(number[token])
                 depth -= len(token)
-            yield word, ids[::-1]
+            yield word, b"".join(ids[::-1])
 
 
 class Codec:
@@ -113,19 +120,20 @@ class Codec:
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, special)) + ")" if special else "(?!)")
         library = Tokenizer.from_str(definition)
         self.normalized, self.pieces = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
-        self.token = {k: t for t, k in (model["vocab"] | special).items()}
+        split = next(p for p in tokenizer["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
+        self.ascii_pieces = regex.compile(split["pattern"]["Regex"]).findall
+        self.token = np.array([t for _, t in sorted((k, t) for t, k in (model["vocab"] | special).items())], object)
         self.known: dict[bytes, bytes] = {}
 
-    def split(self, word: bytes) -> list[str | int]:
-        """What the tokenizer encodes separately within a word: pieces in byte letters, and ids of special tokens."""
-        if word.isalpha():  # ASCII letters
-            return [word.decode().lower()]
-        if word[-1:] in (b",", b".") and word[:-1].isalpha():
-            return [word[:-1].decode().lower(), word[-1:].decode()]
-        parts: list[str | int] = []
-        for text in self.split_special.split(word.decode("utf-8", "replace")):
+    def split(self, word: bytes) -> list[str]:
+        """What the tokenizer encodes separately within a word, in byte letters; special tokens stay as they are."""
+        text = word.decode("utf-8", "replace")
+        if text.isascii() and text.isprintable() and "<" not in text:
+            return self.ascii_pieces(text.lower())
+        parts: list[str] = []
+        for text in self.split_special.split(text):
             if text in self.special:
-                parts.append(self.special[text])
+                parts.append(text)
             elif text:
                 parts += [piece for piece, _ in self.pieces(self.normalized(text))]
         return parts
@@ -134,10 +142,13 @@ class Codec:
         """Encode words not met before, all in one walk."""
         if len(self.known) + len(words) > REMEMBERED:
             self.known.clear()
-        parts = {word: self.split(word) for word in words if word not in self.known}
-        ids = {piece: array("i", k).tobytes() for piece, k in self.trie.encoded(p for s in parts.values() for p in s if isinstance(p, str))}
-        for word, split in parts.items():
-            self.known[word] = b"".join([ids[p] if isinstance(p, str) else array("i", [p]).tobytes() for p in split])
+        new = [word for word in words if word not in self.known]
+        letters = {word: word.decode().lower() for word in new if word.isalpha()}  # ASCII letters are one piece
+        others = {word: self.split(word) for word in new if word not in letters}
+        pieces = {*letters.values(), *(piece for split in others.values() for piece in split)} - self.special.keys()
+        ids = dict(self.trie.encoded(pieces)) | {token: array("i", [k]).tobytes() for token, k in self.special.items()}
+        self.known.update((word, ids[piece]) for word, piece in letters.items())
+        self.known.update((word, b"".join(map(ids.__getitem__, split))) for word, split in others.items())
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of every text, as 32-bit numbers.
@@ -148,9 +159,9 @@ class Codec:
         self.learn({word for text in words for word in text})
         return [b"".join(map(self.known.__getitem__, text)) for text in words]
 
-    def decode(self, ids: Iterable[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The text that the tokenizer makes of ids: its tokens, special ones included, with a space between them."""
-        return " ".join(map(self.token.__getitem__, ids))
+        return " ".join(self.token[ids].tolist())
 
 
 _codecs: dict[int, Codec] = {}
@@ -209,7 +220,7 @@ def decoded(rows: DataFrame, tokenizer: str, ids_col: str = "ids", text_col: str
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
-                made = [texts.decode(ids or ()) for ids in part.column(at).to_pylist()]
+                made = [texts.decode(ids.values.to_numpy()) if ids.is_valid else "" for ids in part.column(at)]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(made, pa.string())], [*part.schema.names, text_col])
 
     return rows.mapInArrow(decode, StructType([*rows.schema, StructField(text_col, StringType())]))
