@@ -31,7 +31,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fencepost.llm.texts import utf8, written
+from fencepost.llm.texts import portions, utf8, written
 
 MULTIPLIER = 0x9E3779B97F4A7C15
 #: Units handled at once while anchors are chosen; positions within take PLACE_BITS.
@@ -177,7 +177,7 @@ def frequent_anchors(docs: DataFrame, total: int, length: int, k: int, units: Ca
     share = 1 + total // SAMPLED_BYTES
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in portions(whole, 0, GROUP_BYTES)):
             hashes, ends, _ = units(batch.column(0))
             yield pa.RecordBatch.from_arrays([pa.array(pieces_of(hashes, ends, length, k)[3].view(np.int64))], ["anchor"])
 
@@ -197,7 +197,8 @@ def repeated_spans(docs: DataFrame, length: int, k: int, units: Callable, piece_
     frequent = frequent_anchors(docs, total, length, k, units)
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        # Hashes, pieces and windows take many times the memory of the texts.
+        for batch in (part for whole in batches for part in portions(whole, 1, GROUP_BYTES)):
             hashes, ends, raw = units(batch.column(1))
             doc, first, windows, anchor = pieces_of(hashes, ends, length, k)
             size = raw.itemsize
