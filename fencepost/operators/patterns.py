@@ -34,6 +34,11 @@ SEQUENCES = {"partition": BY_PARTITION, "node": BY_NODE}
 Condition = Callable[[Callable[[str], Column]], Column]
 
 
+def along_node() -> Column:
+    """A number that never falls along a node's events; rounding only makes near offsets equal."""
+    return F.col("partition") * F.lit(2.0**63) + F.col("offset")
+
+
 def distinct_messages(df: DataFrame) -> DataFrame:
     """Rows of ``df`` with stored copies of one message counted once.
 
@@ -70,12 +75,15 @@ def with_predecessors(
     Stored copies of one message (identical rows) count once.  ``keep`` names
     the event columns needed afterwards (besides the message key and the
     carried fields); only those travel through the shuffle.  ``None`` keeps all.
+    Node sequences are cut evenly, which reads ``events`` several times: pass
+    a stored table.
     """
     key, order = _sequence(by)
     if keep is not None:
         events = events.select(*dict.fromkeys([*MESSAGE_KEY, *key, *order, *carry, *keep]))
     return predecessors(
-        sequence_input(events, by), key, order, list(carry), k=k, bucket_width=bucket_width, drop_copies=True
+        sequence_input(events, by), key, order, list(carry), k=k, bucket_width=bucket_width, drop_copies=True,
+        along=along_node() if by == "node" else None,
     )
 
 

@@ -12,6 +12,11 @@ every bucket) windowed per key.
 
 Only the bucket summary is ever windowed per whole key, and it has at most
 ``2k`` rows per bucket.
+
+Buckets of offsets suit sequences that are dense in their last order column.
+For any other order, such as one node's events by time, pass ``along``: a
+number that never falls along a sequence.  Then only sequences with more than
+one task's share of all rows are cut, evenly, and all others stay whole.
 """
 
 from __future__ import annotations
@@ -26,6 +31,7 @@ DEFAULT_BUCKET_WIDTH = 1 << 16
 BUCKET_WIDTH_CONF = "fencepost.sequence.bucketWidth"
 
 _B = "_seq_bucket"
+_CUT = "_seq_cut"
 _RN = "_seq_rn"
 _N = "_seq_n"
 
@@ -36,18 +42,46 @@ def _width(df: DataFrame, width: int | None) -> int:
     return int(df.sparkSession.conf.get(BUCKET_WIDTH_CONF, str(DEFAULT_BUCKET_WIDTH)))
 
 
-def _bucketed(df: DataFrame, key: list[str], order: list[str], width: int | None) -> tuple[DataFrame, list[str]]:
+def evenly_cut(df: DataFrame, key: list[str], along: Column, shares: int | None = None) -> DataFrame:
+    """Add the bucket of each row: 0, or for sequences with over 1/``shares`` of all rows, its part of that sequence.
+
+    The parts are cut at quantiles of ``along``, so each holds about one share
+    of all rows (rows with equal ``along`` stay together).  Fewer than
+    ``shares`` sequences can be that long, and all cuts together number less
+    than twice that, which bounds the broadcast.  ``shares`` defaults to the
+    number of shuffle partitions.  The rows are read twice more, for the key
+    columns and ``along`` alone, so pass a stored table.
+    """
+    shares = shares or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows"))
+    total = df.count()
+    long = counts.where(F.col("_rows") * shares > total)
+    places = [k / shares for k in range(1, shares)] or [0.5]
+    quantiles = F.percentile_approx(along, places, 10 * shares)
+    found = df.join(F.broadcast(long), key).groupBy(*key).agg(quantiles.alias("_at"), F.first("_rows").alias("_rows"))
+    step = F.greatest(F.lit(1), F.floor(F.lit(total) / F.col("_rows")))
+    cuts = found.select(*key, F.filter("_at", lambda _, k: (k + 1) % step == 0).alias("_at"))
+    part = F.size(F.filter("_at", lambda at: at < along))
+    marked = df.join(F.broadcast(cuts), key, "left")
+    return marked.select(*df.columns, F.when(F.col("_at").isNull(), 0).otherwise(part).alias(_B), F.col("_at").isNotNull().alias(_CUT))
+
+
+def _bucketed(
+    df: DataFrame, key: list[str], order: list[str], width: int | None, along: Column | None = None, shares: int | None = None
+) -> tuple[DataFrame, list[str]]:
+    if along is not None:
+        return evenly_cut(df, key, along, shares), [*key, _B]
     width = _width(df, width)
     if width < 1:
         raise ValueError("bucket width must be positive")
     last = order[-1]
     bkey = [*key, *order[:-1], _B]
-    return df.withColumn(_B, F.floor(F.col(last) / F.lit(width))), bkey
+    return df.withColumn(_B, F.floor(F.col(last) / F.lit(width))).withColumn(_CUT, F.lit(True)), bkey
 
 
-def _bucket_window(key: list[str], order: list[str]):
+def _bucket_window(key: list[str], order: list[str], along: Column | None = None):
     # Buckets of one key in sequence order; used only on per-bucket summaries.
-    order_b = [*order[:-1], _B]
+    order_b = [_B] if along is not None else [*order[:-1], _B]
     return Window.partitionBy(*key).orderBy(*order_b) if key else Window.orderBy(*order_b)
 
 
@@ -60,12 +94,14 @@ def predecessors(
     bucket_width: int | None = None,
     drop_copies: bool = False,
     prefix: str = "prev",
+    along: Column | None = None,
+    shares: int | None = None,
 ) -> DataFrame:
     """Attach to each row the ``k`` rows directly before it in its sequence.
 
     A sequence is the rows with equal ``key`` columns, ordered by ``order``
     (unique within a key; the last order column must be integral, such as an
-    offset).  Adds ``{prefix}1`` .. ``{prefix}k``, each a struct of the
+    offset, unless ``along`` is given as for ``evenly_cut``).  Adds ``{prefix}1`` .. ``{prefix}k``, each a struct of the
     ``carry`` columns of that predecessor, or null when the sequence has fewer
     earlier rows.  With ``drop_copies``, rows identical in every column are
     stored copies of one row and count once; they are dropped right after the
@@ -74,7 +110,7 @@ def predecessors(
     if k < 1:
         raise ValueError("k must be at least 1")
     base_cols = df.columns
-    b, bkey = _bucketed(df, key, order, bucket_width)
+    b, bkey = _bucketed(df, key, order, bucket_width, along, shares)
     b = b.repartition(*[F.col(c) for c in bkey])
     if drop_copies:
         # Grouping on whole rows is satisfied by the bucket partitioning: no second shuffle.
@@ -85,13 +121,13 @@ def predecessors(
     lags = {f"_lag{j}": F.lag(item, j).over(w) for j in range(1, k + 1)}
     win = b.select("*", F.row_number().over(w).alias(_RN), F.count(F.lit(1)).over(w_all).alias(_N), *[c.alias(n) for n, c in lags.items()])
 
-    # Rows past the first k of their bucket have all k predecessors in the bucket.
-    inner = win.where(F.col(_RN) > k).select(
+    # Rows past the first k of their bucket have all k predecessors in the bucket, as have rows of uncut sequences.
+    inner = win.where((F.col(_RN) > k) | ~F.col(_CUT)).select(
         *base_cols, *[F.col(f"_lag{j}").alias(f"{prefix}{j}") for j in range(1, k + 1)]
     )
     # The first k rows of a bucket look back through the last rows of earlier
     # buckets: window the small summary of bucket heads and tails per key.
-    summary = win.where((F.col(_RN) <= k) | (F.col(_RN) > F.col(_N) - k))
+    summary = win.where(F.col(_CUT) & ((F.col(_RN) <= k) | (F.col(_RN) > F.col(_N) - k)))
     ws = Window.partitionBy(*key).orderBy(*order) if key else Window.orderBy(*order)
     heads = summary.select(
         "*", *[F.lag(item, j).over(ws).alias(f"{prefix}{j}") for j in range(1, k + 1)]
@@ -108,6 +144,8 @@ def running_max(
     inclusive: bool = True,
     bucket_width: int | None = None,
     drop_copies: bool = False,
+    along: Column | None = None,
+    shares: int | None = None,
 ) -> DataFrame:
     """Add ``out``: the greatest ``value`` over the rows up to each row of its sequence.
 
@@ -116,15 +154,15 @@ def running_max(
     table of bucket maxima; ``value`` may be a struct, compared field by field.
     """
     base_cols = df.columns
-    b, bkey = _bucketed(df.withColumn("_rv", value), key, order, bucket_width)
+    b, bkey = _bucketed(df.withColumn("_rv", value), key, order, bucket_width, along, shares)
     b = b.repartition(*[F.col(c) for c in bkey])
     if drop_copies:
         b = b.distinct()
     frame_end = Window.currentRow if inclusive else -1
     w = Window.partitionBy(*bkey).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
     local = b.withColumn("_local", F.max("_rv").over(w))
-    per_bucket = b.groupBy(*bkey).agg(F.max("_rv").alias("_bmax"))
-    wb = _bucket_window(key, order).rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = b.where(_CUT).groupBy(*bkey).agg(F.max("_rv").alias("_bmax"))
+    wb = _bucket_window(key, order, along).rowsBetween(Window.unboundedPreceding, -1)
     before = per_bucket.select(*bkey, F.max("_bmax").over(wb).alias("_before"))
     joined = local.join(before, on=bkey, how="left")
     best = F.greatest(F.col("_local"), F.col("_before"))

@@ -8,7 +8,7 @@ aside before any neighbour is looked up.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fencepost.functions.geometry import (
@@ -24,6 +24,7 @@ from fencepost.functions.records import NODE_FIELDS, quarantine, render_line, wi
 from fencepost.functions.times import utc_day, utc_hour
 from fencepost.operators.patterns import (
     MESSAGE_KEY,
+    along_node,
     distinct_messages,
     first_events,
     follows_another,
@@ -33,7 +34,7 @@ from fencepost.operators.patterns import (
 )
 from fencepost.operators.sequence import first_distinct_rows, predecessors, running_max, running_position
 from fencepost.operators.spatial import events_in_fences
-from fencepost.session import work_path
+from fencepost.session import stored, work_path
 from fencepost.sources.tables import decoded_events, geofences, node_messages
 
 EVENT_COLUMNS = ["partition", "offset", *NODE_FIELDS]
@@ -48,6 +49,12 @@ def _distinct_events(spark: SparkSession, tables: str) -> DataFrame:
     return distinct_messages(decoded_events(spark, tables))
 
 
+def _node_events(spark: SparkSession, tables: str, *columns: str | Column) -> DataFrame:
+    """Decoded events of known nodes with ``columns``, stored: cutting node sequences reads them several times."""
+    events = decoded_events(spark, tables).where(F.col("node_id").isNotNull())
+    return stored(events.select(*MESSAGE_KEY, "node_id", *columns), "node-events")
+
+
 def _seconds_between(later, earlier):
     # Exact to the microsecond: difference of epoch microseconds, then scaled.
     return (F.unix_micros(later) - F.unix_micros(earlier)).cast("double") / F.lit(1e6)
@@ -158,7 +165,7 @@ def adjacent_event_pairs(spark: SparkSession, tables: str) -> DataFrame:
 
 def adjacent_event_pairs_by_node(spark: SparkSession, tables: str) -> DataFrame:
     """Every decoded event paired with the previous event of the same node."""
-    seq = with_predecessors(decoded_events(spark, tables), "node", ["partition", "offset"], keep=[])
+    seq = with_predecessors(_node_events(spark, tables), "node", ["partition", "offset"], keep=[])
     return seq.where(F.col("prev1").isNotNull()).select(
         "node_id",
         F.col("prev1.partition").alias("prev_partition"),
@@ -215,7 +222,7 @@ def footprint_intersect_prev(spark: SparkSession, tables: str) -> DataFrame:
 
 def footprint_intersect_prev_by_node(spark: SparkSession, tables: str) -> DataFrame:
     """Events whose 20 km footprint intersects that of the same node's previous event."""
-    hits = footprint_hits(decoded_events(spark, tables), 1, "node", FOOTPRINT_DIAMETER_M, keep=[])
+    hits = footprint_hits(_node_events(spark, tables, "lat", "lon"), 1, "node", FOOTPRINT_DIAMETER_M, keep=[])
     return hits.where(F.col("hits") == 1).select(
         "partition", "offset", F.col("prev1.offset").alias("prev_offset"), "node_id", "lat", "lon"
     )
@@ -268,7 +275,7 @@ def footprint_overlap_runs(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _node_inside(spark: SparkSession, tables: str) -> DataFrame:
-    events = decoded_events(spark, tables).withColumn("inside", inside_fence(LIVE_FENCE))
+    events = _node_events(spark, tables, "msg_ts", inside_fence(LIVE_FENCE).alias("inside"))
     return with_predecessors(events, "node", ["partition", "offset", "inside", "msg_ts"], keep=[])
 
 
@@ -296,8 +303,7 @@ def fence_transitions_hourly(spark: SparkSession, tables: str) -> DataFrame:
     fences in the later set only are entries, in the earlier set only exits.
     A node's first event is neither.
     """
-    events = decoded_events(spark, tables).where(F.col("node_id").isNotNull())
-    located = events.select(*MESSAGE_KEY, "node_id", "msg_ts", "lat", "lon")
+    located = _node_events(spark, tables, "msg_ts", "lat", "lon")
     hits = events_in_fences(located, geofences(spark, tables))
     sets = distinct_messages(hits.select(*MESSAGE_KEY, "fence_id")).groupBy(*MESSAGE_KEY).agg(
         F.array_sort(F.collect_list("fence_id")).alias("fences")
@@ -305,7 +311,7 @@ def fence_transitions_hourly(spark: SparkSession, tables: str) -> DataFrame:
     with_sets = located.join(sets, MESSAGE_KEY, "left").withColumn(
         "fences", F.coalesce("fences", F.array().cast("array<bigint>"))
     )
-    seq = with_predecessors(with_sets, "node", ["fences"], keep=["msg_ts"])
+    seq = with_predecessors(stored(with_sets, "fence-sets"), "node", ["fences"], keep=["msg_ts"])
     moves = seq.where(F.col("prev1").isNotNull()).select(
         utc_hour("msg_ts").alias("hour"),
         F.array_except("fences", "prev1.fences").alias("entered"),
@@ -318,6 +324,30 @@ def fence_transitions_hourly(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def fence_trips(spark: SparkSession, tables: str) -> DataFrame:
+    """Trips of nodes from one fence to another, per pair of fences: how many, of how many nodes, and how long.
+
+    Events outside all fences don't interrupt a trip, so only events inside
+    one are put in order.  That order is producer time: late messages would
+    make trips where there were none.  A trip leads from every fence that was
+    left to every fence that was entered since the node's event before.
+    """
+    located = decoded_events(spark, tables).where(F.col("node_id").isNotNull()).select(*MESSAGE_KEY, "node_id", "msg_ts", "lat", "lon")
+    hits = events_in_fences(located, geofences(spark, tables)).select(*MESSAGE_KEY, "node_id", "msg_ts", "fence_id")
+    inside = distinct_messages(hits).groupBy(*MESSAGE_KEY, "node_id", "msg_ts").agg(F.collect_list("fence_id").alias("fences"))
+    order = ["msg_ts", "partition", "offset"]
+    time = F.unix_micros("msg_ts").cast("double")
+    seq = predecessors(stored(inside, "events-inside"), ["node_id"], order, ["msg_ts", "fences"], along=time)
+    trips = (
+        seq.withColumn("micros", F.unix_micros("msg_ts") - F.unix_micros("prev1.msg_ts"))
+        .withColumn("from_fence_id", F.explode(F.array_except("prev1.fences", "fences")))
+        .withColumn("to_fence_id", F.explode(F.array_except("fences", "prev1.fences")))
+    )
+    return trips.groupBy("from_fence_id", "to_fence_id").agg(
+        F.count(F.lit(1)).alias("trips"), F.count_distinct("node_id").alias("nodes"), (F.avg("micros") / 1e6).alias("mean_s")
+    )
+
+
 def node_dwell_in_fence(spark: SparkSession, tables: str) -> DataFrame:
     """Per node, each unbroken run of consecutive events inside the fence, first and last event."""
     seq = _node_inside(spark, tables)
@@ -333,7 +363,8 @@ def node_dwell_in_fence(spark: SparkSession, tables: str) -> DataFrame:
     # Only inside events take part; a run's start is the latest start at or before
     # the event among inside events, which is the run's own start because any
     # outside event in between would have opened a later run.
-    runs = running_max(starts, ["node_id"], ["partition", "offset"], F.col("_start"), "run_start")
+    starts = stored(starts, "events-inside")
+    runs = running_max(starts, ["node_id"], ["partition", "offset"], F.col("_start"), "run_start", along=along_node())
     item = F.struct("partition", "offset", "msg_ts")
     return (
         runs.groupBy("node_id", "run_start")
@@ -358,7 +389,7 @@ def node_position_jumps(spark: SparkSession, tables: str, max_speed_kmh: float =
     with no time between the messages (or a late timestamp) counts as too fast.
     Stationary repeats never appear.  Flags coordinate glitches of moving nodes.
     """
-    seq = with_predecessors(decoded_events(spark, tables), "node", ["offset", "msg_ts", "lat", "lon"], keep=[])
+    seq = with_predecessors(_node_events(spark, tables, "msg_ts", "lat", "lon"), "node", ["offset", "msg_ts", "lat", "lon"], keep=[])
     km = great_circle_km(F.col("prev1.lat"), F.col("prev1.lon"), F.col("lat"), F.col("lon"))
     seconds = _seconds_between(F.col("msg_ts"), F.col("prev1.msg_ts"))
     too_fast = (km > 0) & ((seconds <= 0) | (km / (seconds / 3600.0) > max_speed_kmh))
@@ -374,7 +405,7 @@ def node_position_jumps(spark: SparkSession, tables: str, max_speed_kmh: float =
 
 def reporting_gaps_per_node(spark: SparkSession, tables: str, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     """Silences longer than ``gap_seconds`` between consecutive decoded messages of a node."""
-    seq = with_predecessors(decoded_events(spark, tables), "node", ["offset", "msg_ts"], keep=[])
+    seq = with_predecessors(_node_events(spark, tables, "msg_ts"), "node", ["offset", "msg_ts"], keep=[])
     gap = _seconds_between(F.col("msg_ts"), F.col("prev1.msg_ts"))
     return seq.where(F.col("prev1").isNotNull() & (gap > gap_seconds)).select(
         "node_id", F.col("prev1.offset").alias("prev_offset"), "offset", gap.alias("gap_s")

@@ -375,3 +375,22 @@ SELECT fence_id, date_trunc('hour', msg_ts) AS hour,
 FROM seq WHERE was_inside IS NOT NULL AND inside <> was_inside
 GROUP BY ALL
 """
+
+FENCE_TRIPS_SQL = f"""
+WITH {DECODED_EVENTS_CTE}, {FENCE_TABLE_CTE},
+inside AS (
+  SELECT e.node_id, e.msg_ts, e."partition", e."offset", list(f.fence_id) AS held
+  FROM events e JOIN fences f ON ((e.lat - f.f_lat) / f.s_lat) ^ 2 + ((e.lon - f.f_lon) / f.s_lon) ^ 2 <= 1
+  WHERE e.node_id IS NOT NULL GROUP BY ALL
+),
+seq AS (
+  SELECT *, lag(held) OVER w AS before, lag(msg_ts) OVER w AS since FROM inside
+  WINDOW w AS (PARTITION BY node_id ORDER BY msg_ts, "partition", "offset")
+)
+SELECT a.fence_id AS from_fence_id, b.fence_id AS to_fence_id, count(*) AS trips, count(DISTINCT node_id) AS nodes,
+       avg(epoch_us(msg_ts) - epoch_us(since)) / 1e6 AS mean_s
+FROM seq, fences a, fences b
+WHERE list_contains(before, a.fence_id) AND NOT list_contains(held, a.fence_id)
+  AND list_contains(held, b.fence_id) AND NOT list_contains(before, b.fence_id)
+GROUP BY ALL
+"""

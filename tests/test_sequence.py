@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from pyspark.sql import functions as F
 
-from fencepost.operators.sequence import predecessors, running_max, running_position
+from fencepost.operators.sequence import evenly_cut, predecessors, running_max, running_position
 
 ROWS = st.lists(
     st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(0, 60), st.integers(-5, 5)),
@@ -69,6 +69,32 @@ def test_running_max_matches_brute_force(spark, rows, width, inclusive):
     assert got == expect
 
 
+@settings(max_examples=20, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=ROWS, k=st.integers(1, 3), shares=st.sampled_from([1, 2, 5, 40]))
+def test_sequences_in_any_order_match_brute_force(spark, rows, k, shares):
+    # Ordered by a value that repeats and falls below zero, then by position: no offsets at all.
+    df = _frame(spark, list(dict.fromkeys(rows))).distinct()
+    along = F.col("v").cast("double")
+    near = predecessors(df, ["k"], ["v", "pos"], ["v", "pos"], k=k, along=along, shares=shares)
+    high = running_max(df, ["k"], ["v", "pos"], F.col("pos"), "m", along=along, shares=shares)
+    got = {(r.k, r.v, r.pos): tuple(r[f"prev{j}"] and tuple(r[f"prev{j}"]) for j in range(1, k + 1)) for r in near.collect()}
+    most = {(r.k, r.v, r.pos): r.m for r in high.collect()}
+    for key in {r[0] for r in rows}:
+        seq = sorted({(v, pos) for name, pos, v in rows if name == key})
+        for i, (v, pos) in enumerate(seq):
+            assert got.pop((key, v, pos)) == tuple(seq[i - j] if i >= j else None for j in range(1, k + 1))
+            assert most.pop((key, v, pos)) == max(p for _, p in seq[: i + 1])
+    assert not got and not most
+
+
+def test_a_sequence_with_most_rows_is_cut_and_others_stay_whole(spark):
+    df = spark.range(10_000).selectExpr("if(id % 10 = 0, id, -1) AS k", "id AS pos")
+    parts = evenly_cut(df, ["k"], F.col("pos").cast("double"), shares=20).groupBy("k").agg(
+        F.count_distinct("_seq_bucket").alias("n"), F.max("_seq_bucket").alias("last")
+    )
+    assert {(r.k == -1, r.n) for r in parts.collect()} == {(True, 20), (False, 1)}
+
+
 @settings(max_examples=20, deadline=None, suppress_health_check=list(HealthCheck))
 @given(rows=ROWS, width=st.sampled_from([1, 3, 1000]))
 def test_running_position_over_all_keys(spark, rows, width):
