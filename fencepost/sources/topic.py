@@ -75,6 +75,24 @@ def follow_topic(
     return stream
 
 
+def follow_positions(spark: SparkSession, source: str, fmt: str = "parquet", **options) -> DataFrame:
+    """A published table as an unbounded stream from its start: ``seq``, each message's position, and ``value``.
+
+    ``publish`` sends the position as a header, as parallel writers don't keep
+    order and a topic with several partitions has none.
+    """
+    if fmt == "kafka":
+        reader = spark.readStream.format("kafka").option("startingOffsets", "earliest").option("includeHeaders", "true")
+        return positions_from_headers(reader.options(**options).load())
+    return spark.readStream.schema("seq bigint, value string").format(fmt).options(**options).load(source)
+
+
+def positions_from_headers(messages: DataFrame) -> DataFrame:
+    """``seq`` and ``value`` of Kafka messages that carry their position as a header; null without one."""
+    position = F.get(F.filter("headers", lambda h: h["key"] == "seq"), F.lit(0))["value"]
+    return messages.select(position.cast("string").cast("bigint").alias("seq"), F.col("value").cast("string").alias("value"))
+
+
 def _start_offsets(spark: SparkSession, source: str, fmt: str, saved: str, options: dict) -> DataFrame:
     # The last offset of each partition when the query first started: one row per topic partition.
     schema = "topic string, partition int, _start_end bigint"

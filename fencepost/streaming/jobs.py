@@ -19,9 +19,9 @@ from fencepost.functions.geometry import FOOTPRINT_DIAMETER_M, LIVE_FENCE, Fence
 from fencepost.functions.records import decode, quarantine, render_line
 from fencepost.operators.patterns import Condition, follows_another, footprint_hits, pattern_next
 from fencepost.operators.registry import locate_readings
-from fencepost.operators.sequence import running_position
+from fencepost.operators.sequence import head_rows, running_position
 from fencepost.sources.files import READING_SCHEMA, TIMESTAMP_FORMAT
-from fencepost.sources.topic import follow_topic
+from fencepost.sources.topic import follow_positions, follow_topic, write_topic
 from fencepost.streaming.state import NEW, StreamPattern, pattern_job, stream_distinct_messages
 
 EVENT_KEEP = ["topic", "partition", "offset", "msg_ts"]
@@ -99,6 +99,43 @@ def pattern_lines_job(
     return pattern_job(messages, pattern, lines, sink, checkpoint, fmt_out, **(sink_options or {}))
 
 
+def position_lines_job(
+    spark: SparkSession, source: str, sink: str, checkpoint: str, fence: Fence = LIVE_FENCE, fmt_in: str = "parquet",
+    fmt_out: str = "parquet", source_options: dict | None = None, sink_options: dict | None = None,
+) -> DataStreamWriter:
+    """Topic to topic for a published table: lines of events inside ``fence`` that follow another by position.
+
+    All messages form one sequence, however they are spread over partitions.
+    An event follows another unless it is the first, so the earliest event so
+    far is the only one to hold back.  It is written once an earlier one
+    arrives.  Messages may therefore arrive in any order, and the state is one
+    event.  It is kept beside ``checkpoint``, under the id of its micro-batch.
+    """
+    state = f"{checkpoint.rstrip('/')}-earliest"
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        events = decode(batch, keep=["seq"]).where(F.col("seq").isNotNull())
+        if batch_id:
+            events = events.unionByName(batch.sparkSession.read.schema(events.schema).parquet(f"{state}/batch={batch_id - 1}"))
+        events = events.dropDuplicates(["seq"]).persist()
+        try:
+            head_rows(events, ["seq"], 1).write.mode("overwrite").parquet(f"{state}/batch={batch_id}")
+            first = events.agg(F.min("seq")).first()[0]
+            line = render_line()
+            lines = events.where(inside_fence(fence) & (F.col("seq") > F.lit(first))).select(
+                F.col("seq").alias("position"), line.alias("line"), line.alias("value")
+            )
+            if fmt_out == "kafka":
+                write_topic(lines, sink, fmt_out, **(sink_options or {}))
+            else:
+                lines.write.mode("overwrite").format(fmt_out).options(**(sink_options or {})).save(f"{sink}/batch={batch_id}")
+        finally:
+            events.unpersist()
+
+    messages = follow_positions(spark, source, fmt_in, **(source_options or {}))
+    return messages.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+
+
 def quarantine_job(
     spark: SparkSession,
     source: str,

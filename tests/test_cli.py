@@ -6,10 +6,15 @@ import os
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from fencepost.__main__ import jobs, main
+from fencepost.functions.geometry import LIVE_FENCE, inside_fence
+from fencepost.functions.records import decode, render_line
 from fencepost.plans import messages
 from fencepost.plans.streams import topic_capture
 from fencepost.sources.files import write_csv
+from fencepost.sources.topic import positions_from_headers
 
 
 def test_every_plan_job_is_listed():
@@ -46,6 +51,35 @@ def test_publish_writes_one_message_for_each_row(spark, small, scratch):
     assert spark.read.parquet(topic).count() == table.count()
 
 
+def test_a_published_registry_is_matched_by_row_position_whatever_order_it_arrives_in(spark, small, scratch):
+    nodes, topic, lines = (os.path.join(scratch, name) for name in ("nodes", "topic", "lines"))
+    table = spark.read.parquet(os.path.join(small, "sensor_nodes.parquet")).orderBy("node_id", "start_timestamp")
+    write_csv(table, nodes)
+    assert main(["publish", "--csv", nodes, "--sink", topic]) == 0
+    numbered = [(k, r) for k, r in enumerate(table.collect(), 1)]
+    sent = spark.read.parquet(topic).select("seq", "value").collect()
+    assert sorted(m.seq for m in sent) == [k for k, _ in numbered]
+    landing = os.path.join(scratch, "landing")
+    # The last rows land first, and the job stops and resumes after every part.
+    for part in range(4, -1, -1):
+        rows = [m for m in sent if len(sent) * part <= 5 * (m.seq - 1) < len(sent) * (part + 1)]
+        spark.createDataFrame(rows, "seq bigint, value string").write.mode("append").parquet(landing)
+        command = ["follow", "--source", landing, "--sink", lines, "--checkpoint", os.path.join(scratch, "state")]
+        assert main([*command, "--order", "position", "--files-per-batch", "1", "--once"]) == 0
+    decoded = decode(spark.read.parquet(topic), keep=["seq"])
+    first = min(r.seq for r in decoded.select("seq").collect())
+    inside = decoded.where(inside_fence(LIVE_FENCE)).where(F.col("seq") > first).select("seq", render_line())
+    got = spark.read.parquet(lines).select("position", "line").collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, inside.collect())) and got
+
+
+def test_positions_are_read_from_message_headers(spark):
+    headers = "array<struct<key string, value binary>>"
+    rows = [(b"a", [("other", b"1"), ("seq", b"12")]), (b"b", []), (b"c", None)]
+    got = positions_from_headers(spark.createDataFrame(rows, f"value binary, headers {headers}"))
+    assert [tuple(r) for r in got.collect()] == [(12, "a"), (None, "b"), (None, "c")]
+
+
 def test_kafka_needs_its_brokers():
     with pytest.raises(SystemExit):
         main(["publish", "--csv", "nodes.csv", "--sink", "nodes", "--format", "kafka"])
