@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKET_WIDTH = 1 << 16
 BUCKET_WIDTH_CONF = "fencepost.sequence.bucketWidth"
 
-_B = "_seq_bucket"
-_CUT = "_seq_cut"
+BUCKET = "_seq_bucket"
+CUT = "_seq_cut"
 _RN = "_seq_rn"
 _N = "_seq_n"
 
@@ -63,25 +63,25 @@ def evenly_cut(df: DataFrame, key: list[str], along: Column, shares: int | None
     cuts = found.select(*key, F.filter("_at", lambda _, k: (k + 1) % step == 0).alias("_at"))
     part = F.size(F.filter("_at", lambda at: at < along))
     marked = df.join(F.broadcast(cuts), key, "left")
-    return marked.select(*df.columns, F.when(F.col("_at").isNull(), 0).otherwise(part).alias(_B), F.col("_at").isNotNull().alias(_CUT))
+    return marked.select(*df.columns, F.when(F.col("_at").isNull(), 0).otherwise(part).alias(BUCKET), F.col("_at").isNotNull().alias(CUT))
 
 
 def _bucketed(
     df: DataFrame, key: list[str], order: list[str], width: int | None, along: Column | None = None, shares: int | None = None
 ) -> tuple[DataFrame, list[str]]:
     if along is not None:
-        return evenly_cut(df, key, along, shares), [*key, _B]
+        return evenly_cut(df, key, along, shares), [*key, BUCKET]
     width = _width(df, width)
     if width < 1:
         raise ValueError("bucket width must be positive")
     last = order[-1]
-    bkey = [*key, *order[:-1], _B]
-    return df.withColumn(_B, F.floor(F.col(last) / F.lit(width))).withColumn(_CUT, F.lit(True)), bkey
+    bkey = [*key, *order[:-1], BUCKET]
+    return df.withColumn(BUCKET, F.floor(F.col(last) / F.lit(width))).withColumn(CUT, F.lit(True)), bkey
 
 
 def _bucket_window(key: list[str], order: list[str], along: Column | None = None):
     # Buckets of one key in sequence order; used only on per-bucket summaries.
-    order_b = [_B] if along is not None else [*order[:-1], _B]
+    order_b = [BUCKET] if along is not None else [*order[:-1], BUCKET]
     return Window.partitionBy(*key).orderBy(*order_b) if key else Window.orderBy(*order_b)
 
 
@@ -122,12 +122,12 @@ def predecessors(
     win = b.select("*", F.row_number().over(w).alias(_RN), F.count(F.lit(1)).over(w_all).alias(_N), *[c.alias(n) for n, c in lags.items()])
 
     # Rows past the first k of their bucket have all k predecessors in the bucket, as have rows of uncut sequences.
-    inner = win.where((F.col(_RN) > k) | ~F.col(_CUT)).select(
+    inner = win.where((F.col(_RN) > k) | ~F.col(CUT)).select(
         *base_cols, *[F.col(f"_lag{j}").alias(f"{prefix}{j}") for j in range(1, k + 1)]
     )
     # The first k rows of a bucket look back through the last rows of earlier
     # buckets: window the small summary of bucket heads and tails per key.
-    summary = win.where(F.col(_CUT) & ((F.col(_RN) <= k) | (F.col(_RN) > F.col(_N) - k)))
+    summary = win.where(F.col(CUT) & ((F.col(_RN) <= k) | (F.col(_RN) > F.col(_N) - k)))
     ws = Window.partitionBy(*key).orderBy(*order) if key else Window.orderBy(*order)
     heads = summary.select(
         "*", *[F.lag(item, j).over(ws).alias(f"{prefix}{j}") for j in range(1, k + 1)]
@@ -161,7 +161,7 @@ def running_max(
     frame_end = Window.currentRow if inclusive else -1
     w = Window.partitionBy(*bkey).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
     local = b.withColumn("_local", F.max("_rv").over(w))
-    per_bucket = b.where(_CUT).groupBy(*bkey).agg(F.max("_rv").alias("_bmax"))
+    per_bucket = b.where(CUT).groupBy(*bkey).agg(F.max("_rv").alias("_bmax"))
     wb = _bucket_window(key, order, along).rowsBetween(Window.unboundedPreceding, -1)
     before = per_bucket.select(*bkey, F.max("_bmax").over(wb).alias("_before"))
     joined = local.join(before, on=bkey, how="left")

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from fencepost.functions.geometry import LIVE_FENCE, inside_fence
 from fencepost.functions.text import decimal_or_null
 from fencepost.functions.times import utc_day, utc_hour
+from fencepost.operators.automaton import Stage, staged
 from fencepost.operators.registry import locate_readings
 from fencepost.operators.spatial import events_in_fences
-from fencepost.session import work_path
+from fencepost.session import stored, work_path
 from fencepost.sources.tables import READING_COLUMNS, geofences, sensor_nodes, sensor_readings
 
 # Relative standard deviation of the distinct-count sketch, and the accuracy
@@ -20,6 +21,8 @@ QUANTILE_ACCURACY = 10000
 QUANTILES = [0.5, 0.9, 0.99]
 # Squares per degree when nodes are compared with others in their area.
 AREAS_PER_DEGREE = 20
+# Fine dust: an alarm needs so many readings above the first value, and one below the second clears it.
+DUST_HIGH, DUST_LOW, DUST_READINGS = 100.0, 50.0, 3
 
 
 def numeric_value(col="value_hrf"):
@@ -154,3 +157,23 @@ def node_vs_area_means(spark: SparkSession, tables: str) -> DataFrame:
         (F.sum("total") / F.sum("n")).alias("node_mean"),
         (F.sum(F.col("n") * F.col("other_total") / F.col("other_n")) / F.sum("n")).alias("area_mean"),
     )
+
+
+def dust_alarm_episodes(spark: SparkSession, tables: str) -> DataFrame:
+    """Per sensor, its fine-dust alarms: runs of high readings with no low one between them, and when each cleared.
+
+    Middling readings neither count nor interrupt.  Of several readings of a
+    sensor at one time the greatest counts, so repeated rows change nothing.
+    An alarm that no low reading has cleared yet has no ``cleared_ts``.
+    """
+    sensor = ["node_id", "subsystem", "sensor"]
+    dust = sensor_readings(spark, tables).where(F.col("parameter") == "pm2_5").withColumn("value", numeric_value())
+    series = dust.where(F.col("value").isNotNull()).groupBy(*sensor, "reading_ts").agg(F.max("value").alias("value"))
+    telling = series.where((F.col("value") > DUST_HIGH) | (F.col("value") < DUST_LOW))
+    stages = [Stage(F.col("value") > DUST_HIGH, DUST_READINGS), Stage(F.col("value") < DUST_LOW)]
+    rows = staged(stored(telling, "dust-readings"), sensor, "reading_ts", stages)
+    high, low = F.when(F.col("stage") == 0, F.col("reading_ts")), F.when(F.col("stage") == 1, F.col("reading_ts"))
+    episodes = rows.groupBy(*sensor, "opened").agg(
+        F.min(high).alias("start_ts"), F.max(high).alias("end_ts"), F.count(high).alias("readings"), F.max("value").alias("max_value"), F.min(low).alias("cleared_ts")
+    )
+    return episodes.where(F.col("readings") >= DUST_READINGS).drop("opened")

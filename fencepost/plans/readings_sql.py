@@ -114,3 +114,18 @@ compared AS (
 SELECT node_id, subsystem, sensor, parameter, count(*) AS readings, avg(v) AS node_mean, avg(others) AS area_mean
 FROM compared WHERE others IS NOT NULL GROUP BY ALL
 """
+
+DUST_ALARM_EPISODES_SQL = f"""
+WITH series AS (
+  SELECT node_id, subsystem, sensor, timezone('UTC', reading_ts) AS ts, max({_NUMERIC}) AS v
+  FROM sensor_readings WHERE parameter = 'pm2_5' GROUP BY ALL HAVING v IS NOT NULL
+),
+marked AS (
+  SELECT *, count(*) FILTER (WHERE v < 50) OVER (
+    PARTITION BY node_id, subsystem, sensor ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS lows
+  FROM series
+)
+SELECT node_id, subsystem, sensor, min(ts) FILTER (WHERE v > 100), max(ts) FILTER (WHERE v > 100),
+       count(*) FILTER (WHERE v > 100) AS readings, max(v), min(ts) FILTER (WHERE v < 50)
+FROM marked GROUP BY node_id, subsystem, sensor, lows HAVING readings >= 3
+"""
