@@ -394,3 +394,26 @@ WHERE list_contains(before, a.fence_id) AND NOT list_contains(held, a.fence_id)
   AND list_contains(held, b.fence_id) AND NOT list_contains(before, b.fence_id)
 GROUP BY ALL
 """
+
+# A stream's final result; times are compared on each partition's clock.
+STREAM_FENCE_OVERSTAYS = f"""
+WITH {DECODED_EVENTS_CTE}, {FENCE_CTE},
+timed AS (
+  SELECT topic, "partition", "offset", msg_ts, node_id, {_INSIDE} AS inside,
+         max(msg_ts) OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS clock
+  FROM events, fence WHERE node_id IS NOT NULL
+),
+seq AS (
+  SELECT *, lag(inside) OVER (PARTITION BY topic, "partition", node_id ORDER BY "offset") AS was_inside FROM timed
+),
+due AS (
+  SELECT e.topic, e."partition", e.node_id, e."offset", e.msg_ts, min(d."offset") AS alert_offset
+  FROM seq e JOIN timed d ON d.topic = e.topic AND d."partition" = e."partition" AND d.clock > e.clock + INTERVAL 3600 SECOND
+  WHERE e.inside AND NOT e.was_inside GROUP BY ALL
+)
+SELECT "partition", node_id, "offset" AS entry_offset, msg_ts AS entry_ts, alert_offset FROM due
+WHERE NOT EXISTS (
+  SELECT 1 FROM timed x WHERE x.topic = due.topic AND x."partition" = due."partition" AND x.node_id = due.node_id
+    AND NOT x.inside AND x."offset" > due."offset" AND x."offset" < due.alert_offset
+)
+"""

@@ -37,6 +37,7 @@ from fencepost.streaming.jobs import (
     watermarked_fence_counts_job,
 )
 from fencepost.sources.topic import follow_topic
+from fencepost.streaming.overstays import overstays_job
 from fencepost.streaming.state import pattern_job
 
 
@@ -132,6 +133,17 @@ def footprint_overlap_topic_job(spark: SparkSession, tables: str, **where) -> Da
     return _lines(spark, tables, "footprint_overlap_topic_job", footprint_prev_stream(), **where)
 
 
+def stream_fence_overstays(
+    spark: SparkSession, tables: str, source: str | None = None, work: str | None = None, source_options: dict | None = None
+) -> DataFrame:
+    """Each node that enters the 20 km fence and hasn't left it within an hour, reported once."""
+    work = work or work_path(spark, "stream_fence_overstays")
+    run_until_caught_up(
+        overstays_job(spark, source or topic_capture(tables), f"{work}/alerts", f"{work}/checkpoint", source_options=source_options)
+    )
+    return spark.read.parquet(f"{work}/alerts").select("partition", "node_id", "entry_offset", "entry_ts", "alert_offset")
+
+
 def stream_decode_with_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     """Decode the topic continuously into a record table; malformed messages go to quarantine."""
     work = work_path(spark, "stream_decode_with_quarantine")
