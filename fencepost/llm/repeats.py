@@ -278,7 +278,7 @@ def merged(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
 def cut_documents(docs: DataFrame, found: DataFrame, cut: Callable, schema: str) -> DataFrame:
     """Apply ``cut(text, spans)`` to every document; its results follow the document's id in ``schema``."""
     names = [c.split()[0] for c in schema.split(",")]
-    found = written(found, "repeated-spans")
+    found = written(found, "repeated-spans", free_shuffle=True)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -19,14 +19,24 @@ WORD = r"[^\x20\x09-\x0D]+"
 PORTION_BYTES = 4_000_000
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+#: Whether Spark removes a query's shuffle files when it ends, or when the driver next collects garbage.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def written(df: DataFrame, name: str, free_shuffle: bool = False) -> DataFrame:
     """Write a result to the shared folder and read it back.
 
     This cuts the lineage: an executor lost later costs a reread, not a rerun
-    of everything before.
+    of everything before.  With ``free_shuffle``, the shuffle files behind the
+    result go at once, so that they don't take disk beside those of later steps.
     """
-    path = work_path(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
+    path, conf = work_path(df.sparkSession, name), df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP)
+    conf.set(SHUFFLE_CLEANUP, "true" if free_shuffle else before)
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
