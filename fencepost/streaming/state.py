@@ -12,12 +12,17 @@ own rows, so nothing is lost or doubled.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import zlib
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import TimestampType
 
 from fencepost.functions.records import decode
 from fencepost.operators.patterns import MESSAGE_KEY, SEQUENCES, sequence_input
@@ -88,12 +93,49 @@ def pattern_job(
     return messages.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
 
 
+#: Offsets of a topic partition whose arrival is remembered in one bitmap.
+BLOCK_BITS = 16
+
+
+def _unseen(key: tuple, parts: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The first copy of each message of one block of offsets; ``state`` holds the block's compressed bitmap."""
+    bitmap = zlib.decompress(state.get[0]) if state.exists else bytes(1 << BLOCK_BITS - 3)
+    seen = np.unpackbits(np.frombuffer(bitmap, np.uint8)).astype(bool)
+    for part in parts:
+        at = part["_bit"].to_numpy()
+        new = ~seen[at] & ~part["_bit"].duplicated().to_numpy()
+        seen[at] = True
+        yield part.loc[new].drop(columns="_bit")
+    state.update((zlib.compress(np.packbits(seen).tobytes()),))
+
+
 def stream_distinct_messages(sdf: DataFrame) -> DataFrame:
     """Streamed messages of a captured folder, each (topic, partition, offset) once.
 
     Files of a capture may arrive in any order, so a message is dropped only
-    if its own key was seen before, never for a low offset.  The state is one
-    key per message; a live topic delivers each offset once per query and
-    needs no such step.
+    if its own offset was seen before, never for being low.  The state is one
+    bit per offset, and next to nothing for blocks that are complete.  Blocks
+    of a busy partition are spread over the tasks.  A missing offset counts
+    as one more offset of its partition.  A live topic delivers each offset
+    once per query and needs no such step.
     """
-    return sdf.dropDuplicates(["topic", "partition", "offset"])
+    # Whole numbers and times cross to Python as text: pandas would turn columns with nulls into floats.
+    times = {f.name for f in sdf.schema if isinstance(f.dataType, TimestampType)}
+    texts = [(F.unix_micros(c) if c in times else F.col(c)).cast("string").alias(c) for c in sdf.columns]
+    offset = F.coalesce(F.col("offset"), F.lit(-1))
+    rows = sdf.select(
+        *texts,
+        F.shiftright(offset, BLOCK_BITS).alias("_block"),
+        offset.bitwiseAND(F.lit((1 << BLOCK_BITS) - 1)).cast("int").alias("_bit"),
+        F.col("topic").alias("_topic"),
+        F.col("partition").alias("_partition"),
+    )
+    names = sdf.columns
+    schema = ", ".join(f"`{c}` string" for c in names)
+    first = rows.groupBy("_topic", "_partition", "_block").applyInPandasWithState(
+        lambda key, parts, state: _unseen(key, (p[[*names, "_bit"]] for p in parts), state),
+        schema, "seen binary", "append", GroupStateTimeout.NoTimeout,
+    )
+    return first.select(
+        *[(F.timestamp_micros(F.col(f.name).cast("long")) if f.name in times else F.col(f.name).cast(f.dataType)).alias(f.name) for f in sdf.schema]
+    )
