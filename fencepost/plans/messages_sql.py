@@ -417,3 +417,14 @@ WHERE NOT EXISTS (
     AND NOT x.inside AND x."offset" > due."offset" AND x."offset" < due.alert_offset
 )
 """
+
+# Online periods: a node's messages in order of time, cut where it was silent for more than an hour.
+STREAM_ONLINE_PERIODS = f"""
+WITH {DECODED_EVENTS_CTE},
+cut AS (
+  SELECT *, CASE WHEN msg_ts - lag(msg_ts) OVER w <= INTERVAL 1 HOUR THEN 0 ELSE 1 END AS begins
+  FROM events WHERE node_id IS NOT NULL WINDOW w AS (PARTITION BY node_id ORDER BY msg_ts)
+),
+numbered AS (SELECT *, sum(begins) OVER (PARTITION BY node_id ORDER BY msg_ts, begins DESC ROWS UNBOUNDED PRECEDING) AS period FROM cut)
+SELECT node_id, min(msg_ts) AS start_ts, max(msg_ts) AS end_ts, count(*) AS messages FROM numbered GROUP BY node_id, period
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fencepost.functions.geometry import LIVE_FENCE, inside_fence
 from fencepost.functions.records import encode_value
+from fencepost.operators.areas import hulls, in_area
 from fencepost.operators.components import connected_components
 from fencepost.operators.patterns import MESSAGE_KEY, distinct_messages
 from fencepost.operators.registry import (
@@ -150,3 +151,15 @@ def node_reporting_audit(spark: SparkSession, tables: str) -> DataFrame:
         F.coalesce(F.max("readings"), F.lit(0)).alias("readings"),
         F.max("last_reading_ts").alias("last_reading_ts"),
     )
+
+
+def project_area_strays(spark: SparkSession, tables: str) -> DataFrame:
+    """Events sent from outside the area in which their project has its nodes.
+
+    The area is the smallest convex polygon that holds the positions of the
+    project's current registrations.  Projects without one are left out.
+    """
+    areas = hulls(current_registry(spark, tables), "project_id")
+    events = distinct_messages(decoded_events(spark, tables).where(F.col("project_id").isNotNull()))
+    strays = events.join(areas, "project_id").where(~in_area(F.col("lat"), F.col("lon"), F.col("corners")))
+    return strays.select("partition", "offset", "node_id", "project_id", "lat", "lon")

@@ -38,6 +38,7 @@ from fencepost.streaming.jobs import (
 )
 from fencepost.sources.topic import follow_topic
 from fencepost.streaming.overstays import overstays_job
+from fencepost.streaming.periods import current_periods, online_periods_job
 from fencepost.streaming.state import pattern_job
 
 
@@ -208,3 +209,13 @@ def echo_topic(spark: SparkSession, tables: str) -> DataFrame:
     run_until_caught_up(echo_job(spark, topic_capture(tables), f"{work}/echo_checkpoint"))
     run_until_caught_up(copy_topic_job(spark, topic_capture(tables), f"{work}/table", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/table").select("partition", "offset", "value")
+
+
+def stream_online_periods(
+    spark: SparkSession, tables: str, source: str | None = None, work: str | None = None, source_options: dict | None = None
+) -> DataFrame:
+    """Each node's online periods: stretches of messages without a silence of more than an hour."""
+    work = work or work_path(spark, "stream_online_periods")
+    source = source or topic_capture(tables)
+    run_until_caught_up(online_periods_job(spark, source, f"{work}/out", f"{work}/checkpoint", source_options=source_options))
+    return current_periods(spark, f"{work}/out")
