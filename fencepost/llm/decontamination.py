@@ -6,11 +6,13 @@ whole.  An Aho-Corasick automaton finds all exact piece hits in one pass over a
 document.  Myers' bit-parallel algorithm then computes the edit distance of the
 whole item around each hit.
 
-Case and the kind of white space do not count.
+Case and the kind of white space do not count.  A passage consists of whole
+words: the item "yes" is not in "yesterday".
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 
 import ahocorasick
@@ -18,28 +20,37 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fencepost.llm.texts import written
 from fencepost.sources.tables import table
 
 #: One edit is allowed for so many characters of an item.
 CHARACTERS_PER_EDIT = 20
+#: Shorter items, such as "yes" or "42", occur in unrelated documents and tell nothing.
+LEAST_CHARACTERS = 20
 #: Characters of benchmark text searched for in one pass over the documents.
 BLOCK_CHARACTERS = 4_000_000
+#: Letters and digits, without those of scripts that put no spaces between words (Thai to Burmese, Khmer, Chinese, Japanese).
+LETTER = r"[^\W\u0E00-\u109F\u1780-\u17FF\u2E80-\u9FFF\uF900-\uFAFF\U00020000-\U0003FFFF]"
+INSIDE_WORD = re.compile(LETTER + LETTER)
 
 
 def plain(text: str) -> str:
     return " ".join(text.lower().split())
 
 
-def best_match(pattern: str, text: str) -> tuple[int, int]:
-    """Smallest edit distance of ``pattern`` to any part of ``text``, and where the first such part ends."""
+def distances(pattern: str, text: str, from_start: bool = False) -> list[int]:
+    """The least edit distance of ``pattern`` to a passage that ends at each position of ``text``.
+
+    Passages may begin anywhere, or with ``from_start`` only where the text does.
+    """
     m = len(pattern)
     at: dict[str, int] = {}
     for k, c in enumerate(pattern):
         at[c] = at.get(c, 0) | 1 << k
-    full, last = (1 << m) - 1, 1 << (m - 1)
+    full, last, first = (1 << m) - 1, 1 << (m - 1), int(from_start)
     up, down, score = full, 0, m
-    best = (m, 0)
-    for end, c in enumerate(text, 1):
+    found = [m]
+    for c in text:
         eq = at.get(c, 0)
         diagonal = (((eq & up) + up) ^ up) | eq | down
         more = down | ~(diagonal | up) & full
@@ -48,11 +59,28 @@ def best_match(pattern: str, text: str) -> tuple[int, int]:
             score += 1
         elif less & last:
             score -= 1
-            if score < best[0]:
-                best = (score, end)
-        more, less = more << 1 & full, less << 1 & full
+        found.append(score)
+        more, less = (more << 1 | first) & full, less << 1 & full
         up = less | ~(diagonal | more) & full
         down = more & diagonal
+    return found
+
+
+def cuts_word(text: str, at: int) -> bool:
+    """Whether position ``at`` lies inside a word; scripts without spaces may be cut anywhere."""
+    return 0 < at < len(text) and INSIDE_WORD.match(text, at - 1) is not None
+
+
+def closest_passage(pattern: str, text: str, low: int, high: int, edits: int) -> tuple[int, int] | None:
+    """Distance and end of the passage of whole words in ``text[low:high]`` nearest to ``pattern``, if within ``edits``."""
+    best = None
+    for size, distance in enumerate(distances(pattern, text[low:high])):
+        end = low + size
+        if distance > edits or cuts_word(text, end):
+            continue
+        for back, exact in enumerate(distances(pattern[::-1], text[low:end][::-1], from_start=True)):
+            if exact <= edits and not cuts_word(text, end - back) and (best is None or exact < best[0]):
+                best = (exact, end)
     return best
 
 
@@ -82,23 +110,23 @@ class Items:
                     continue
                 number, item, edits = self.items[k]
                 start = end + 1 - size - offset
-                if k in tried and abs(tried[k] - start) == 0:
+                if tried.get(k) == start:
                     continue
                 tried[k] = start
                 low = max(0, start - edits)
-                distance, stop = best_match(item, text[low : start + len(item) + edits])
-                if distance <= edits:
-                    found[k] = (number, distance, low + stop)
+                passage = closest_passage(item, text, low, start + len(item) + edits, edits)
+                if passage:
+                    found[k] = (number, *passage)
         return list(found.values())
 
 
-def blocks(benchmark: DataFrame, id_col: str, text_col: str, characters: int) -> Iterator[list[tuple[int, str]]]:
-    """The benchmark's distinct items in blocks of bounded size; items without text are left out."""
+def blocks(benchmark: DataFrame, id_col: str, text_col: str, characters: int, least: int) -> Iterator[list[tuple[str | None, str]]]:
+    """The benchmark's distinct items, with their ids as text, in blocks of bounded size; those under ``least`` characters are left out."""
     block, size = [], 0
-    rows = benchmark.select(F.col(id_col).alias("i"), F.col(text_col).alias("t")).where("t is not null").distinct()
+    rows = benchmark.select(F.col(id_col).cast("string").alias("i"), F.col(text_col).alias("t")).where("t is not null").distinct()
     for row in rows.toLocalIterator():
         text = plain(row["t"])
-        if text:
+        if len(text) >= max(least, 1):
             block.append((row["i"], text))
             size += len(text)
         if size >= characters:
@@ -122,18 +150,20 @@ def leaks(
     item_text_col: str = "text",
     characters_per_edit: int = CHARACTERS_PER_EDIT,
     block_characters: int = BLOCK_CHARACTERS,
+    least_characters: int = LEAST_CHARACTERS,
 ) -> DataFrame:
     """One row for each document and benchmark item in it: ids, edit distance, and where the passage ends.
 
     The benchmark is the query set: it is taken in blocks of bounded size, and
     each block is searched for in every whole document.  Null texts hold
-    nothing.  Repeated rows of ``docs`` are searched each.
+    nothing.  Repeated rows of ``docs`` are searched each.  Items of fewer than
+    ``least_characters`` characters are not looked for.
     """
     id_type, item_type = docs.schema[id_col].dataType, benchmark.schema[item_col].dataType
-    schema = f"{id_col} {id_type.simpleString()}, {item_col} {item_type.simpleString()}, distance int, passage_end long"
+    schema = f"{id_col} {id_type.simpleString()}, {item_col} string, distance int, passage_end long"
     rows = docs.select(F.col(id_col), F.col(text_col)).where(F.col(text_col).isNotNull())
     result = docs.sparkSession.createDataFrame([], schema)
-    for block in blocks(benchmark, item_col, item_text_col, block_characters):
+    for block in blocks(benchmark, item_col, item_text_col, block_characters, least_characters):
         build = _searcher(docs.sparkSession, block, characters_per_edit)
 
         def search(batches: Iterator[pa.RecordBatch], build=build) -> Iterator[pa.RecordBatch]:
@@ -141,16 +171,29 @@ def leaks(
             for batch in batches:
                 hits = [(k, *hit) for k, text in enumerate(batch.column(1)) for hit in items.found_in(text.as_py())]
                 at, numbers, distances, ends = zip(*hits) if hits else ((), (), (), ())
-                numbers = pa.array(numbers) if hits else pa.array([], pa.int64())
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(at, pa.int32())), numbers, pa.array(distances, pa.int32()), pa.array(ends, pa.int64())], [id_col, item_col, "distance", "passage_end"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(at, pa.int32())), pa.array(numbers, pa.string()), pa.array(distances, pa.int32()), pa.array(ends, pa.int64())], [id_col, item_col, "distance", "passage_end"])
 
         result = result.unionByName(rows.mapInArrow(search, schema))
-    return result
+    return result.withColumn(item_col, F.col(item_col).cast(item_type))
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text", characters_per_edit: int = CHARACTERS_PER_EDIT, block_characters: int = BLOCK_CHARACTERS) -> DataFrame:
-    """``docs`` without the rows that hold a benchmark item; all other rows and columns stay as they are."""
-    for block in blocks(benchmark, item_col, item_text_col, block_characters):
+def drop_leaks(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    text_col: str = "text",
+    item_col: str = "item_id",
+    item_text_col: str = "text",
+    characters_per_edit: int = CHARACTERS_PER_EDIT,
+    block_characters: int = BLOCK_CHARACTERS,
+    least_characters: int = LEAST_CHARACTERS,
+) -> DataFrame:
+    """``docs`` without the rows that hold a benchmark item; all other rows and columns stay as they are.
+
+    Between the blocks of a large benchmark the rows left are written, so a
+    task holds one block at a time.
+    """
+    for n, block in enumerate(blocks(benchmark, item_col, item_text_col, block_characters, least_characters)):
+        docs = written(docs, "without-leaks") if n else docs
         build = _searcher(docs.sparkSession, block, characters_per_edit)
 
         def clean(batches: Iterator[pa.RecordBatch], build=build) -> Iterator[pa.RecordBatch]:

@@ -12,6 +12,8 @@ Everything is built from SQL functions and runs inside the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,7 +66,7 @@ def _without(text: Column, characters: str) -> Column:
 
 
 def measured(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Add the struct ``quality`` with each document's measures; a null text has no words and no lines."""
+    """Add the struct ``_quality`` with each document's measures; a null text has no words and no lines."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     solid = _without(text, SPACES)
     words = F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "")
@@ -106,7 +108,7 @@ def host_rates(scored: DataFrame, host_col: str) -> DataFrame:
     how much the rates differ beyond chance (method of moments).  Hosts that
     agree give a strong prior, hosts that differ a weak one.
     """
-    hosts = scored.groupBy(F.col(host_col).alias("_host")).agg(F.count("*").alias("docs"), F.sum(F.col("_failed").cast("long")).alias("failures"))
+    hosts = scored.groupBy(F.col(host_col).alias("_host")).agg(F.count("*").alias("docs"), F.sum(F.col("failed").cast("long")).alias("failures"))
     hosts = written(hosts, "host-failures")
     rate = F.col("failures") / F.col("docs")
     prior = hosts.agg(
@@ -124,37 +126,42 @@ def host_rates(scored: DataFrame, host_col: str) -> DataFrame:
     )
 
 
-def judged(docs: DataFrame, text_col: str = "text", host_col: str = "source", host_limit: float = HOST_LIMIT) -> DataFrame:
-    """Add ``_quality``, ``_failed``, ``_host_rate`` and ``_kept`` to every row of ``docs``.
+def judged(
+    docs: DataFrame, text_col: str = "text", host_col: str = "source", host_limit: float = HOST_LIMIT, carry: Sequence[str] = ("*",)
+) -> DataFrame:
+    """Each row of ``docs`` with its measures and verdict.
+
+    Columns: ``row`` (a struct of the columns ``carry``, so that no name can
+    clash), ``quality``, ``base_failed``, ``failed``, ``host_rate``, ``kept``.
+    Rows are never merged: repeated rows are judged alike.  A null host is a
+    host of its own.  An empty table gives an empty table.
 
-    Rows stay as they are and are never merged: repeated rows are judged alike.
-    A null host is a host of its own.  An empty table gives an empty table.
-    Names that start with an underscore and are used here are overwritten.
+    Texts are measured once.  The measures are written to the shared folder,
+    from where they are added up by host and joined with the result.
     """
-    narrow = docs.select(F.col(text_col).alias("_text"), F.col(host_col).alias("_host_in"))
-    rates = host_rates(measured(narrow, "_text").withColumn("_failed", rule_failed()), "_host_in")
-    rates = rates.select(F.col("_host").alias("_of"), F.col("host_rate").alias("_host_rate"))
-    scored = measured(docs, text_col).withColumn("_failed", rule_failed()).withColumn("_base_failed", base_failed())
-    joined = scored.join(rates, scored[host_col].eqNullSafe(rates["_of"]), "left").drop("_of")
-    return joined.withColumn("_kept", ~F.col("_failed") & (F.coalesce(F.col("_host_rate"), F.lit(0.0)) <= host_limit))
+    rows = docs.select(F.struct(*carry).alias("row"), F.col(text_col).alias("_text"), F.col(host_col).alias("host"))
+    scored = measured(rows, "_text").select("row", "host", "_quality", base_failed().alias("base_failed"), rule_failed().alias("failed"))
+    scored = written(scored.withColumnRenamed("_quality", "quality"), "measured-documents")
+    rates = host_rates(scored, "host").select("_host", "host_rate")
+    kept = ~F.col("failed") & (F.coalesce(F.col("host_rate"), F.lit(0.0)) <= host_limit)
+    return scored.join(rates, F.col("host").eqNullSafe(F.col("_host")), "left").drop("host", "_host").withColumn("kept", kept)
 
 
 def keep_good(docs: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs`` that pass, with their own columns."""
-    return judged(docs, **options).where("_kept").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """The rows of ``docs`` that pass, with their own columns and values."""
+    return judged(docs, **options).where("kept").select("row.*")
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its measures and whether it is kept."""
-    w, of = F.col("_quality.w"), F.col("_quality.c")
-    return judged(table(spark, folder, "documents").select("doc_id", "text", "source")).select(
-        "doc_id",
-        w["n_words"].alias("n_words"),
-        of["word_chars"].alias("word_chars"),
-        of["n_symbols"].alias("n_symbols"),
-        F.col("_quality.l.n_dup_lines").alias("n_dup_lines"),
-        w["n_repeat_words"].alias("n_repeat_words"),
-        F.col("_base_failed").alias("base_failed"),
-        F.col("_kept").alias("kept"),
-        F.col("_host_rate").alias("host_failure_rate"),
+    return judged(table(spark, folder, "documents"), carry=["doc_id"]).select(
+        "row.doc_id",
+        "quality.w.n_words",
+        "quality.c.word_chars",
+        "quality.c.n_symbols",
+        "quality.l.n_dup_lines",
+        "quality.w.n_repeat_words",
+        "base_failed",
+        "kept",
+        F.col("host_rate").alias("host_failure_rate"),
     )

@@ -177,9 +177,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, radius: int = 3) -> DataFrame:
     """``docs`` with one row left of each group of near duplicates, the first in the order of ids."""
-    rows = numbered(docs, id_col, text_col)
-    copies = near_duplicates(rows, "_uid", text_col, shingle, radius).where("component_id != _uid").select("_uid")
-    return rows.join(written(copies, "near-copies"), "_uid", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    # As one struct, the columns of ``docs`` can't clash with those used here.
+    rows = numbered(docs.select(F.struct("*").alias("row")), f"row.{id_col}", f"row.{text_col}")
+    copies = near_duplicates(rows, "_uid", f"row.{text_col}", shingle, radius).where("component_id != _uid").select("_uid")
+    return rows.join(written(copies, "near-copies"), "_uid", "left_anti").select("row.*")
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from fencepost.session import work_path
 
@@ -43,12 +44,12 @@ def written(df: DataFrame, name: str, free_shuffle: bool = False) -> DataFrame:
 def numbered(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", uid: str = "_uid") -> DataFrame:
     """Add a unique, never null row id that sorts like ``id_col``.
 
-    Where the ids are already unique, they are used as they are.  A table with
-    null or repeated ids gets new ones, in the order of (id, text), nulls
-    first; equal rows get different ids.
+    Where the ids are whole numbers and unique, they are used as they are.  A
+    table with null, repeated or other ids gets new ones, in the order of
+    (id, text), nulls first; equal rows get different ids.
     """
-    ids = docs.select(F.col(id_col).alias("i")).groupBy("i").count()
-    if ids.where("i is null or count > 1").isEmpty():
+    ids = docs.select(F.col(id_col).alias("i"))
+    if isinstance(ids.schema["i"].dataType, IntegralType) and ids.groupBy("i").count().where("i is null or count > 1").isEmpty():
         return docs.withColumn(uid, F.col(id_col).cast("long"))
     ordered = docs.orderBy(F.col(id_col).asc_nulls_first(), F.col(text_col).asc_nulls_first())
     return written(ordered.withColumn(uid, F.monotonically_increasing_id()), "numbered")

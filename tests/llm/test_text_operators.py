@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 from hashlib import sha256
 
 import numpy as np
@@ -138,6 +139,39 @@ def test_edited_benchmark_passages_are_found(spark, docs):
     assert decontamination.drop_leaks(docs, benchmark).count() == docs.count() - 1
 
 
+def edit_distance(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        before, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (x != y))
+    return row[-1]
+
+
+def test_passages_of_whole_words_equal_brute_force():
+    chance = random.Random(2)
+    found = 0
+    for _ in range(300):
+        text = "".join(chance.choice("aab ") for _ in range(14))
+        item = "".join(chance.choice("aab ") for _ in range(5))
+        ends = [i for i in range(len(text) + 1) if not (0 < i < len(text) and text[i - 1] != " " and text[i] != " ")]
+        least = min(edit_distance(item, text[i:j]) for i in ends for j in ends if i <= j)
+        passage = decontamination.closest_passage(item, text, 0, len(text), 2)
+        assert (passage[0] if passage else None) == (least if least <= 2 else None)
+        found += passage is not None
+    assert 0 < found < 300
+
+
+def test_items_match_whole_words_only(spark):
+    docs = spark.createDataFrame([("a", "he came yesterday"), ("b", "Yes, he did."), ("c", "他说是的吧")], "doc_id string, text string")
+    benchmark = spark.createDataFrame([(1, "yes"), (2, "是的"), (3, "")], "item_id int, text string")
+    found = decontamination.leaks(docs, benchmark, least_characters=1)
+    assert found.schema["item_id"].dataType.simpleString() == "int"
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [("b", 1), ("c", 2)]
+    assert decontamination.leaks(docs, benchmark).isEmpty()
+    assert decontamination.drop_leaks(docs, benchmark, least_characters=1, block_characters=1).count() == 1
+
+
 def test_surrogates_are_distinct_and_keep_their_type(spark):
     # Made-up people and numbers.
     text = "Frau Anna Weber, anna.weber@mail.example.com, +1 (243) 555-5526, 10.1.2.3, 4111 1111 1111 1111"
@@ -177,10 +211,34 @@ def test_language_model_learns_and_copes_with_unknown_words(docs):
     assert sum(r.score for r in learned) > sum(r.base_score for r in learned)
 
 
-def test_quality_rules_keep_rows_and_columns(docs):
-    judged = quality_rules.judged(docs).collect()
-    assert len(judged) == len(made_up_texts())
-    assert quality_rules.keep_good(docs).columns == docs.columns
+def measures(text: str) -> tuple[int, ...]:
+    """Words, their characters, symbols, repeated lines, and words in repeated 8-word windows, counted plainly."""
+    words = [w for w in re.split("[ \t-\r]+", text) if w]
+    lines = [line for line in text.split("\n") if line.strip(" \t\n\v\f\r")]
+    windows = [tuple(words[i : i + 8]) for i in range(len(words) - 7)]
+    twice = {i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(8)}
+    return len(words), sum(map(len, words)), sum(text.count(c) for c in "#*$%&|<>"), len(lines) - len(set(lines)), len(twice)
+
+
+def test_quality_measures_equal_plain_counts(spark, docs):
+    odd = ["# a line\n# a line\n \n \n", "a b c d e f g h " * 4 + "end", "x" * 50_000, "nbsp\u00a0inside <tag>|"]
+    table = docs.unionByName(spark.createDataFrame([(100 + i, t, "h", None) for i, t in enumerate(odd)], SCHEMA))
+    got = {r.row.doc_id: r for r in quality_rules.judged(table).collect()}
+    for i, text in [*enumerate(made_up_texts()), *enumerate(odd, 100)]:
+        q = got[i].quality
+        assert (q.w.n_words, q.c.word_chars, q.c.n_symbols, q.l.n_dup_lines, q.w.n_repeat_words) == measures(text or "")
+        assert got[i].base_failed == (q.w.n_words < 20 or 100 * q.w.n_repeat_words > 30 * q.w.n_words)
+
+
+def test_quality_rules_keep_columns_and_their_values(docs):
+    kept = quality_rules.keep_good(docs)
+    assert kept.columns == docs.columns and {r["_kept"] for r in kept.collect()} == {"x"}
+
+
+def test_ids_may_be_text(spark):
+    docs = spark.createDataFrame([("b", "some words " * 30), ("a", "some words " * 30)], "doc_id string, text string")
+    assert {r.doc_id: r.n_removed > 0 for r in word_repeats.without_repeats(docs).collect()} == {"a": True, "b": True}
+    assert [r.doc_id for r in simhash.keep_one(docs).collect()] == ["a"]
 
 
 def test_repeated_and_null_ids_and_empty_tables(spark, repeated):
