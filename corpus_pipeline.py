@@ -36,8 +36,8 @@ def personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the documents into sequences of 2048 tokens."""
-    return packing.packed(docs, tokenizer_file("byte_bpe_50k.json"))
+    """Pack the documents into sequences of 2048 tokens; each piece comes with its token ids."""
+    return packing.packed(docs, tokenizer_file("byte_bpe_50k.json"), with_ids=True)
 
 
 STAGES = [
