@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import math
 import os
 from collections import Counter
@@ -16,6 +17,7 @@ from fencepost.functions.records import NODE_FIELDS
 from fencepost.operators.components import connected_components
 from fencepost.operators.registry import locate_readings
 from fencepost.plans import files, messages, readings, registry
+from fencepost.session import checkpoint_root
 from fencepost.sources.files import EXACT_TEXT, READING_SCHEMA, write_csv
 
 NODE_DDL = ", ".join(f"{f} {'double' if f in ('lat', 'lon') else 'string'}" for f in NODE_FIELDS)
@@ -74,6 +76,18 @@ def test_components_match_union_find(spark):
     assert got == {i: find(i) for i in range(1, 15)}
 
 
+def test_components_of_a_long_chain_take_few_rounds(spark):
+    # Ids jump along the chain, so small ones are found everywhere and have to win everywhere.
+    n = 1500
+    links = spark.range(n - 1).selectExpr("(id * 389) % 1500 as src", "((id + 1) * 389) % 1500 as dst")
+    before = set(glob.glob(f"{checkpoint_root(spark).removeprefix('file://')}/fencepost/labels-*"))
+    labels = connected_components(spark.range(n), links)
+    assert labels.where("label = 0").count() == labels.count() == n
+    rounds = set(glob.glob(f"{checkpoint_root(spark).removeprefix('file://')}/fencepost/labels-*")) - before
+    assert 2 <= len(rounds) <= 12
+
+
+
 def test_clusters_and_neighbours_match_brute_force(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     cur = registry.current_registry(spark, folder).where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).collect()
