@@ -26,6 +26,7 @@ from pyspark.sql.types import TimestampType
 
 from fencepost.functions.records import decode
 from fencepost.operators.patterns import MESSAGE_KEY, SEQUENCES, sequence_input
+from fencepost.session import each_batch, stored
 from fencepost.sources.topic import write_topic
 
 #: Tells the events of the current micro-batch from those carried over.
@@ -46,10 +47,16 @@ class StreamPattern:
 
 
 def last_events(events: DataFrame, by: str, k: int) -> DataFrame:
-    """The last ``k`` events of every sequence; each task first keeps only its own last ones."""
+    """The last ``k`` events of every sequence, copies counted once.
+
+    Only keys are put in order, and each task first keeps only its own last
+    ones.  The events themselves are compared with where those begin.
+    """
     key, order = SEQUENCES[by]
     latest = Window.partitionBy(*key).orderBy(*[F.desc(c) for c in order])
-    return events.withColumn("_rank", F.row_number().over(latest)).where(F.col("_rank") <= k).drop("_rank")
+    keys = events.select(*key, F.struct(*order).alias("_from"), F.dense_rank().over(latest).alias("_rank")).where(F.col("_rank") <= k)
+    begin = keys.groupBy(*key).agg(F.min("_from").alias("_from"))
+    return events.join(begin, key).where(F.struct(*order) >= F.col("_from")).select(*events.columns).distinct()
 
 
 def beyond(events: DataFrame, seen: DataFrame, by: str) -> DataFrame:
@@ -69,28 +76,28 @@ def pattern_job(
     Each sequence must arrive in order, as a topic partition does.  A folder
     gets every match once, below ``batch=N``; a Kafka topic may get a match
     again after a failure.  The last events are kept beside ``checkpoint``.
+    Copies of a message are left to ``pattern``, which drops them where it
+    groups events anyway.
     """
     state = f"{checkpoint.rstrip('/')}-events"
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        events = sequence_input(decode(batch, keep=[*MESSAGE_KEY, "msg_ts"]), pattern.by).dropDuplicates(MESSAGE_KEY)
+        events = sequence_input(decode(batch, keep=[*MESSAGE_KEY, "msg_ts"]), pattern.by)
         if batch_id:
             seen = batch.sparkSession.read.schema(events.schema).parquet(f"{state}/batch={batch_id - 1}")
             events = beyond(events, seen, pattern.by).withColumn(NEW, F.lit(True)).unionByName(seen.withColumn(NEW, F.lit(False)))
         else:
             events = events.withColumn(NEW, F.lit(True))
-        events = events.persist()
-        try:
-            matches = pattern.match(events).where(NEW).select(*columns)
-            if fmt == "kafka":
-                write_topic(matches, sink, fmt, **options)
-            else:
-                matches.write.mode("overwrite").format(fmt).options(**options).save(f"{sink}/batch={batch_id}")
-            last_events(events.drop(NEW), pattern.by, pattern.k).write.mode("overwrite").parquet(f"{state}/batch={batch_id}")
-        finally:
-            events.unpersist()
-
-    return messages.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+        # Written rather than cached: steps that run side by side would each decode the messages.
+        events = stored(events, "micro-batch")
+        matches = pattern.match(events).where(NEW).select(*columns)
+        if fmt == "kafka":
+            write_topic(matches, sink, fmt, **options)
+        else:
+            matches.write.mode("overwrite").format(fmt).options(**options).save(f"{sink}/batch={batch_id}")
+        last_events(events.drop(NEW), pattern.by, pattern.k).write.mode("overwrite").parquet(f"{state}/batch={batch_id}")
+
+    return messages.writeStream.foreachBatch(each_batch(run)).option("checkpointLocation", checkpoint)
 
 
 #: Offsets of a topic partition whose arrival is remembered in one bitmap.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from test_streaming import _made_up_topic, _write_parts
 
 from fencepost.functions.geometry import LIVE_FENCE, inside_fence
 from fencepost.functions.records import decode
+from fencepost.session import each_batch
 from fencepost.streaming.jobs import copy_topic_job, hourly_fence_counts_job, run_until_caught_up, running_count_job
 
 KEY = ["topic", "partition", "offset"]
@@ -49,3 +51,17 @@ def test_a_follower_of_new_messages_keeps_those_that_arrive_while_it_is_stopped(
     firsts = df.where(F.col("offset") <= last // 3).groupBy("topic", "partition").agg(F.max("offset").alias("seen"))
     expect = df.join(firsts, ["topic", "partition"], "left").where("seen is null or offset > seen").dropDuplicates(KEY)
     assert spark.read.parquet(f"{scratch}/new").count() == expect.count() > 0
+
+
+def test_queries_on_a_micro_batch_fit_their_tasks_to_the_data(spark, scratch):
+    spark.range(10).write.parquet(f"{scratch}/in")
+    seen = []
+
+    def run(batch, _batch_id):
+        batch.groupBy("id").count().write.parquet(f"{scratch}/out")
+        seen.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+
+    rows = spark.readStream.schema("id long").parquet(f"{scratch}/in")
+    run_until_caught_up(rows.writeStream.foreachBatch(each_batch(run)).option("checkpointLocation", f"{scratch}/state"))
+    assert seen == ["true"]
+    assert len(glob.glob(f"{scratch}/out/*.parquet")) < int(spark.conf.get("spark.sql.shuffle.partitions"))
