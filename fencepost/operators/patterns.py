@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fencepost.functions.geometry import circles_intersect, intersects, point
-from fencepost.operators.sequence import predecessors
+from fencepost.operators.sequence import dealt, predecessors
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
 
@@ -47,7 +47,7 @@ def distinct_messages(df: DataFrame) -> DataFrame:
     message key first lets that aggregate hash whole rows without a sort, and
     leaves the rows partitioned by the message key for a join on it.
     """
-    return df.repartition(*[F.col(c) for c in MESSAGE_KEY]).distinct()
+    return dealt(df, MESSAGE_KEY).distinct()
 
 
 def _sequence(by: str) -> tuple[list[str], list[str]]:

@@ -42,6 +42,16 @@ def _width(df: DataFrame, width: int | None) -> int:
     return int(df.sparkSession.conf.get(BUCKET_WIDTH_CONF, str(DEFAULT_BUCKET_WIDTH)))
 
 
+def dealt(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows with equal ``columns`` together, over all shuffle partitions.
+
+    Spark would merge partitions until their compressed size fills a task.
+    Events are much alike, so millions of them fit, which take gigabytes once
+    they are sorted.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *[F.col(c) for c in columns])
+
+
 def evenly_cut(df: DataFrame, key: list[str], along: Column, shares: int | None = None) -> DataFrame:
     """Add the bucket of each row: 0, or for sequences with over 1/``shares`` of all rows, its part of that sequence.
 
@@ -111,7 +121,7 @@ def predecessors(
         raise ValueError("k must be at least 1")
     base_cols = df.columns
     b, bkey = _bucketed(df, key, order, bucket_width, along, shares)
-    b = b.repartition(*[F.col(c) for c in bkey])
+    b = dealt(b, bkey)
     if drop_copies:
         # Grouping on whole rows is satisfied by the bucket partitioning: no second shuffle.
         b = b.distinct()
@@ -155,7 +165,7 @@ def running_max(
     """
     base_cols = df.columns
     b, bkey = _bucketed(df.withColumn("_rv", value), key, order, bucket_width, along, shares)
-    b = b.repartition(*[F.col(c) for c in bkey])
+    b = dealt(b, bkey)
     if drop_copies:
         b = b.distinct()
     frame_end = Window.currentRow if inclusive else -1
@@ -185,7 +195,7 @@ def running_position(
     """
     base_cols = df.columns
     b, bkey = _bucketed(df, key, order, bucket_width)
-    b = b.repartition(*[F.col(c) for c in bkey])
+    b = dealt(b, bkey)
     if drop_copies:
         b = b.distinct()
     w = Window.partitionBy(*bkey).orderBy(*order)

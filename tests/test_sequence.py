@@ -120,3 +120,11 @@ def test_first_distinct_rows(spark, rows, n):
     rows = [first[(r[0], r[1])] for r in rows for _ in range(3 if r[2] > 2 else 1)]
     got = [tuple(r) for r in first_distinct_rows(_frame(spark, rows), ["k", "pos"], n).collect()]
     assert got == sorted(first.values())[:n]
+
+
+def test_sequences_are_not_merged_into_few_tasks(spark):
+    # Rows this much alike take next to no space once compressed, yet all of it once sorted.
+    rows = spark.range(80_000).selectExpr("if(id < 0, 'b', 'a') as k", "id as pos")
+    out = predecessors(rows, ["k"], ["pos"], ["pos"], bucket_width=1000)
+    most = out.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert most < 40_000
