@@ -34,26 +34,16 @@ from fencepost.llm.token_counts import byte_letters
 from fencepost.sources.tables import table
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED = 100_000
 #: Parts into which the pieces of one length are dealt to be ranked.
 RANK_PARTS = 64
 #: Fillings looked at for one sequence before the best one found is taken.
 NODES = 3000
 
 
-class Irregular(Exception):
-    """White space that does not fall apart at single spaces."""
-
-
-class WordIds(dict):
-    """Ids of words with the space before them, as little-endian 32-bit numbers.
-
-    Byte-level encoding never joins across a space that a word follows, so a
-    text's ids are those of its words one after another.
-    """
+class TextIds:
+    """Ids of texts under a byte-level tokenizer, as little-endian 32-bit numbers."""
 
     def __init__(self, definition: str):
-        super().__init__()
         tokenizer = json.loads(definition)
         byte = {letter: b for b, letter in byte_letters().items()}
         special = {t["content"]: t["id"] for t in tokenizer["added_tokens"]}
@@ -62,41 +52,21 @@ class WordIds(dict):
         if merged != sorted(merged):
             raise ValueError("the tokenizer's ids do not follow the order of its merges")
         ranks = {bytes(byte[c] for c in t): k for t, k in vocab.items()}
-        self.encoding = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
-
-    def encode(self, text: str) -> bytes:
-        ids = self.encoding.encode(text, allowed_special="all") if "<" in text else self.encoding.encode_ordinary(text)
-        return array("I", ids).tobytes()
-
-    def __missing__(self, word: bytes) -> bytes:
-        if word[-1:] in (b",", b".") and word[1:-1].isalpha():
-            return self[word[:-1]] + self[word[-1:]]
-        text = word.decode("utf-8", "replace")
-        if text[:1] == " " and (len(text) == 1 or text[1].isspace()):
-            raise Irregular
-        ids = self.encode(text)
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[word] = ids
-        return ids
+        self.encoding = tiktoken.Encoding("texts", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
     def ids(self, text: bytes) -> bytes:
-        if b"\0" not in text:
-            try:
-                return b"".join(map(self.__getitem__, text.replace(b" ", b"\0 ").split(b"\0")))
-            except Irregular:
-                pass
-        return self.encode(text.decode("utf-8", "replace"))
+        # Whole texts: word by word, most of the time would go into the calls.
+        return self.encoding.encode_to_numpy(text.decode("utf-8", "replace"), allowed_special="all").astype("<u4").tobytes()
 
 
-_compiled: dict[int, WordIds] = {}
+_compiled: dict[int, TextIds] = {}
 
 
-def compiled(definition: str) -> WordIds:
+def compiled(definition: str) -> TextIds:
     key = hash(definition)
     if key not in _compiled:
         _compiled.clear()
-        _compiled[key] = WordIds(definition)
+        _compiled[key] = TextIds(definition)
     return _compiled[key]
 
 
@@ -168,11 +138,11 @@ def pieces(docs: DataFrame, tokenizer: str, size: int, end: int, with_ids: bool)
     closing = array("I", [end]).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = compiled(definition.value)
+        encoder = compiled(definition.value)
         for batch in batches:
             rows = []
             for k, text in enumerate(batch.column(2)):
-                ids = words.ids(text.as_py()) + closing
+                ids = encoder.ids(text.as_py()) + closing
                 for piece, (start, length) in enumerate(cut(len(ids) // 4, size)):
                     part = ids[4 * start : 4 * (start + length)]
                     rows.append((k, piece, start, length, zlib.crc32(part), part if with_ids else None))

@@ -11,7 +11,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fencepost.llm import alignment, trie_codec
+from fencepost.llm import alignment, packing, trie_codec
 from fencepost.llm.texts import tokenizer_file
 
 WORDS, BYTES, PIECES = "word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"
@@ -52,6 +52,17 @@ def test_every_shared_beginning_is_walked_once():
     assert len(walked) == len(set(walked)) == len("understands") - 1 + len("oo") + 4
 
 
+def test_packed_texts_are_encoded_whole_with_the_ids_of_the_library():
+    encoder = packing.TextIds(open(tokenizer_file(BYTES), encoding="utf-8").read())
+    library, calls = Tokenizer.from_file(tokenizer_file(BYTES)), []
+    whole = encoder.encoding.encode_to_numpy
+    encoder.encoding.encode_to_numpy = lambda text, **how: calls.append(text) or whole(text, **how)
+    texts = [t or "" for t in odd_texts()]
+    for text in texts:
+        assert np.frombuffer(encoder.ids(text.encode()), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert calls == texts
+
+
 def brute_force_alignment(texts: list[str | None]) -> list[tuple]:
     first, second = Tokenizer.from_file(tokenizer_file(BYTES)), sentencepiece.SentencePieceProcessor(model_file=tokenizer_file(PIECES))
     first.encode_special_tokens = True
