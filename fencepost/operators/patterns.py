@@ -75,15 +75,16 @@ def with_predecessors(
     Stored copies of one message (identical rows) count once.  ``keep`` names
     the event columns needed afterwards (besides the message key and the
     carried fields); only those travel through the shuffle.  ``None`` keeps all.
-    Node sequences are cut evenly, which reads ``events`` several times: pass
-    a stored table.
+    The events are counted, and node sequences are cut evenly, which reads
+    ``events`` several times: pass a stored table.
     """
     key, order = _sequence(by)
     if keep is not None:
         events = events.select(*dict.fromkeys([*MESSAGE_KEY, *key, *order, *carry, *keep]))
+    events = sequence_input(events, by)
     return predecessors(
-        sequence_input(events, by), key, order, list(carry), k=k, bucket_width=bucket_width, drop_copies=True,
-        along=along_node() if by == "node" else None,
+        events, key, order, list(carry), k=k, bucket_width=bucket_width, drop_copies=True,
+        along=along_node() if by == "node" else None, rows=events.count(),
     )
 
 

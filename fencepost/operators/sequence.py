@@ -27,9 +27,12 @@ from pyspark.sql import functions as F
 # Consecutive values of the last order column (offsets) per bucket.  A bucket
 # is one task's share of a sequence; the summary holds 2k rows per bucket.
 # The session setting BUCKET_WIDTH_CONF overrides it for a whole job.
-DEFAULT_BUCKET_WIDTH = 1 << 16
+DEFAULT_BUCKET_WIDTH = 1 << 14
 BUCKET_WIDTH_CONF = "fencepost.sequence.bucketWidth"
 
+# Rows that a task puts in order, on average; larger tables get more tasks.
+TASK_ROWS = 250_000
+
 BUCKET = "_seq_bucket"
 CUT = "_seq_cut"
 _RN = "_seq_rn"
@@ -42,29 +45,34 @@ def _width(df: DataFrame, width: int | None) -> int:
     return int(df.sparkSession.conf.get(BUCKET_WIDTH_CONF, str(DEFAULT_BUCKET_WIDTH)))
 
 
-def dealt(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Rows with equal ``columns`` together, over all shuffle partitions.
+def tasks_for(df: DataFrame, rows: int) -> int:
+    """Tasks that put ``rows`` rows in order: all shuffle partitions, and more for a large table."""
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-rows // TASK_ROWS))
+
+
+def dealt(df: DataFrame, columns: list[str], rows: int = 0) -> DataFrame:
+    """Rows with equal ``columns`` together, over all shuffle partitions, or more if ``rows``, their number, needs them.
 
     Spark would merge partitions until their compressed size fills a task.
     Events are much alike, so millions of them fit, which take gigabytes once
     they are sorted.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *[F.col(c) for c in columns])
+    return df.repartition(tasks_for(df, rows), *[F.col(c) for c in columns])
 
 
-def evenly_cut(df: DataFrame, key: list[str], along: Column, shares: int | None = None) -> DataFrame:
+def evenly_cut(df: DataFrame, key: list[str], along: Column, shares: int | None = None, total: int | None = None) -> DataFrame:
     """Add the bucket of each row: 0, or for sequences with over 1/``shares`` of all rows, its part of that sequence.
 
     The parts are cut at quantiles of ``along``, so each holds about one share
     of all rows (rows with equal ``along`` stay together).  Fewer than
     ``shares`` sequences can be that long, and all cuts together number less
     than twice that, which bounds the broadcast.  ``shares`` defaults to the
-    number of shuffle partitions.  The rows are read twice more, for the key
+    number of tasks for ``total``, the number of rows.  The rows are read twice more, for the key
     columns and ``along`` alone, so pass a stored table.
     """
-    shares = shares or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    total = df.count() if total is None else total
+    shares = shares or tasks_for(df, total)
     counts = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows"))
-    total = df.count()
     long = counts.where(F.col("_rows") * shares > total)
     places = [k / shares for k in range(1, shares)] or [0.5]
     quantiles = F.percentile_approx(along, places, 10 * shares)
@@ -77,16 +85,21 @@ def evenly_cut(df: DataFrame, key: list[str], along: Column, shares: int | None
 
 
 def _bucketed(
-    df: DataFrame, key: list[str], order: list[str], width: int | None, along: Column | None = None, shares: int | None = None
+    df: DataFrame, key: list[str], order: list[str], width: int | None, along: Column | None = None, shares: int | None = None,
+    rows: int = 0,
 ) -> tuple[DataFrame, list[str]]:
+    """``df`` with its buckets, dealt to tasks by them, and the columns that tell the buckets apart."""
     if along is not None:
-        return evenly_cut(df, key, along, shares), [*key, BUCKET]
+        rows = rows or df.count()
+        bkey = [*key, BUCKET]
+        return dealt(evenly_cut(df, key, along, shares, rows), bkey, rows), bkey
     width = _width(df, width)
     if width < 1:
         raise ValueError("bucket width must be positive")
     last = order[-1]
     bkey = [*key, *order[:-1], BUCKET]
-    return df.withColumn(BUCKET, F.floor(F.col(last) / F.lit(width))).withColumn(CUT, F.lit(True)), bkey
+    cut = df.withColumn(BUCKET, F.floor(F.col(last) / F.lit(width))).withColumn(CUT, F.lit(True))
+    return dealt(cut, bkey, rows), bkey
 
 
 def _bucket_window(key: list[str], order: list[str], along: Column | None = None):
@@ -106,6 +119,7 @@ def predecessors(
     prefix: str = "prev",
     along: Column | None = None,
     shares: int | None = None,
+    rows: int = 0,
 ) -> DataFrame:
     """Attach to each row the ``k`` rows directly before it in its sequence.
 
@@ -116,12 +130,13 @@ def predecessors(
     earlier rows.  With ``drop_copies``, rows identical in every column are
     stored copies of one row and count once; they are dropped right after the
     shuffle that buckets the rows, so removing them costs no extra exchange.
+    ``rows``, the number of rows, gives a large table more tasks; with
+    ``along`` they are counted.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     base_cols = df.columns
-    b, bkey = _bucketed(df, key, order, bucket_width, along, shares)
-    b = dealt(b, bkey)
+    b, bkey = _bucketed(df, key, order, bucket_width, along, shares, rows)
     if drop_copies:
         # Grouping on whole rows is satisfied by the bucket partitioning: no second shuffle.
         b = b.distinct()
@@ -156,16 +171,17 @@ def running_max(
     drop_copies: bool = False,
     along: Column | None = None,
     shares: int | None = None,
+    rows: int = 0,
 ) -> DataFrame:
     """Add ``out``: the greatest ``value`` over the rows up to each row of its sequence.
 
     With ``inclusive=False`` the row itself is left out (null for the first row).
     Computed per bucket, then combined with a prefix maximum over the small
     table of bucket maxima; ``value`` may be a struct, compared field by field.
+    ``rows`` is as for ``predecessors``.
     """
     base_cols = df.columns
-    b, bkey = _bucketed(df.withColumn("_rv", value), key, order, bucket_width, along, shares)
-    b = dealt(b, bkey)
+    b, bkey = _bucketed(df.withColumn("_rv", value), key, order, bucket_width, along, shares, rows)
     if drop_copies:
         b = b.distinct()
     frame_end = Window.currentRow if inclusive else -1
@@ -195,7 +211,6 @@ def running_position(
     """
     base_cols = df.columns
     b, bkey = _bucketed(df, key, order, bucket_width)
-    b = dealt(b, bkey)
     if drop_copies:
         b = b.distinct()
     w = Window.partitionBy(*bkey).orderBy(*order)

@@ -49,6 +49,11 @@ def _distinct_events(spark: SparkSession, tables: str) -> DataFrame:
     return distinct_messages(decoded_events(spark, tables))
 
 
+def _partition_events(spark: SparkSession, tables: str, *columns: str) -> DataFrame:
+    """Decoded events with ``columns``, stored: putting them in order counts and reads them."""
+    return stored(decoded_events(spark, tables).select(*MESSAGE_KEY, *columns), "partition-events")
+
+
 def _node_events(spark: SparkSession, tables: str, *columns: str | Column) -> DataFrame:
     """Decoded events of known nodes with ``columns``, stored: cutting node sequences reads them several times."""
     events = decoded_events(spark, tables).where(F.col("node_id").isNotNull())
@@ -143,7 +148,7 @@ def geofence_match_pairs(spark: SparkSession, tables: str) -> DataFrame:
         ("start", lambda e: F.lit(True)),
         ("within", lambda e: inside_fence(LIVE_FENCE, e("lat"), e("lon"))),
     ]
-    m = pattern_next(decoded_events(spark, tables), stages, "partition", ["node_id", "lat", "lon"])
+    m = pattern_next(_partition_events(spark, tables, "node_id", "lat", "lon"), stages, "partition", ["node_id", "lat", "lon"])
     return m.select(
         F.col("within.partition").alias("partition"),
         *[F.col(f"start.{c}").alias(f"start_{c}") for c in ("offset", "node_id", "lat", "lon")],
@@ -153,7 +158,7 @@ def geofence_match_pairs(spark: SparkSession, tables: str) -> DataFrame:
 
 def adjacent_event_pairs(spark: SparkSession, tables: str) -> DataFrame:
     """Every decoded event paired with the event directly before it in its partition."""
-    seq = with_predecessors(decoded_events(spark, tables), "partition", ["offset", "node_id"], keep=[])
+    seq = with_predecessors(_partition_events(spark, tables, "node_id"), "partition", ["offset", "node_id"], keep=[])
     return seq.where(F.col("prev1").isNotNull()).select(
         "partition",
         F.col("prev1.offset").alias("prev_offset"),
@@ -214,7 +219,7 @@ def fence_daily_node_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 def footprint_intersect_prev(spark: SparkSession, tables: str) -> DataFrame:
     """Events whose 20 km footprint intersects that of the event directly before them in their partition."""
-    hits = footprint_hits(decoded_events(spark, tables), 1, "partition", FOOTPRINT_DIAMETER_M)
+    hits = footprint_hits(_partition_events(spark, tables, *NODE_FIELDS), 1, "partition", FOOTPRINT_DIAMETER_M)
     return hits.where(F.col("hits") == 1).select(
         "partition", "offset", F.col("prev1.offset").alias("prev_offset"), *NODE_FIELDS
     )
@@ -232,7 +237,7 @@ def footprint_intersect_any(spark: SparkSession, tables: str, k: int = 3, n: int
     """Events whose footprint intersects at least ``n`` of the ``k`` events before them."""
     if not 1 <= n <= k:
         raise ValueError("n must lie in 1..k")
-    hits = footprint_hits(decoded_events(spark, tables), k, "partition", FOOTPRINT_DIAMETER_M, keep=["node_id"])
+    hits = footprint_hits(_partition_events(spark, tables, "node_id", "lat", "lon"), k, "partition", FOOTPRINT_DIAMETER_M, keep=["node_id"])
     return hits.where(F.col("hits") >= n).select("partition", "offset", "node_id", "lat", "lon", "hits")
 
 
@@ -258,11 +263,12 @@ def footprint_overlap_runs(spark: SparkSession, tables: str) -> DataFrame:
     event's chain is the latest start at or before it (a running maximum over
     the sequence), and chains of two or more events are reported.
     """
-    hits = footprint_hits(decoded_events(spark, tables), 1, "partition", FOOTPRINT_DIAMETER_M, keep=[])
+    events = _partition_events(spark, tables, "lat", "lon")
+    hits = footprint_hits(events, 1, "partition", FOOTPRINT_DIAMETER_M, keep=[])
     marked = hits.select(
         *MESSAGE_KEY, F.when(F.coalesce(F.col("hits"), F.lit(0)) == 0, F.col("offset")).alias("_start")
     )
-    runs = running_max(marked, ["topic", "partition"], ["offset"], F.col("_start"), "run_start")
+    runs = running_max(marked, ["topic", "partition"], ["offset"], F.col("_start"), "run_start", rows=events.count())
     return (
         runs.groupBy("topic", "partition", "run_start")
         .agg(F.max("offset").alias("last_offset"), F.count(F.lit(1)).alias("events"))

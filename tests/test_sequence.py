@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from pyspark.sql import functions as F
 
+from fencepost.operators import sequence
 from fencepost.operators.sequence import evenly_cut, predecessors, running_max, running_position
 
 ROWS = st.lists(
@@ -128,3 +129,12 @@ def test_sequences_are_not_merged_into_few_tasks(spark):
     out = predecessors(rows, ["k"], ["pos"], ["pos"], bucket_width=1000)
     most = out.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
     assert most < 40_000
+
+
+def test_larger_tables_get_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sequence, "TASK_ROWS", 2000)
+    rows = spark.range(80_000).selectExpr("id % 100 as k", "id as pos")
+    for how in ({"bucket_width": 500, "rows": 80_000}, {"along": F.col("pos").cast("double")}):
+        for out in (predecessors(rows, ["k"], ["pos"], ["pos"], **how), sequence.running_max(rows, ["k"], ["pos"], F.col("pos"), "m", **how)):
+            most = out.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+            assert most < 8_000  # a tenth of the rows, though there are only 8 shuffle partitions
