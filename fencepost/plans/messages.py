@@ -32,7 +32,7 @@ from fencepost.operators.patterns import (
     pattern_next,
     with_predecessors,
 )
-from fencepost.operators.sequence import first_distinct_rows, predecessors, running_max, running_position
+from fencepost.operators.sequence import dealt, first_distinct_rows, predecessors, running_max, running_position
 from fencepost.operators.spatial import events_in_fences
 from fencepost.session import stored, work_path
 from fencepost.sources.tables import decoded_events, geofences, node_messages
@@ -305,18 +305,16 @@ def fence_transitions_hourly(spark: SparkSession, tables: str) -> DataFrame:
     """Per fence of the fence table and UTC hour of msg_ts: node entries and exits.
 
     Each decoded event gets the set of fences containing it (grid join, then
-    one small set per event); consecutive events of a node are compared, and
+    one small set per event, empty outside all fences); consecutive events of a node are compared, and
     fences in the later set only are entries, in the earlier set only exits.
     A node's first event is neither.
     """
     located = _node_events(spark, tables, "msg_ts", "lat", "lon")
     hits = events_in_fences(located, geofences(spark, tables))
-    sets = distinct_messages(hits.select(*MESSAGE_KEY, "fence_id")).groupBy(*MESSAGE_KEY).agg(
-        F.array_sort(F.collect_list("fence_id")).alias("fences")
-    )
-    with_sets = located.join(sets, MESSAGE_KEY, "left").withColumn(
-        "fences", F.coalesce("fences", F.array().cast("array<bigint>"))
-    )
+    event = [*MESSAGE_KEY, "node_id", "msg_ts"]
+    found = hits.select(*event, "fence_id").unionByName(located.select(*event, F.lit(None).cast("bigint").alias("fence_id")))
+    found = stored(found, "fence-hits")
+    with_sets = dealt(found, MESSAGE_KEY, found.count()).groupBy(*event).agg(F.array_sort(F.collect_set("fence_id")).alias("fences"))
     seq = with_predecessors(stored(with_sets, "fence-sets"), "node", ["fences"], keep=["msg_ts"])
     moves = seq.where(F.col("prev1").isNotNull()).select(
         utc_hour("msg_ts").alias("hour"),
