@@ -144,9 +144,13 @@ def quarantine_job(
     fmt_in: str = "parquet",
     source_options: dict | None = None,
 ) -> DataStreamWriter:
-    """Malformed messages of a topic, unchanged and with the rule they break, into a table."""
-    bad = quarantine(_messages_once(spark, source, fmt_in, source_options), keep=["partition", "offset", "msg_ts"])
-    return bad.writeStream.format("parquet").option("path", quarantined).option("checkpointLocation", checkpoint)
+    """Malformed messages of a topic, unchanged and with the rule they break, into a table.
+
+    Copies are identical, so only the keys of malformed messages are remembered to tell them.
+    """
+    bad = quarantine(follow_topic(spark, source, fmt_in, **(source_options or {})), keep=["topic", "partition", "offset", "msg_ts"])
+    bad = bad if fmt_in == "kafka" else bad.dropDuplicates(["topic", "partition", "offset"])
+    return bad.drop("topic").writeStream.format("parquet").option("path", quarantined).option("checkpointLocation", checkpoint)
 
 
 def decode_with_quarantine_jobs(

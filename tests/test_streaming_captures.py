@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+from datetime import datetime
 
 from pyspark.sql import functions as F
 from test_streaming import _made_up_topic, _write_parts
@@ -11,7 +12,8 @@ from test_streaming import _made_up_topic, _write_parts
 from fencepost.functions.geometry import LIVE_FENCE, inside_fence
 from fencepost.functions.records import decode
 from fencepost.session import each_batch
-from fencepost.streaming.jobs import copy_topic_job, hourly_fence_counts_job, run_until_caught_up, running_count_job
+from fencepost.sources.topic import CAPTURE_SCHEMA
+from fencepost.streaming.jobs import copy_topic_job, hourly_fence_counts_job, quarantine_job, run_until_caught_up, running_count_job
 
 KEY = ["topic", "partition", "offset"]
 
@@ -65,3 +67,13 @@ def test_queries_on_a_micro_batch_fit_their_tasks_to_the_data(spark, scratch):
     run_until_caught_up(rows.writeStream.foreachBatch(each_batch(run)).option("checkpointLocation", f"{scratch}/state"))
     assert seen == ["true"]
     assert len(glob.glob(f"{scratch}/out/*.parquet")) < int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_searches_for_copies_hold_only_messages_their_job_uses(spark, scratch):
+    # Made-up messages: every one of partition 1 is malformed, and all are stored twice.
+    good = '"n1,p,v,a,41.8,-87.6,d,2020/01/01 00:00:00,nan"'
+    time = datetime(2026, 3, 1)
+    rows = [(part, k, time, "cut off" if part else good, "t") for part in (0, 1) for k in range(5)]
+    spark.createDataFrame(rows * 2, CAPTURE_SCHEMA).write.parquet(f"{scratch}/topic")
+    bad = run_until_caught_up(quarantine_job(spark, f"{scratch}/topic", f"{scratch}/bad", f"{scratch}/ck-bad"))
+    assert spark.read.parquet(f"{scratch}/bad").count() == bad.recentProgress[0].stateOperators[0].numRowsTotal == 5
