@@ -26,6 +26,9 @@ from fencepost.streaming.state import NEW, StreamPattern, pattern_job, stream_di
 
 EVENT_KEEP = ["topic", "partition", "offset", "msg_ts"]
 
+#: Bytes of captured files in one micro-batch of a copy, at most, unless one file is larger.
+BATCH_BYTES = 128 << 20
+
 
 def run_until_caught_up(writer: DataStreamWriter) -> StreamingQuery:
     """Start a query that processes everything available now, in micro-batches, then stops."""
@@ -175,8 +178,14 @@ def copy_topic_job(
     spark: SparkSession, source: str, table: str, checkpoint: str, fmt_in: str = "parquet", starting: str = "earliest",
     source_options: dict | None = None,
 ) -> DataStreamWriter:
-    """Copy a topic into a table, each message once, resumable from its checkpoint."""
-    messages = _messages_once(spark, source, fmt_in, source_options, starting, checkpoint)
+    """Copy a topic into a table, each message once, resumable from its checkpoint.
+
+    A captured folder is taken in micro-batches of bounded size, so that a large one doesn't make large tasks.
+    """
+    options = dict(source_options or {})
+    if fmt_in != "kafka" and "maxFilesPerTrigger" not in options:
+        options.setdefault("maxBytesPerTrigger", BATCH_BYTES)
+    messages = _messages_once(spark, source, fmt_in, options, starting, checkpoint)
     return messages.writeStream.format("parquet").option("path", table).option("checkpointLocation", checkpoint)
 
 

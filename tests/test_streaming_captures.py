@@ -13,6 +13,7 @@ from fencepost.functions.geometry import LIVE_FENCE, inside_fence
 from fencepost.functions.records import decode
 from fencepost.session import each_batch
 from fencepost.sources.topic import CAPTURE_SCHEMA
+from fencepost.streaming import jobs
 from fencepost.streaming.jobs import copy_topic_job, hourly_fence_counts_job, quarantine_job, run_until_caught_up, running_count_job
 from fencepost.streaming.periods import online_periods_job
 
@@ -81,3 +82,14 @@ def test_searches_for_copies_hold_only_messages_their_job_uses(spark, scratch):
     periods = run_until_caught_up(online_periods_job(spark, f"{scratch}/topic", f"{scratch}/periods", f"{scratch}/ck"))
     assert spark.read.parquet(f"{scratch}/periods").first()["messages"] == 5
     assert periods.recentProgress[0].stateOperators[0].numRowsTotal == 1
+
+
+def test_a_large_capture_is_copied_in_several_micro_batches(spark, scratch, monkeypatch):
+    df, topic, land = _landed_by_hash(spark, scratch)
+    for part in range(3):
+        land(part)
+    monkeypatch.setattr(jobs, "BATCH_BYTES", 1)
+    query = run_until_caught_up(copy_topic_job(spark, topic, f"{scratch}/table", f"{scratch}/ck"))
+    assert sum(p.numInputRows > 0 for p in query.recentProgress) == 3
+    expect = df.where(F.pmod(F.hash("offset"), F.lit(4)) < 3).dropDuplicates(KEY)
+    assert spark.read.parquet(f"{scratch}/table").count() == expect.count()
