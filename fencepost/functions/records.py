@@ -127,14 +127,19 @@ def decode(messages: DataFrame, keep: list[str] | None = None, value: str = "val
     (for instance partition, offset, msg_ts).  Projection and filter only: no
     shuffle, and malformed rows are gone before any neighbour is looked up.
     ``on_error="drop"`` leaves malformed messages out (``quarantine`` lists
-    them); ``on_error="fail"`` stops the job at the first one.
+    them); ``on_error="fail"`` stops the job at the first one.  With
+    ``on_error="mark"`` they stay, with null fields, and ``value`` and
+    ``reason`` are those of ``quarantine``; well-formed ones have null there.
     """
-    if on_error not in ("drop", "fail"):
-        raise ValueError("on_error must be 'drop' or 'fail'")
+    if on_error not in ("drop", "fail", "mark"):
+        raise ValueError("on_error must be 'drop', 'fail' or 'mark'")
     keep = list(keep or [])
     p = parsed(messages, value)
     status = _status(value)
     keep_row = status == OK
+    if on_error == "mark":
+        fields = [F.when(keep_row, c).alias(name) for name, c in zip(NODE_FIELDS, fields_of(F.col(PARTS), F.col(LAT), F.col(LON)))]
+        return p.select(*keep, *fields, F.when(~keep_row, F.col(value)).alias("value"), F.when(~keep_row, status).alias("reason"))
     if on_error == "fail":
         problem = F.concat(F.lit("malformed node message ("), status, F.lit("): "), F.coalesce(F.col(value), F.lit("null")))
         keep_row = F.when(keep_row, F.lit(True)).otherwise(F.raise_error(problem))

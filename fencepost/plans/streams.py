@@ -30,7 +30,6 @@ from fencepost.streaming.jobs import (
     node_status_job,
     numbered_messages_job,
     pattern_lines_job,
-    quarantine_job,
     run_until_caught_up,
     running_count_job,
     stream_pattern_next,
@@ -41,29 +40,36 @@ from fencepost.streaming.overstays import overstays_job
 from fencepost.streaming.periods import current_periods, online_periods_job
 from fencepost.streaming.state import pattern_job
 
+#: The event fields that patterns of positions read.
+POSITION = ["node_id", "lat", "lon"]
+
 
 def topic_capture(tables: str) -> str:
     """The node topic capture of a tables folder, as a path the file stream source accepts."""
     return f"{tables.rstrip('/')}/node_messages.parquet*"
 
 
+def _starts(work: str | None) -> range:
+    # Started twice: the second start resumes from the checkpoint, state included, and adds
+    # only what arrived in between.  Who names the work folder resumes the job with the next call.
+    return range(1 if work else 2)
+
+
 def _pattern_table(
-    spark: SparkSession, tables: str, name: str, pattern, columns: list,
+    spark: SparkSession, tables: str, name: str, pattern, columns: list, fields: list[str],
     source: str | None = None, work: str | None = None, source_options: dict | None = None,
 ) -> DataFrame:
-    work = work or work_path(spark, name)
-    # Started twice: the second start resumes from the checkpoint, state included,
-    # and adds only what arrived in between.
-    for _ in range(2):
+    starts, work = _starts(work), work or work_path(spark, name)
+    for _ in starts:
         messages = follow_topic(spark, source or topic_capture(tables), **(source_options or {}))
-        run_until_caught_up(pattern_job(messages, pattern, columns, f"{work}/out", f"{work}/checkpoint"))
+        run_until_caught_up(pattern_job(messages, pattern, columns, f"{work}/out", f"{work}/checkpoint", fields=fields))
     return spark.read.parquet(f"{work}/out").drop("batch")
 
 
 def stream_geofence_next(spark: SparkSession, tables: str, **where) -> DataFrame:
     """The live pattern on the stream: per partition, in-fence events after another event."""
     return _pattern_table(
-        spark, tables, "stream_geofence_next", geofence_next_stream(), ["partition", "offset", *NODE_FIELDS], **where
+        spark, tables, "stream_geofence_next", geofence_next_stream(), ["partition", "offset", *NODE_FIELDS], NODE_FIELDS, **where
     )
 
 
@@ -71,7 +77,7 @@ def stream_geofence_next_by_node(spark: SparkSession, tables: str, **where) -> D
     """The live pattern per node on the stream (state: each node's last event)."""
     return _pattern_table(
         spark, tables, "stream_geofence_next_by_node", geofence_next_stream(by="node"),
-        ["partition", "offset", "node_id", "lat", "lon"], **where,
+        ["partition", "offset", "node_id", "lat", "lon"], POSITION, **where,
     )
 
 
@@ -79,7 +85,7 @@ def stream_footprint_intersect_prev(spark: SparkSession, tables: str, **where) -
     """The footprint-overlap pattern on the stream, matching across micro-batches."""
     return _pattern_table(
         spark, tables, "stream_footprint_intersect_prev", footprint_prev_stream(),
-        ["partition", "offset", F.col("prev1.offset").alias("prev_offset"), "node_id", "lat", "lon"], **where,
+        ["partition", "offset", F.col("prev1.offset").alias("prev_offset"), "node_id", "lat", "lon"], POSITION, **where,
     )
 
 
@@ -88,7 +94,7 @@ def stream_footprint_intersect_any_2_of_3(spark: SparkSession, tables: str, **wh
     return _pattern_table(
         spark, tables, "stream_footprint_intersect_any_2_of_3",
         footprint_hits_stream(3, at_least=2),
-        ["partition", "offset", "node_id", "lat", "lon", "hits"], **where,
+        ["partition", "offset", "node_id", "lat", "lon", "hits"], POSITION, **where,
     )
 
 
@@ -101,7 +107,7 @@ def stream_geofence_match_pairs(spark: SparkSession, tables: str, **where) -> Da
         stream_pattern_next(stages, "partition", ["node_id", "lat", "lon"]),
         [F.col("within.partition").alias("partition")]
         + [F.col(f"start.{c}").alias(f"start_{c}") for c in cols]
-        + [F.col(f"within.{c}").alias(f"within_{c}") for c in cols], **where,
+        + [F.col(f"within.{c}").alias(f"within_{c}") for c in cols], POSITION, **where,
     )
 
 
@@ -110,17 +116,15 @@ def _lines(
     source: str | None = None, work: str | None = None, source_options: dict | None = None,
 ) -> DataFrame:
     # Malformed messages go to a quarantine table beside the sink topic.
-    work = work or work_path(spark, name)
+    starts, work = _starts(work), work or work_path(spark, name)
     source = source or topic_capture(tables)
-    for _ in range(2):
+    for _ in starts:
         run_until_caught_up(
             pattern_lines_job(
-                spark, source, f"{work}/sink_topic", f"{work}/checkpoint", pattern, source_options=source_options
+                spark, source, f"{work}/sink_topic", f"{work}/checkpoint", pattern, source_options=source_options,
+                quarantined=f"{work}/quarantine",
             )
         )
-    run_until_caught_up(
-        quarantine_job(spark, source, f"{work}/quarantine", f"{work}/quarantine-checkpoint", source_options=source_options)
-    )
     return spark.read.parquet(f"{work}/sink_topic").select("partition", "offset", "line")
 
 

@@ -90,16 +90,18 @@ def pattern_lines_job(
     fmt_out: str = "parquet",
     source_options: dict | None = None,
     sink_options: dict | None = None,
+    quarantined: str | None = None,
 ) -> DataStreamWriter:
     """Topic to topic: decode, match ``pattern``, render each matched event as a line.
 
     Rows written carry partition, offset and line; a Kafka sink gets the line
-    as the message value.  Returns the writer; start it, or use
+    as the message value.  Malformed messages go to the table ``quarantined``,
+    if given.  Returns the writer; start it, or use
     ``run_until_caught_up``.
     """
     messages = follow_topic(spark, source, fmt_in, "earliest", **(source_options or {}))
     lines = ["partition", "offset", render_line().alias("line"), render_line().alias("value")]
-    return pattern_job(messages, pattern, lines, sink, checkpoint, fmt_out, **(sink_options or {}))
+    return pattern_job(messages, pattern, lines, sink, checkpoint, fmt_out, quarantined=quarantined, **(sink_options or {}))
 
 
 def position_lines_job(

@@ -24,14 +24,18 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import TimestampType
 
-from fencepost.functions.records import decode
+from fencepost.functions.records import NODE_FIELDS, decode
 from fencepost.operators.patterns import MESSAGE_KEY, SEQUENCES, sequence_input
-from fencepost.session import each_batch, stored
+from fencepost.operators.sequence import tasks_for
+from fencepost.session import each_batch, setting, stored
 from fencepost.sources.topic import write_topic
 
 #: Tells the events of the current micro-batch from those carried over.
 NEW = "is_new"
 
+#: Rows that make a task of its own worth while.
+LEAST_TASK_ROWS = 25_000
+
 
 @dataclass(frozen=True)
 class StreamPattern:
@@ -67,9 +71,22 @@ def beyond(events: DataFrame, seen: DataFrame, by: str) -> DataFrame:
     return events.join(last, key, "left").where(later).select(*events.columns)
 
 
+def set_aside(bad: DataFrame, table: str, state: str, batch_id: int) -> None:
+    """Write the malformed messages of a micro-batch below ``batch=N`` of ``table``, each once.
+
+    Partitions arrive in order, so ``state`` holds the last offset set aside of each.
+    """
+    bad, last = bad.dropDuplicates(MESSAGE_KEY), bad.select(*MESSAGE_KEY)
+    if batch_id:
+        known = bad.sparkSession.read.schema(last.schema).parquet(f"{state}/batch={batch_id - 1}")
+        bad, last = beyond(bad, known, "partition"), last.unionByName(known)
+    bad.drop("topic").write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+    last.groupBy("topic", "partition").agg(F.max("offset").alias("offset")).write.mode("overwrite").parquet(f"{state}/batch={batch_id}")
+
+
 def pattern_job(
     messages: DataFrame, pattern: StreamPattern, columns: Sequence[str | Column], sink: str, checkpoint: str,
-    fmt: str = "parquet", **options,
+    fmt: str = "parquet", fields: Sequence[str] = ("msg_ts", *NODE_FIELDS), quarantined: str | None = None, **options,
 ) -> DataStreamWriter:
     """Write ``columns`` of the matches of ``pattern`` on streamed messages to a topic or folder.
 
@@ -77,25 +94,38 @@ def pattern_job(
     gets every match once, below ``batch=N``; a Kafka topic may get a match
     again after a failure.  The last events are kept beside ``checkpoint``.
     Copies of a message are left to ``pattern``, which drops them where it
-    groups events anyway.
+    groups events anyway.  ``fields`` names those that ``pattern`` and
+    ``columns`` read, besides the message key.  Malformed messages go to the
+    table ``quarantined``, if given, out of the same pass over the messages.
     """
     state = f"{checkpoint.rstrip('/')}-events"
+    marks = ["value", "reason"] if quarantined else []
+    kept = dict.fromkeys([*MESSAGE_KEY, *(["msg_ts"] if quarantined else []), *(["node_id"] if pattern.by == "node" else []), *fields])
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        events = sequence_input(decode(batch, keep=[*MESSAGE_KEY, "msg_ts"]), pattern.by)
+        spark = batch.sparkSession
+        rows = decode(batch, keep=[*MESSAGE_KEY, "msg_ts"], on_error="mark" if quarantined else "drop").select(*kept, *marks)
         if batch_id:
-            seen = batch.sparkSession.read.schema(events.schema).parquet(f"{state}/batch={batch_id - 1}")
-            events = beyond(events, seen, pattern.by).withColumn(NEW, F.lit(True)).unionByName(seen.withColumn(NEW, F.lit(False)))
+            seen = spark.read.schema(rows.drop(*marks).schema).parquet(f"{state}/batch={batch_id - 1}").withColumn(NEW, F.lit(False))
+            rows = beyond(rows, seen, pattern.by).withColumn(NEW, F.lit(True)).unionByName(seen, allowMissingColumns=True)
         else:
-            events = events.withColumn(NEW, F.lit(True))
+            rows = rows.withColumn(NEW, F.lit(True))
         # Written rather than cached: steps that run side by side would each decode the messages.
-        events = stored(events, "micro-batch")
-        matches = pattern.match(events).where(NEW).select(*columns)
-        if fmt == "kafka":
-            write_topic(matches, sink, fmt, **options)
-        else:
-            matches.write.mode("overwrite").format(fmt).options(**options).save(f"{sink}/batch={batch_id}")
-        last_events(events.drop(NEW), pattern.by, pattern.k).write.mode("overwrite").parquet(f"{state}/batch={batch_id}")
+        rows = stored(rows, "micro-batch")
+        if quarantined:
+            bad = rows.where(F.col("reason").isNotNull()).select(*MESSAGE_KEY, "msg_ts", *marks)
+            set_aside(bad, quarantined, f"{checkpoint.rstrip('/')}-malformed", batch_id)
+            rows = rows.where(F.col("reason").isNull()).drop(*marks)
+        events = sequence_input(rows, pattern.by)
+        # Most micro-batches are small, and each task costs time and writes a file.
+        n = events.count()
+        with setting(spark, "spark.sql.shuffle.partitions", min(tasks_for(events, n), 1 + n // LEAST_TASK_ROWS)):
+            matches = pattern.match(events).where(NEW).select(*columns)
+            if fmt == "kafka":
+                write_topic(matches, sink, fmt, **options)
+            else:
+                matches.write.mode("overwrite").format(fmt).options(**options).save(f"{sink}/batch={batch_id}")
+            last_events(events.drop(NEW), pattern.by, pattern.k).write.mode("overwrite").parquet(f"{state}/batch={batch_id}")
 
     return messages.writeStream.foreachBatch(each_batch(run)).option("checkpointLocation", checkpoint)
 

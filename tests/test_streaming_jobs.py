@@ -114,3 +114,21 @@ def test_decode_and_quarantine_split_every_message_once(spark, scratch, landed):
     assert ok, msg
     ok, msg = same_rows(spark.read.parquet(bad).collect(), quarantine(msgs, keep=["partition", "offset", "msg_ts"]).collect())
     assert ok, msg
+
+
+def test_pattern_lines_set_malformed_messages_aside_once(spark, scratch, landed):
+    df, source, land_next = landed
+    lines, bad, ck = os.path.join(scratch, "lines"), os.path.join(scratch, "bad"), os.path.join(scratch, "ck")
+
+    def run():
+        run_until_caught_up(jobs.pattern_lines_job(spark, source, lines, ck, jobs.geofence_next_stream(), quarantined=bad))
+
+    while land_next():
+        run()
+    # The newest messages of every partition arrive once more.
+    df.where(F.col("offset") > 60).write.parquet(os.path.join(scratch, "topic", "again"))
+    run()
+    msgs = df.dropDuplicates(["topic", "partition", "offset"])
+    expect = quarantine(msgs, keep=["partition", "offset", "msg_ts"])
+    ok, msg = same_rows(spark.read.parquet(bad).drop("batch").collect(), expect.collect())
+    assert ok, msg
