@@ -54,12 +54,16 @@ def last_events(events: DataFrame, by: str, k: int) -> DataFrame:
     """The last ``k`` events of every sequence, copies counted once.
 
     Only keys are put in order, and each task first keeps only its own last
-    ones.  The events themselves are compared with where those begin.
+    ones; a single last one is a plain maximum.  The events themselves are
+    compared with where those begin.
     """
     key, order = SEQUENCES[by]
-    latest = Window.partitionBy(*key).orderBy(*[F.desc(c) for c in order])
-    keys = events.select(*key, F.struct(*order).alias("_from"), F.dense_rank().over(latest).alias("_rank")).where(F.col("_rank") <= k)
-    begin = keys.groupBy(*key).agg(F.min("_from").alias("_from"))
+    if k == 1:
+        begin = events.groupBy(*key).agg(F.max(F.struct(*order)).alias("_from"))
+    else:
+        latest = Window.partitionBy(*key).orderBy(*[F.desc(c) for c in order])
+        keys = events.select(*key, F.struct(*order).alias("_from"), F.dense_rank().over(latest).alias("_rank")).where(F.col("_rank") <= k)
+        begin = keys.groupBy(*key).agg(F.min("_from").alias("_from"))
     return events.join(begin, key).where(F.struct(*order) >= F.col("_from")).select(*events.columns).distinct()
 
 

@@ -180,3 +180,12 @@ def test_a_repeated_micro_batch_replaces_its_own_matches(spark, scratch):
     batch = geofence_next(decode(df, keep=["topic", "partition", "offset", "msg_ts"]), by="node").select("partition", "offset")
     ok, msg = same_rows(spark.read.parquet(out).drop("batch").collect(), batch.collect())
     assert ok, msg
+
+
+def test_a_small_micro_batch_is_matched_by_one_task(spark, scratch):
+    _, written = _write_parts(spark, _made_up_topic(seed=37), os.path.join(scratch, "staging"), 1)
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    job = pattern_job(follow_topic(spark, written[0]), geofence_next_stream(), ["partition", "offset"], out, ck, fields=["lat", "lon"])
+    run_until_caught_up(job)
+    assert len([name for name in os.listdir(f"{out}/batch=0") if name.endswith(".parquet")]) == 1
+    assert spark.read.parquet(out).count() > 100
