@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -75,6 +76,17 @@ def beyond(events: DataFrame, seen: DataFrame, by: str) -> DataFrame:
     return events.join(last, key, "left").where(later).select(*events.columns)
 
 
+@contextmanager
+def fitted_shuffles(events: DataFrame) -> Iterator[None]:
+    """Shuffle over as many tasks as ``events``, a stored table, are worth.
+
+    Most micro-batches are small, and each task costs time and writes a file.
+    """
+    n = events.count()
+    with setting(events.sparkSession, "spark.sql.shuffle.partitions", min(tasks_for(events, n), 1 + n // LEAST_TASK_ROWS)):
+        yield
+
+
 def set_aside(bad: DataFrame, table: str, state: str, batch_id: int) -> None:
     """Write the malformed messages of a micro-batch below ``batch=N`` of ``table``, each once.
 
@@ -121,9 +133,7 @@ def pattern_job(
             set_aside(bad, quarantined, f"{checkpoint.rstrip('/')}-malformed", batch_id)
             rows = rows.where(F.col("reason").isNull()).drop(*marks)
         events = sequence_input(rows, pattern.by)
-        # Most micro-batches are small, and each task costs time and writes a file.
-        n = events.count()
-        with setting(spark, "spark.sql.shuffle.partitions", min(tasks_for(events, n), 1 + n // LEAST_TASK_ROWS)):
+        with fitted_shuffles(events):
             matches = pattern.match(events).where(NEW).select(*columns)
             if fmt == "kafka":
                 write_topic(matches, sink, fmt, **options)

@@ -12,6 +12,7 @@ from compare import same_rows
 from fencepost.plans.messages_sql import STREAM_FENCE_OVERSTAYS
 from fencepost.plans.streams import stream_fence_overstays
 from fencepost.sources.topic import CAPTURE_SCHEMA
+from fencepost.streaming.state import fitted_shuffles
 
 
 def made_up_messages() -> list[tuple]:
@@ -44,3 +45,13 @@ def test_alerts_do_not_depend_on_micro_batches_or_restarts(spark, scratch):
     ok, message = same_rows(got.collect(), expected)
     assert ok, message
     assert len(expected) > 5
+
+
+def test_shuffles_fit_the_rows_of_a_micro_batch(spark):
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    with fitted_shuffles(spark.range(100)):
+        assert spark.conf.get(name) == "1"
+    with fitted_shuffles(spark.range(10_000_000)):
+        assert spark.conf.get(name) == "40"
+    assert spark.conf.get(name) == before
